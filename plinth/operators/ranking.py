@@ -88,33 +88,43 @@ def leader_per_group(df: DataFrame, group: Sequence[str], order: OrderSpec,
     return agg.select(*group, *[F.col("_lead")[p].alias(p) for p in payload], *extra_names)
 
 
-def number_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpec,
-                         out: str = "rn", num_chunks: int | None = None) -> DataFrame:
-    """Number every row 1, 2, ... within its group in ``order``.
-
-    Equivalent to ``row_number() OVER (PARTITION BY group ORDER BY order)``
-    but safe when one group holds a large share of all rows: the rows are
-    range-partitioned on (group, order), so a hot group is spread over many
-    chunks.  Each chunk numbers its rows locally; the per-(chunk, group) row
-    counts (at most one row per group and chunk) give each chunk's offset.
-    The chunk assignment is checkpointed so that both uses of it agree even
-    if a task is re-run.
+def running_totals(df: DataFrame, group: Sequence[str], order: OrderSpec,
+                   sums: dict[str, Column], num_chunks: int | None = None) -> DataFrame:
+    """Append, for each ``name: column`` in ``sums``, the inclusive running sum
+    of the column within ``group`` in ``order`` (a ROWS frame, so tied rows
+    are summed one at a time in some order).
+
+    Equivalent to ``sum(column) OVER (PARTITION BY group ORDER BY order ROWS
+    UNBOUNDED PRECEDING)`` but safe when one group holds a large share of all
+    rows: the rows are range-partitioned on (group, order), so a hot group is
+    spread over many chunks.  Each chunk sums locally; per-(chunk, group)
+    totals (at most one row per group and chunk) give each chunk's offset.
+    The chunk assignment is checkpointed so both uses of it agree even if a
+    task is re-run.  Group keys must not be NULL.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + sort_columns(order)
-    chunked = (df.repartitionByRange(n, *keys)
+    names = list(sums)
+    chunked = (df.select("*", *[sums[k].alias(f"_v_{k}") for k in names])
+               .repartitionByRange(n, *keys)
                .withColumn("_chunk", F.spark_partition_id())
                .checkpoint(eager=True))
-    local = chunked.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_chunk", *group).orderBy(*sort_columns(order))),
-    )
-    sizes = chunked.groupBy("_chunk", *group).agg(F.count(F.lit(1)).alias("_n"))
+    upto = (Window.partitionBy("_chunk", *group).orderBy(*sort_columns(order))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = chunked.select("*", *[F.sum(f"_v_{k}").over(upto).alias(f"_l_{k}") for k in names])
+    totals = chunked.groupBy("_chunk", *group).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_chunk", *group,
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = totals.select("_chunk", *group, *[
+        F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in names])
     joined = local.join(offsets, on=["_chunk", *group], how="inner")
-    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop(
-        "_chunk", "_local", "_offset")
+    return joined.select(*df.columns, *[(F.col(f"_l_{k}") + F.col(f"_o_{k}")).alias(k) for k in names])
+
+
+def number_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpec,
+                         out: str = "rn", num_chunks: int | None = None) -> DataFrame:
+    """Number every row 1, 2, ... within its group in ``order``: a
+    skew-safe ``row_number()`` (see :func:`running_totals`)."""
+    out_df = running_totals(df, group, order, {out: F.lit(1)}, num_chunks)
+    return out_df.withColumn(out, F.col(out).cast("int"))
