@@ -124,3 +124,95 @@ def distinct_lastfm_tags_approx(spark: SparkSession, tables_dir: str) -> DataFra
     """Approximate number of distinct listening-site tags (HyperLogLog++)."""
     return T.distinct_tags_approx(_artists(spark, tables_dir), "tags_lastfm")
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states what the reports above return; the tests compare the two.
+
+_TAG_OCCURRENCES = """
+WITH pieces AS (
+    SELECT mbid, artist_lastfm, listeners_lastfm,
+           unnest(parts) AS tag, unnest(generate_series(1, len(parts))) AS pos
+    FROM (SELECT *, string_split({tags}, ';') AS parts FROM artists WHERE {tags} IS NOT NULL)
+), occ AS (
+    SELECT mbid, artist_lastfm, listeners_lastfm, pos, {tag_expr} AS tag FROM pieces
+), tags AS (
+    SELECT * FROM occ WHERE tag <> ''
+)
+"""
+
+
+def _occurrences(tags: str = "tags_lastfm", trim: bool = False) -> str:
+    return _TAG_OCCURRENCES.format(tags=tags, tag_expr="trim(tag, ' ')" if trim else "tag")
+
+
+EXPLODE_TAGS_SQL = _occurrences() + "SELECT mbid, CAST(pos AS INTEGER) AS pos, tag FROM tags"
+
+TAG_COUNTS_SQL = _occurrences() + "SELECT tag, count(*) AS tag_count FROM tags GROUP BY tag"
+
+TRIMMED_TAG_COUNTS_SQL = (_occurrences(trim=True)
+                          + "SELECT tag, count(*) AS tag_count FROM tags GROUP BY tag")
+
+TOP_TAGS_SQL = _occurrences() + """
+SELECT tag, count(*) AS tag_count FROM tags GROUP BY tag
+ORDER BY tag_count DESC, tag ASC LIMIT 10"""
+
+MOST_COMMON_TAG_SQL = _occurrences() + """
+SELECT tag, count(*) AS tag_count FROM tags GROUP BY tag
+ORDER BY tag_count DESC, tag ASC LIMIT 1"""
+
+_LEADERS_TAIL = """
+, counts AS (SELECT tag, count(*) AS tag_count FROM tags GROUP BY tag),
+top AS (SELECT tag FROM counts ORDER BY tag_count DESC, tag ASC LIMIT 10),
+ranked AS (
+    SELECT t.tag, t.artist_lastfm, t.listeners_lastfm,
+           row_number() OVER (PARTITION BY t.tag ORDER BY t.listeners_lastfm DESC NULLS LAST,
+                              t.mbid ASC NULLS LAST, t.artist_lastfm ASC NULLS LAST) AS rn
+    FROM tags t JOIN top USING (tag)
+)
+SELECT tag, artist_lastfm, CAST(rn AS INTEGER) AS rn, listeners_lastfm FROM ranked WHERE rn = 1"""
+
+TOP_TAG_LEADERS_SQL = _occurrences() + _LEADERS_TAIL
+CATALOG_TAG_LEADERS_SQL = _occurrences("tags_mb") + _LEADERS_TAIL
+TRIMMED_TAG_LEADERS_SQL = _occurrences(trim=True) + _LEADERS_TAIL
+
+RANK_WITHIN_TAG_SQL = _occurrences() + """
+SELECT tag,
+       CAST(row_number() OVER (PARTITION BY tag ORDER BY listeners_lastfm DESC NULLS LAST,
+                               mbid ASC NULLS LAST, artist_lastfm ASC NULLS LAST) AS INTEGER) AS rn,
+       mbid, artist_lastfm, listeners_lastfm
+FROM tags"""
+
+TOP_ARTIST_BY_SCROBBLES_SQL = """
+SELECT artist_lastfm, scrobbles_lastfm FROM artists
+ORDER BY scrobbles_lastfm DESC NULLS LAST, mbid ASC NULLS LAST, artist_lastfm ASC NULLS LAST
+LIMIT 1"""
+
+TOP_ARTISTS_BY_LISTENERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY listeners_lastfm DESC NULLS LAST, mbid ASC NULLS LAST,
+                               artist_lastfm ASC NULLS LAST) AS INTEGER) AS rank,
+       artist_lastfm, listeners_lastfm
+FROM artists
+ORDER BY listeners_lastfm DESC NULLS LAST, mbid ASC NULLS LAST, artist_lastfm ASC NULLS LAST
+LIMIT 10"""
+
+_COUNTRY_RANKED = """
+WITH ranked AS (
+    SELECT country_mb, mbid, artist_lastfm, listeners_lastfm,
+           row_number() OVER (PARTITION BY country_mb ORDER BY listeners_lastfm DESC NULLS LAST,
+                              mbid ASC NULLS LAST, artist_lastfm ASC NULLS LAST) AS rn
+    FROM artists WHERE country_mb IS NOT NULL
+)
+"""
+
+TOP_ARTIST_PER_COUNTRY_SQL = _COUNTRY_RANKED + """
+SELECT country_mb, mbid, artist_lastfm, listeners_lastfm FROM ranked WHERE rn = 1"""
+
+TOP10_ARTISTS_PER_COUNTRY_SQL = _COUNTRY_RANKED + """
+SELECT country_mb, CAST(rn AS INTEGER) AS rn, mbid, artist_lastfm, listeners_lastfm
+FROM ranked WHERE rn <= 10"""
+
+LISTENER_MOMENTS_BY_COUNTRY_SQL = """
+SELECT country_mb, count(*) AS n_rows, count(listeners_lastfm) AS n,
+       avg(listeners_lastfm) AS mean, var_pop(listeners_lastfm) AS variance
+FROM artists GROUP BY country_mb"""

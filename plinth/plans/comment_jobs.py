@@ -215,3 +215,46 @@ def toxic_word_vector_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = _embedded(spark, tables_dir, model).withColumnRenamed("embedding", "features")
     rows = _evaluate(features.select(KEY, "is_validation", *LABELS, "features"))
     return spark.createDataFrame(rows, "label_name string, auc_hard double, auc_score double")
+
+
+# Reference SQL (DuckDB dialect) for the reports that plain SQL can state.
+
+_SPLIT = """
+WITH s AS (
+    SELECT *, CAST(('0x' || substr(md5('0:' || comment_id), 1, 8)) AS BIGINT) % 100 >= 80
+              AS is_validation
+    FROM comments
+)
+"""
+
+TRAIN_VALIDATION_SPLIT_SQL = _SPLIT + "SELECT DISTINCT comment_id, is_validation FROM s"
+
+SPLIT_LABEL_COUNTS_SQL = _SPLIT + """
+, long AS (
+    SELECT CASE WHEN is_validation THEN 'validation' ELSE 'train' END AS split,
+           unnest(['toxic', 'severe_toxic', 'obscene', 'threat', 'insult', 'identity_hate'])
+               AS label_name,
+           unnest([toxic, severe_toxic, obscene, threat, insult, identity_hate]) AS label
+    FROM s
+)
+SELECT split, label_name, count(*) AS n_rows, CAST(sum(label) AS BIGINT) AS n_positive
+FROM long GROUP BY split, label_name"""
+
+LENGTH_AUC_SQL = """
+WITH long AS (
+    SELECT length(coalesce(comment_text, '')) AS score,
+           unnest(['toxic', 'severe_toxic', 'obscene', 'threat', 'insult', 'identity_hate'])
+               AS label_name,
+           unnest([toxic, severe_toxic, obscene, threat, insult, identity_hate]) AS label
+    FROM comments
+), ranked AS (
+    SELECT label_name, label, avg(r) OVER (PARTITION BY label_name, score) AS rank_avg
+    FROM (SELECT *, row_number() OVER (PARTITION BY label_name ORDER BY score) AS r FROM long)
+), sums AS (
+    SELECT label_name, sum(label) AS p, sum(1 - label) AS n,
+           sum(CASE WHEN label = 1 THEN rank_avg ELSE 0 END) AS rank_sum
+    FROM ranked GROUP BY label_name
+)
+SELECT label_name, CAST(p AS BIGINT) AS n_positive,
+       CASE WHEN p > 0 AND n > 0 THEN (rank_sum - p * (p + 1) / 2.0) / (p * n) END AS auc
+FROM sums"""

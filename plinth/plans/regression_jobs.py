@@ -165,3 +165,54 @@ def saved_model_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     other = spark.newSession()
     loaded = LinearDescentModel.load(path)
     return predict_frame(loaded, read_table(other, tables_dir, "regression_test"))
+
+
+# Reference SQL (DuckDB dialect) for the reports that plain SQL can state.
+
+_COMPLETE_TRAIN = """
+WITH t AS (
+    SELECT * FROM regression_train
+    WHERE isfinite(y) AND isfinite(x1) AND isfinite(x2) AND isfinite(x3)
+)
+"""
+
+COLUMN_SUMMARY_SQL = """
+SELECT 'y' AS "column", count(y) AS n, avg(y) AS mean, var_pop(y) AS variance FROM regression_train
+UNION ALL SELECT 'x1', count(x1), avg(x1), var_pop(x1) FROM regression_train
+UNION ALL SELECT 'x2', count(x2), avg(x2), var_pop(x2) FROM regression_train
+UNION ALL SELECT 'x3', count(x3), avg(x3), var_pop(x3) FROM regression_train"""
+
+COLUMN_NORMS_SQL = _COMPLETE_TRAIN + """
+SELECT 'x1' AS feature, sqrt(coalesce(sum(x1 * x1), 0)) AS norm FROM t
+UNION ALL SELECT 'x2', sqrt(coalesce(sum(x2 * x2), 0)) FROM t
+UNION ALL SELECT 'x3', sqrt(coalesce(sum(x3 * x3), 0)) FROM t"""
+
+GRAM_MATRIX_SQL = _COMPLETE_TRAIN + """
+SELECT a, b, value FROM (
+    SELECT 'x1' AS a, 'x1' AS b, sum(x1 * x1) AS value FROM t
+    UNION ALL SELECT 'x1', 'x2', sum(x1 * x2) FROM t
+    UNION ALL SELECT 'x1', 'x3', sum(x1 * x3) FROM t
+    UNION ALL SELECT 'x1', 'y', sum(x1 * y) FROM t
+    UNION ALL SELECT 'x2', 'x2', sum(x2 * x2) FROM t
+    UNION ALL SELECT 'x2', 'x3', sum(x2 * x3) FROM t
+    UNION ALL SELECT 'x2', 'y', sum(x2 * y) FROM t
+    UNION ALL SELECT 'x3', 'x3', sum(x3 * x3) FROM t
+    UNION ALL SELECT 'x3', 'y', sum(x3 * y) FROM t
+    UNION ALL SELECT 'y', 'y', sum(y * y) FROM t
+)"""
+
+SCALED_COLUMNS_SQL = _COMPLETE_TRAIN + """
+, n AS (SELECT sqrt(sum(x1 * x1)) AS c1, sqrt(sum(x2 * x2)) AS c2, sqrt(sum(x3 * x3)) AS c3 FROM t)
+SELECT row_id, y, x1 / c1 AS s1, x2 / c2 AS s2, x3 / c3 AS s3 FROM t, n"""
+
+MEAN_GRADIENT_SQL = _COMPLETE_TRAIN + """
+, e AS (SELECT x1, x2, x3, y - (1.0 + 0.5 * x1 - 0.5 * x2 + 0.25 * x3) AS e FROM t)
+SELECT 'x1' AS term, avg(x1 * e) AS value FROM e
+UNION ALL SELECT 'x2', avg(x2 * e) FROM e
+UNION ALL SELECT 'x3', avg(x3 * e) FROM e
+UNION ALL SELECT 'intercept', avg(e) FROM e"""
+
+RESIDUALS_SQL = """
+SELECT row_id, 1.0 + 0.5 * x1 - 0.5 * x2 + 0.25 * x3 AS fitted,
+       y - (1.0 + 0.5 * x1 - 0.5 * x2 + 0.25 * x3) AS residual
+FROM regression_train"""
