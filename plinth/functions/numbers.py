@@ -15,10 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that a general float reader strips from both ends of its input:
-# the Unicode white space characters plus the ASCII file, group, record and
-# unit separators (U+001C to U+001F).
+# the Unicode White_Space property (tab to carriage return, space, next line,
+# no-break space, Ogham space mark, the en quad to hair spaces, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic
+# spaces).  Zero-width space is not among them.
 WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
+    "[\\t\\n\\x0B\\f\\r\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
