@@ -161,16 +161,17 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
         yy = stats.gram[d, d]
         theta = np.zeros(d + 1)
         k = 0
-        for k in range(1, max_iter + 1):
-            grad = (c - a @ theta) / n
-            theta, grad = self._update(theta, grad, d)
-            loss = (yy - 2.0 * theta @ c + theta @ a @ theta) / n
-            if not (np.all(np.isfinite(theta)) and np.isfinite(loss)):
-                raise DivergenceError(f"loss is not finite after update {k}; lower stepSize")
-            if on_step:
-                on_step(k, theta[:d], theta[d])
-            if tol is not None and np.abs(grad).sum() < tol:
-                break
+        with np.errstate(over="ignore", invalid="ignore"):
+            for k in range(1, max_iter + 1):
+                grad = (c - a @ theta) / n
+                theta, grad = self._update(theta, grad, d)
+                loss = (yy - 2.0 * theta @ c + theta @ a @ theta) / n
+                if not (np.all(np.isfinite(theta)) and np.isfinite(loss)):
+                    raise DivergenceError(f"loss is not finite after update {k}; lower stepSize")
+                if on_step:
+                    on_step(k, theta[:d], theta[d])
+                if tol is not None and np.abs(grad).sum() < tol:
+                    break
         return theta[:d], theta[d], k
 
     def _descend_pass(self, rows, cols, label, max_iter, tol, on_step):
