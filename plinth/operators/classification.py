@@ -16,19 +16,21 @@ from plinth.operators.ranking import running_totals
 
 def fit_multilabel(train: DataFrame, labels: Sequence[str], features_col: str = "features",
                    max_iter: int = 100, reg_param: float = 0.0,
-                   parallelism: int = 3) -> dict[str, LogisticRegressionModel]:
+                   parallelism: int | None = None) -> dict[str, LogisticRegressionModel]:
     """One unpenalised logistic regression with intercept per label.
 
     Each label is its own yes/no model (not a choice among labels).  The fits
-    are independent Spark jobs submitted from ``parallelism`` threads so the
-    cluster works on several labels at once; ``train`` should be cached.
+    are independent Spark jobs submitted from ``parallelism`` threads (one
+    per label by default) so the cluster works on all labels at once; each
+    optimiser step is a small job, so running them side by side keeps the
+    executors busy.  ``train`` should be cached.
     """
     def fit(label: str) -> LogisticRegressionModel:
         lr = LogisticRegression(featuresCol=features_col, labelCol=f"_y_{label}", maxIter=max_iter,
                                 regParam=reg_param, fitIntercept=True, family="binomial")
         return lr.fit(train.withColumn(f"_y_{label}", F.col(label).cast("double")))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or len(labels))) as pool:
         models = list(pool.map(fit, labels))
     return dict(zip(labels, models))
 
@@ -98,10 +100,13 @@ def evaluate_scores(scored: DataFrame) -> DataFrame:
     """``label_name, auc_hard, auc_score`` from long-form scores.
 
     auc_hard uses the 0/1 predictions, which makes it (TPR + TNR) / 2;
-    auc_score uses the probabilities.
+    auc_score uses the probabilities.  Both areas come from one exact AUC
+    pass over the scores stacked per (label, metric).
     """
-    hard = roc_auc(scored, "label", "prediction", ["label_name"]).select(
-        "label_name", F.col("auc").alias("auc_hard"))
-    soft = roc_auc(scored, "label", "score", ["label_name"]).select(
-        "label_name", F.col("auc").alias("auc_score"))
-    return hard.join(soft, "label_name")
+    stacked = scored.select("label_name", "label", F.inline(F.array(
+        F.struct(F.lit("hard").alias("metric"), F.col("prediction").cast("double").alias("value")),
+        F.struct(F.lit("score").alias("metric"), F.col("score").cast("double").alias("value")))))
+    auc = roc_auc(stacked, "label", "value", ["label_name", "metric"])
+    return auc.groupBy("label_name").agg(
+        F.max(F.when(F.col("metric") == "hard", F.col("auc"))).alias("auc_hard"),
+        F.max(F.when(F.col("metric") == "score", F.col("auc"))).alias("auc_score"))

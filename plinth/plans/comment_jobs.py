@@ -10,6 +10,7 @@ jobs that train or count use every row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -139,13 +140,14 @@ def toxic_multilabel_predictions(spark: SparkSession, tables_dir: str,
                                  num_features: int = 100) -> DataFrame:
     """``comment_id, label_name, label, score, prediction`` for every distinct
     validation comment and label."""
-    features = tfidf_feature_sets(spark, tables_dir, num_features).persist()
+    features = tfidf_feature_sets(spark, tables_dir, num_features)
+    cached = features.persist()
     try:
-        models = C.fit_multilabel(features.where(~F.col("is_validation")), LABELS)
+        models = C.fit_multilabel(cached.where(~F.col("is_validation")), LABELS)
     finally:
-        features.unpersist()
-    valid = _distinct(tfidf_feature_sets(spark, tables_dir, num_features)
-                      .where(F.col("is_validation")))
+        cached.unpersist()
+    # The featurizer is already fitted: scoring re-applies it, nothing is refitted.
+    valid = _distinct(features.where(F.col("is_validation")))
     return C.score_multilabel(valid, models, keep=[KEY])
 
 
@@ -166,10 +168,13 @@ def _evaluate(features: DataFrame) -> list:
 
 def tfidf_sweep(spark: SparkSession, tables_dir: str, sizes: Sequence[int]) -> DataFrame:
     """``num_features, label_name, auc_hard, auc_score`` for each hash size."""
-    rows = []
-    for size in sizes:
-        for label, hard, soft in _evaluate(tfidf_feature_sets(spark, tables_dir, size)):
-            rows.append((int(size), label, hard, soft))
+    def one_size(size: int) -> list:
+        return [(int(size), label, hard, soft)
+                for label, hard, soft in _evaluate(tfidf_feature_sets(spark, tables_dir, size))]
+
+    # The sizes are independent; their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:
+        rows = [r for part in pool.map(one_size, sizes) for r in part]
     return spark.createDataFrame(rows, _EVAL_SCHEMA)
 
 
