@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from plinth.operators import classification as C
 from plinth.operators import text as X
-from plinth.session import read_table
+from plinth.session import new_work_dir, read_table
+from plinth.sources.delimited import COMMENT_SCHEMA, read_quoted_csv
 
 LABELS = X.LABELS
 KEY = "comment_id"
@@ -104,14 +105,18 @@ def roc_auc_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.roc_auc(long, "label", "n_chars", ["label_name"]).select("label_name", "n_positive", "auc")
 
 
-def tfidf_feature_sets(spark: SparkSession, tables_dir: str, num_features: int) -> DataFrame:
-    """Every row with ``is_validation`` and a TF-IDF ``features`` vector whose
-    IDF was learned from training rows only."""
-    base = _split(spark, tables_dir)
+def tfidf_features_of(comments: DataFrame, num_features: int) -> DataFrame:
+    """Every comment row with ``is_validation`` and a TF-IDF ``features``
+    vector whose IDF was learned from training rows only."""
+    base = X.with_split(comments)
     model = X.fit_featurizer(base.where(~F.col("is_validation")), num_features)
     return model.transform(X.with_text(base)).select(KEY, "is_validation", *LABELS, "features")
 
 
+def tfidf_feature_sets(spark: SparkSession, tables_dir: str, num_features: int) -> DataFrame:
+    return tfidf_features_of(_comments(spark, tables_dir), num_features)
+
+
 def _fit_and_score(features: DataFrame, labels: Sequence[str]):
     features = features.persist()
     try:
@@ -166,11 +171,13 @@ def _evaluate(features: DataFrame) -> list:
     return [(l, by_label[l]["auc_hard"], by_label[l]["auc_score"]) for l in LABELS]
 
 
-def tfidf_sweep(spark: SparkSession, tables_dir: str, sizes: Sequence[int]) -> DataFrame:
+def sweep_comments(comments: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """``num_features, label_name, auc_hard, auc_score`` for each hash size."""
+    spark = comments.sparkSession
+
     def one_size(size: int) -> list:
         return [(int(size), label, hard, soft)
-                for label, hard, soft in _evaluate(tfidf_feature_sets(spark, tables_dir, size))]
+                for label, hard, soft in _evaluate(tfidf_features_of(comments, size))]
 
     # The sizes are independent; their jobs are submitted side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:
@@ -178,11 +185,29 @@ def tfidf_sweep(spark: SparkSession, tables_dir: str, sizes: Sequence[int]) -> D
     return spark.createDataFrame(rows, _EVAL_SCHEMA)
 
 
+def tfidf_sweep(spark: SparkSession, tables_dir: str, sizes: Sequence[int]) -> DataFrame:
+    return sweep_comments(_comments(spark, tables_dir), sizes)
+
+
 def toxic_tfidf_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole TF-IDF job at hash sizes 100, 150 and 200."""
+    """Whole TF-IDF job at hash sizes 100, 150 and 200, on the comments table."""
     return tfidf_sweep(spark, tables_dir, SWEEP_SIZES)
 
 
+def toxic_tfidf_sweep_csv(spark: SparkSession, csv_path: str,
+                          sizes: Sequence[int] = SWEEP_SIZES) -> DataFrame:
+    """Whole TF-IDF job on a comments export: quoted CSV with a header whose
+    text fields may span lines.
+
+    Such files cannot be split, so they are read once with the declared
+    schema and written as Parquet to the shared work folder; every later
+    pass (three feature sets, eighteen classifiers) reads the Parquet copy.
+    """
+    staged = new_work_dir(spark, "comments-parquet")
+    read_quoted_csv(spark, csv_path, COMMENT_SCHEMA).write.parquet(staged)
+    return sweep_comments(spark.read.parquet(staged), sizes)
+
+
 def toxic_tfidf_large_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same evaluation at hash sizes 1000 and 5000."""
     return tfidf_sweep(spark, tables_dir, LARGE_SIZES)

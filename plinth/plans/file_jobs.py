@@ -11,6 +11,7 @@ from plinth.operators import regression as R
 from plinth.plans.regression_jobs import FEATURES, LABEL, fit_least_squares
 from plinth.session import new_work_dir, read_table
 from plinth.sources.delimited import (
+    COMMENT_SCHEMA,
     read_numeric_csv,
     read_quoted_csv,
     read_value_lines,
@@ -21,8 +22,6 @@ from plinth.sources.delimited import (
 
 log = logging.getLogger(__name__)
 
-COMMENT_SCHEMA = ("comment_id string, comment_text string, toxic int, severe_toxic int, "
-                  "obscene int, threat int, insult int, identity_hate int")
 
 
 def regression_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 # spelled as this marker makes the unquoted empty field the only NULL.
 _NULL_MARKER = "\u0000plinth:null\u0000"
 
+# Declared schema of a comments export: key, free text and six 0/1 labels.
+COMMENT_SCHEMA = ("comment_id string, comment_text string, toxic int, severe_toxic int, "
+                  "obscene int, threat int, insult int, identity_hate int")
+
 
 def write_numeric_csv(df: DataFrame, path: str, cols: Sequence[str], order_by: str | None = None,
                       sep: str = ";", max_records_per_file: int = 0) -> None:
@@ -76,20 +80,24 @@ def write_value_lines(df: DataFrame, path: str, value: str, order_by: str,
 def read_value_lines(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:
     """``line_no, <value>`` of files written by :func:`write_value_lines`.
 
-    Each file is read whole (files are bounded by the writer) and split into
-    lines; per-file line counts, ordered by file name, give the offsets.
-    An empty line is NULL.
+    Files are read as ordinary splittable text.  A line's place in the
+    whole output is (file name, start of its split, its order within the
+    split); counting lines per split, a table with one row per split, gives
+    each split's offset, so no file is ever read by a single task.  An
+    empty line is NULL.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.input_file_name().alias("file"), F.col("value")))
-    lines = files.select("file", F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines"),
-                         (F.col("value") == "").alias("empty"))
-    exploded = lines.where(~F.col("empty")).select("file", F.posexplode("lines").alias("pos", "text"))
-    counts = exploded.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
-    # One row per file: the window runs over file metadata, not over lines.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    numbered = exploded.join(offsets, "file")
-    val = F.when(F.col("text") != "", F.col("text").cast(value_type))
-    return numbered.select((F.col("offset") + F.col("pos") + 1).cast("bigint").alias("line_no"),
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"), "value")
+    per_split = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"),
+                                                   F.min("seq").alias("first_seq"))
+    # One row per file split: the window runs over split metadata, not lines.
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("file", "block", "first_seq",
+                               F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    numbered = lines.join(offsets, ["file", "block"])
+    val = F.when(F.col("value") != "", F.col("value").cast(value_type))
+    line_no = F.col("offset") + (F.col("seq") - F.col("first_seq")) + 1
+    return numbered.select(line_no.cast("bigint").alias("line_no"),
                            val.alias("prediction" if value_type == "double" else "value"))

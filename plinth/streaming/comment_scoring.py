@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.operators.classification import score_multilabel
 from plinth.operators.text import with_text
+from plinth.sources.delimited import COMMENT_SCHEMA
 from plinth.streaming.common import file_stream, run_to_end, start
 
-COMMENT_SCHEMA = ("comment_id string, comment_text string, toxic int, severe_toxic int, "
-                  "obscene int, threat int, insult int, identity_hate int")
 
 
 def save_classifiers(path: str, featurizer: PipelineModel,
