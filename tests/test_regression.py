@@ -11,6 +11,7 @@ from conftest import data_dir
 from plinth.models.descent import DivergenceError, LinearDescentModel, LinearDescentRegressor
 from plinth.operators import regression as R
 from plinth.plans import regression_jobs as J
+from plinth.sources.synthetic import PLANTED_WEIGHTS, linear_rows
 
 FEATURES = ["x1", "x2", "x3"]
 
@@ -127,3 +128,14 @@ def test_saved_model_and_sql_function_score_identically(spark, scratch_dir):
     assert via_sql == before
     nulls = test.where(F.col("x1").isNull() | F.col("x2").isNull() | F.col("x3").isNull())
     assert all(before[r["row_id"]] is None for r in nulls.collect())
+
+
+def test_descent_recovers_planted_weights(spark):
+    rows = linear_rows(spark, n=100_000, seed=7, partitions=4)
+    again = linear_rows(spark, n=100_000, seed=7, partitions=4)
+    assert rows.orderBy("row_id").limit(5).collect() == again.orderBy("row_id").limit(5).collect()
+    model = LinearDescentRegressor(inputCols=["x1", "x2", "x3"], labelCol="y", stepSize=1.0,
+                                   maxIter=1000, tol=1e-6).fit(rows)
+    for got, want in zip(model.getWeights(), PLANTED_WEIGHTS):
+        assert abs(got - want) < 0.1
+    assert abs(model.getBias() - 2.5) < 0.1
