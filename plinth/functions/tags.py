@@ -1,4 +1,4 @@
-"""Splitting packed multi-valued tag strings into tag occurrences."""
+"""Splitting packed multi-valued tag strings into tag pieces."""
 
 from __future__ import annotations
 
@@ -6,28 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def tag_pieces(col: Column | str, sep: str = ";", trim: bool = False) -> Column:
-    """Array of ``struct<pos int, tag string>``, one per non-empty piece.
+def split_tags(col: Column | str, sep: str = ";") -> Column:
+    """``array<string>`` of every piece of ``col`` between ``sep`` separators.
 
-    ``col`` is split at every ``sep`` with no trimming or case change, so in
-    ``'rock; pop'`` the second tag is ``' pop'``.  ``pos`` is the 1-based
-    position among all pieces, empty ones included.  With ``trim=True``
-    leading and trailing U+0020 spaces are removed from each piece first
-    (nothing else: tabs, no-break spaces and case stay).  Pieces that are
-    empty (after trimming, if asked) are dropped; NULL gives NULL, which
-    explodes to no rows.
+    Nothing is trimmed or case-folded and empty pieces are kept, so
+    ``'rock; pop;'`` gives ``['rock', ' pop', '']``.  ``sep`` is taken
+    literally, not as a pattern.  NULL gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    pieces = F.split(c, "\\Q" + sep + "\\E", -1)
-    if trim:
-        pieces_with_pos = F.transform(
-            pieces,
-            lambda p, i: F.struct(
-                (i + 1).cast("int").alias("pos"), F.btrim(p, F.lit(" ")).alias("tag")
-            ),
-        )
-    else:
-        pieces_with_pos = F.transform(
-            pieces, lambda p, i: F.struct((i + 1).cast("int").alias("pos"), p.alias("tag"))
-        )
-    return F.filter(pieces_with_pos, lambda s: s["tag"] != F.lit(""))
+    return F.split(c, "\\Q" + sep + "\\E", -1)
+
+
+def clean_tag(tag: Column, trim: bool = False) -> Column:
+    """The tag as counted: unchanged, or with leading and trailing U+0020
+    spaces removed when ``trim`` (tabs, no-break spaces and case stay)."""
+    return F.btrim(tag, F.lit(" ")) if trim else tag

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.tags import tag_pieces
+from plinth.functions.tags import clean_tag, split_tags
 from plinth.operators.ranking import (
     OrderSpec,
     leader_per_group,
@@ -29,11 +29,18 @@ TAG_COUNT_ORDER: OrderSpec = (("tag_count", True, True), ("tag", False, True))
 
 
 def explode_tags(df: DataFrame, tags_col: str = "tags_lastfm", keep: Sequence[str] = (),
-                 trim: bool = False, with_pos: bool = False) -> DataFrame:
-    """One row per non-empty tag piece, with the ``keep`` columns of its row."""
-    cols = [*keep, F.inline(tag_pieces(tags_col, trim=trim))]
-    out = df.select(*cols)
-    return out if with_pos else out.drop("pos")
+                 trim: bool = False, with_pos: bool = False, sep: str = ";") -> DataFrame:
+    """One row per non-empty tag piece, with the ``keep`` columns of its row.
+
+    ``pos`` (with ``with_pos``) is the piece's 1-based position among all
+    pieces of the list, empty ones included.  A piece that is empty (after
+    trimming, if asked) is dropped; a NULL list gives no rows.  Split,
+    explode and filter are all compiled built-ins.
+    """
+    exploded = df.select(*keep, F.posexplode(split_tags(tags_col, sep)).alias("_pos0", "_piece"))
+    tag = clean_tag(F.col("_piece"), trim)
+    pos = [(F.col("_pos0") + 1).cast("int").alias("pos")] if with_pos else []
+    return exploded.select(*keep, *pos, tag.alias("tag")).where(F.col("tag") != "")
 
 
 def tag_counts(df: DataFrame, tags_col: str = "tags_lastfm", trim: bool = False) -> DataFrame:
@@ -51,19 +58,39 @@ def top_tag_leaders(df: DataFrame, k: int = 10, tags_col: str = "tags_lastfm",
                     trim: bool = False, order: OrderSpec = ARTIST_ORDER) -> DataFrame:
     """For each of the ``k`` most common tags, the leading artist row.
 
-    One scan and one shuffle: a single aggregate per tag yields both the
-    occurrence count and the leader (a ``min`` over an order key, combined on
-    the map side), and the top ``k`` of that small result are kept.  No tag,
-    however popular, is gathered into one task.
     Columns: tag, artist_lastfm, rn (always 1), listeners_lastfm, tag_count.
+
+    Two hash-aggregated passes, no sort of the occurrences:
+
+    1. per tag, the occurrence count and the best value of the first order
+       key (combined on the map side); the top ``k`` tags of that small
+       result are kept, so at most ``k`` rows are ever broadcast;
+    2. occurrences of those tags that reach the best value are joined to
+       them, and the remaining order keys break the (few) ties.
+
+    No tag, however popular, is gathered into one task.  Orders whose first
+    key is not "highest, NULL last" use the one-pass form instead.
     """
-    occ = explode_tags(df, tags_col, keep=[c for c, _, _ in order], trim=trim)
-    per_tag = leader_per_group(
-        occ, ["tag"], order, payload=["artist_lastfm", "listeners_lastfm"],
-        extra_aggs=[F.count(F.lit(1)).alias("tag_count")],
-    )
-    best = top_rows(per_tag, TAG_COUNT_ORDER, k)
-    return best.select("tag", "artist_lastfm", F.lit(1).cast("int").alias("rn"),
+    first, descending, nulls_last = order[0]
+    payload = ["artist_lastfm", "listeners_lastfm"]
+    keep = list(dict.fromkeys([c for c, _, _ in order] + payload))
+    if not (descending and nulls_last):
+        occ = explode_tags(df, tags_col, keep=keep, trim=trim)
+        per_tag = leader_per_group(occ, ["tag"], order, payload=payload,
+                                   extra_aggs=[F.count(F.lit(1)).alias("tag_count")])
+        best = top_rows(per_tag, TAG_COUNT_ORDER, k)
+        return best.select("tag", "artist_lastfm", F.lit(1).cast("int").alias("rn"),
+                           "listeners_lastfm", "tag_count")
+    stats = (explode_tags(df, tags_col, keep=[first], trim=trim)
+             .groupBy("tag").agg(F.count(F.lit(1)).alias("tag_count"), F.max(first).alias("_best")))
+    top = top_rows(stats, TAG_COUNT_ORDER, k).withColumnRenamed("tag", "_top_tag")
+    occ = explode_tags(df, tags_col, keep=keep, trim=trim)
+    # If every row of a tag has a NULL key, the best is NULL and all tie.
+    tied = occ.join(F.broadcast(top), (F.col("tag") == F.col("_top_tag"))
+                    & F.col(first).eqNullSafe(F.col("_best")))
+    lead = leader_per_group(tied, ["tag"], order, payload=payload,
+                            extra_aggs=[F.max("tag_count").alias("tag_count")])
+    return lead.select("tag", "artist_lastfm", F.lit(1).cast("int").alias("rn"),
                        "listeners_lastfm", "tag_count")
 
 
