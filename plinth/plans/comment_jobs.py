@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,10 @@ def _split(spark, tables_dir) -> DataFrame:
 
 
 def _distinct(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates([KEY])
+    """One row per comment.  Rows sharing a comment_id are whole copies, so
+    de-duplicating on every selected column is the same as on the key, and
+    it keeps to a hash aggregate (no sort of the comment text)."""
+    return df.distinct()
 
 
 def comments_train_validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,12 +109,22 @@ def roc_auc_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.roc_auc(long, "label", "n_chars", ["label_name"]).select("label_name", "n_positive", "auc")
 
 
+def fit_tfidf(comments: DataFrame, num_features: int) -> PipelineModel:
+    """Tokenizer, hashed TF and IDF fitted on the training rows only."""
+    train = X.with_split(comments).where(~F.col("is_validation"))
+    return X.fit_featurizer(train, num_features)
+
+
+def apply_tfidf(model: PipelineModel, comments: DataFrame) -> DataFrame:
+    """``comment_id, is_validation, <labels>, features`` of every row."""
+    base = comments if "is_validation" in comments.columns else X.with_split(comments)
+    return model.transform(X.with_text(base)).select(KEY, "is_validation", *LABELS, "features")
+
+
 def tfidf_features_of(comments: DataFrame, num_features: int) -> DataFrame:
     """Every comment row with ``is_validation`` and a TF-IDF ``features``
     vector whose IDF was learned from training rows only."""
-    base = X.with_split(comments)
-    model = X.fit_featurizer(base.where(~F.col("is_validation")), num_features)
-    return model.transform(X.with_text(base)).select(KEY, "is_validation", *LABELS, "features")
+    return apply_tfidf(fit_tfidf(comments, num_features), comments)
 
 
 def tfidf_feature_sets(spark: SparkSession, tables_dir: str, num_features: int) -> DataFrame:
@@ -145,14 +159,14 @@ def toxic_multilabel_predictions(spark: SparkSession, tables_dir: str,
                                  num_features: int = 100) -> DataFrame:
     """``comment_id, label_name, label, score, prediction`` for every distinct
     validation comment and label."""
-    features = tfidf_feature_sets(spark, tables_dir, num_features)
-    cached = features.persist()
+    base = _split(spark, tables_dir)
+    model = fit_tfidf(base, num_features)
+    train = apply_tfidf(model, base.where(~F.col("is_validation"))).persist()
     try:
-        models = C.fit_multilabel(cached.where(~F.col("is_validation")), LABELS)
+        models = C.fit_multilabel(train, LABELS)
     finally:
-        cached.unpersist()
-    # The featurizer is already fitted: scoring re-applies it, nothing is refitted.
-    valid = _distinct(features.where(F.col("is_validation")))
+        train.unpersist()
+    valid = apply_tfidf(model, _distinct(base.where(F.col("is_validation"))))
     return C.score_multilabel(valid, models, keep=[KEY])
 
 
