@@ -8,6 +8,7 @@ from plinth.session import read_table, work_root
 from plinth.sources.artist_export import (
     load_artists_table,
     parse_artist_lines_unquoted,
+    read_export_files,
     reject_artist_lines,
 )
 
@@ -27,6 +28,14 @@ def artists_table_load(spark: SparkSession, tables_dir: str, name: str = "artist
                               rejects_name=f"{name}_rejects")
 
 
+def artists_load_from_files(spark: SparkSession, export_path: str,
+                            name: str = "artists") -> DataFrame:
+    """The same load straight from raw export files (one header line per
+    file), as delivered; returns the table's rows."""
+    return load_artists_table(spark, read_export_files(spark, export_path), _tables_root(spark),
+                              name=name, rejects_name=f"{name}_rejects")
+
+
 def artists_load_rerun(spark: SparkSession, tables_dir: str, name: str = "artists") -> DataFrame:
     """Run the load twice; the table still holds exactly one copy of the rows."""
     artists_table_load(spark, tables_dir, name)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.functions.csv_fields import plain_fields, quoted_fields, strip_final_cr
 from plinth.functions.numbers import parse_bool_text, parse_int32_text
+from plinth.sources.delimited import numbered_lines
 
 ARTIST_SCHEMA = T.StructType([
     T.StructField("mbid", T.StringType()),
@@ -113,6 +114,24 @@ def reject_artist_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", "reason", F.col("_raw").alias("line")))
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw export files under ``path`` as ``line_id, file_name, line_no, line``.
+
+    ``line_no`` counts from 1 within each file, so line 1 is that file's
+    header; ``file_name`` is the file's full path.  ``line_id`` is unique:
+    the file's rank by name in the high 32 bits and the line number in the
+    low ones.
+    """
+    lines = numbered_lines(spark, path)
+    files = lines.select("file").distinct()
+    # One row per file: the window ranks file names, not lines.
+    ranked = files.select("file", F.row_number().over(Window.orderBy("file")).alias("_file_no"))
+    out = lines.join(ranked, "file")
+    line_id = F.shiftleft(F.col("_file_no").cast("bigint"), 32) + F.col("line_no")
+    return out.select(line_id.alias("line_id"), F.col("file").alias("file_name"),
+                      F.col("line_no").cast("int").alias("line_no"), "line")
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 

@@ -77,27 +77,45 @@ def write_value_lines(df: DataFrame, path: str, value: str, order_by: str,
      .write.mode("error").option("maxRecordsPerFile", max_records_per_file).text(path))
 
 
-def read_value_lines(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:
-    """``line_no, <value>`` of files written by :func:`write_value_lines`.
+def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, block, seq, value``: every text line with its place.
 
-    Files are read as ordinary splittable text.  A line's place in the
-    whole output is (file name, start of its split, its order within the
-    split); counting lines per split, a table with one row per split, gives
-    each split's offset, so no file is ever read by a single task.  An
-    empty line is NULL.
+    Files are read as ordinary splittable text.  A line's place is its file,
+    the start of the split that holds it and its order within the split
+    (ids grow by one per line inside a task).
     """
-    lines = spark.read.text(path).select(
+    return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"), "value")
+
+
+def _number_lines(lines: DataFrame, per_file: bool) -> DataFrame:
+    """Add ``line_no``, 1-based within each file or across all files in
+    file-name order.  Lines are counted per split, a table with one row per
+    split, whose running totals give each split's offset; no file is ever
+    read by a single task."""
     per_split = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"),
                                                    F.min("seq").alias("first_seq"))
+    w = Window.partitionBy("file") if per_file else Window.partitionBy()
     # One row per file split: the window runs over split metadata, not lines.
-    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    before = w.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select("file", "block", "first_seq",
                                F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    numbered = lines.join(offsets, ["file", "block"])
-    val = F.when(F.col("value") != "", F.col("value").cast(value_type))
     line_no = F.col("offset") + (F.col("seq") - F.col("first_seq")) + 1
-    return numbered.select(line_no.cast("bigint").alias("line_no"),
-                           val.alias("prediction" if value_type == "double" else "value"))
+    return lines.join(offsets, ["file", "block"]).withColumn("line_no", line_no.cast("bigint"))
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, line_no, line``: every line of the text files under ``path``,
+    numbered from 1 within its file.  Lines end at LF, CR or CRLF."""
+    numbered = _number_lines(_positioned_lines(spark, path), per_file=True)
+    return numbered.select("file", "line_no", F.col("value").alias("line"))
+
+
+def read_value_lines(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:
+    """``line_no, <value>`` of files written by :func:`write_value_lines`:
+    lines numbered across part files in name order.  An empty line is NULL."""
+    numbered = _number_lines(_positioned_lines(spark, path), per_file=False)
+    val = F.when(F.col("value") != "", F.col("value").cast(value_type))
+    return numbered.select("line_no", val.alias("prediction" if value_type == "double" else "value"))

@@ -8,6 +8,7 @@ from conftest import data_dir
 from plinth.plans import file_jobs, regression_jobs
 from plinth.sources.delimited import (
     COMMENT_SCHEMA,
+    numbered_lines,
     read_numeric_csv,
     read_quoted_csv,
     read_value_lines,
@@ -106,3 +107,29 @@ def test_predictions_sink_follows_row_order(spark):
             assert got["prediction"] is None
         else:
             assert got["prediction"] == want["prediction"]
+
+
+def test_numbered_lines_count_within_each_file(spark, scratch_dir):
+    """Several files, each larger than the split size, with LF, CRLF and CR
+    line ends; numbering restarts at 1 in every file."""
+    folder = os.path.join(scratch_dir, "export")
+    os.makedirs(folder)
+    expected = {}
+    for f, (n, end) in enumerate([(3000, "\n"), (2500, "\r\n"), (10, "\r"), (1, "\n")]):
+        lines = ["header,a,b"] + [f"{f},{i},x{i % 7}" for i in range(1, n)]
+        name = os.path.join(folder, f"export-{f}.csv")
+        with open(name, "w", newline="") as fh:
+            fh.write(end.join(lines) + end)
+        expected[name] = lines
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file"].removeprefix("file:"), []).append((r["line_no"], r["line"]))
+    assert sorted(by_file) == sorted(expected)
+    for name, lines in expected.items():
+        assert sorted(by_file[name]) == list(enumerate(lines, start=1))
