@@ -11,20 +11,34 @@ For squared loss the mean gradient equals (X'y - X'X w - b X'1) / n, so with
 cross-products and every update is a small matrix product on the driver.
 ``solver="pass"`` instead runs one aggregate per update over the cached
 input, for inputs with too many features for a d x d matrix.
+
+Features come either from named numeric columns (``inputCols``) or, when no
+input columns are set, from a vector column (``featuresCol``), for example
+the output of a ``VectorAssembler`` earlier in the same pipeline; see
+:func:`regression_pipeline`.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasLabelCol, HasMaxIter, HasPredictionCol, HasStepSize, HasTol
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasMaxIter,
+    HasPredictionCol,
+    HasStepSize,
+    HasTol,
+)
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.functions.linear import all_finite, guarded_prediction, linear_combination
+from plinth.functions.linear import all_finite, is_finite, linear_combination
 from plinth.operators.regression import complete_rows, cross_products
 
 
@@ -32,7 +46,7 @@ class DivergenceError(ArithmeticError):
     """Gradient descent produced a non-finite loss."""
 
 
-class _DescentParams(HasLabelCol, HasPredictionCol, HasMaxIter, HasTol, HasStepSize):
+class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasTol, HasStepSize):
     inputCols = Param(Params._dummy(), "inputCols", "numeric feature columns, in weight order",
                       typeConverter=TypeConverters.toListString)
     fitIntercept = Param(Params._dummy(), "fitIntercept", "whether to fit a bias term",
@@ -43,11 +57,23 @@ class _DescentParams(HasLabelCol, HasPredictionCol, HasMaxIter, HasTol, HasStepS
 
     def __init__(self, *args):
         super().__init__(*args)
-        self._setDefault(labelCol="label", predictionCol="prediction", maxIter=1000, tol=1e-4,
-                         stepSize=1.0, fitIntercept=True, solver="gram")
+        self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
+                         maxIter=1000, tol=1e-4, stepSize=1.0, fitIntercept=True, solver="gram",
+                         inputCols=[])
 
     def getInputCols(self) -> list[str]:
-        return self.getOrDefault(self.inputCols)
+        return list(self.getOrDefault(self.inputCols))
+
+    def usesVector(self) -> bool:
+        """True when the features are the elements of ``featuresCol``."""
+        return not self.getInputCols()
+
+    def _feature_columns(self, width: int) -> list:
+        """One Column per feature: the named columns, or the vector's elements."""
+        if not self.usesVector():
+            return [F.col(c) for c in self.getInputCols()]
+        arr = vector_to_array(F.col(self.getFeaturesCol()))
+        return [arr[i] for i in range(width)]
 
     def getFitIntercept(self) -> bool:
         return self.getOrDefault(self.fitIntercept)
@@ -71,8 +97,9 @@ class LinearDescentModel(Model, _DescentParams, DefaultParamsReadable, DefaultPa
                           typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, labelCol="label", predictionCol="prediction",
-                 weights=None, bias=0.0, fitIntercept=True, numIterations=0):
+    def __init__(self, *, inputCols=None, featuresCol="features", labelCol="label",
+                 predictionCol="prediction", weights=None, bias=0.0, fitIntercept=True,
+                 numIterations=0):
         super().__init__()
         self._setDefault(weights=[], bias=0.0, numIterations=0)
         self._set(**self._input_kwargs)
@@ -84,13 +111,28 @@ class LinearDescentModel(Model, _DescentParams, DefaultParamsReadable, DefaultPa
         return float(self.getOrDefault(self.bias))
 
     def predictionColumn(self):
-        return guarded_prediction(self.getInputCols(), self.getWeights(), self.getBias())
+        """``x.w + b``, NULL for a row with a NULL or non-finite feature."""
+        xs = self._feature_columns(len(self.getWeights()))
+        ok = F.lit(True)
+        if self.usesVector():
+            # Checked first: element access past a short vector would fail.
+            ok = F.size(vector_to_array(F.col(self.getFeaturesCol()))) == len(xs)
+        expr = F.lit(self.getBias())
+        for x, w in zip(xs, self.getWeights()):
+            expr = expr + x * F.lit(float(w))
+            ok = ok & is_finite(x)
+        return F.when(ok, expr)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(self.getPredictionCol(), self.predictionColumn())
 
+    def featureNames(self) -> list[str]:
+        if not self.usesVector():
+            return self.getInputCols()
+        return [f"{self.getFeaturesCol()}[{i}]" for i in range(len(self.getWeights()))]
+
     def terms(self) -> list[tuple[str, float]]:
-        out = list(zip(self.getInputCols(), self.getWeights()))
+        out = list(zip(self.featureNames(), self.getWeights()))
         if self.getFitIntercept():
             out.append(("intercept", self.getBias()))
         return out
@@ -101,11 +143,17 @@ class LinearDescentModel(Model, _DescentParams, DefaultParamsReadable, DefaultPa
         It is a SQL-bodied function, so Spark inlines it into the query and
         compiles it with the rest of the plan; a NULL input gives NULL.
         """
-        cols = self.getInputCols()
-        params = ", ".join(f"{c} DOUBLE" for c in cols)
+        weights = self.getWeights()
+        if self.usesVector():
+            # One ARRAY<DOUBLE> argument holding the features in weight order.
+            params = "x ARRAY<DOUBLE>"
+            cols = [f"x[{i}]" for i in range(len(weights))]
+        else:
+            cols = self.getInputCols()
+            params = ", ".join(f"{c} DOUBLE" for c in cols)
         # Same order of additions as the DataFrame expression: bias first.
         body = f"CAST({self.getBias()!r} AS DOUBLE)" + "".join(
-            f" + {c} * CAST({w!r} AS DOUBLE)" for c, w in zip(cols, self.getWeights()))
+            f" + {c} * CAST({w!r} AS DOUBLE)" for c, w in zip(cols, weights))
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS DOUBLE RETURN {body}")
 
 
@@ -113,8 +161,9 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
     """Full-batch gradient descent for squared loss; see the module notes."""
 
     @keyword_only
-    def __init__(self, *, inputCols=None, labelCol="label", predictionCol="prediction",
-                 maxIter=1000, tol=1e-4, stepSize=1.0, fitIntercept=True, solver="gram"):
+    def __init__(self, *, inputCols=None, featuresCol="features", labelCol="label",
+                 predictionCol="prediction", maxIter=1000, tol=1e-4, stepSize=1.0,
+                 fitIntercept=True, solver="gram"):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -130,8 +179,28 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
         return self._copyValues(LinearDescentModel(weights=[float(x) for x in w], bias=float(b),
                                                    numIterations=k))
 
+    def _vector_width(self, dataset: DataFrame) -> int:
+        """Size of the feature vectors: from the column's ML metadata when a
+        stage such as VectorAssembler recorded it, else from one row."""
+        meta = dataset.schema[self.getFeaturesCol()].metadata.get("ml_attr", {})
+        if "num_attrs" in meta:
+            return int(meta["num_attrs"])
+        first = dataset.where(F.col(self.getFeaturesCol()).isNotNull()) \
+            .select(F.size(vector_to_array(F.col(self.getFeaturesCol())))).first()
+        if first is None:
+            raise ValueError("no training rows with a feature vector")
+        return int(first[0])
+
     def _descend(self, dataset, max_iter, tol, on_step):
-        cols, label = self.getInputCols(), self.getLabelCol()
+        label = self.getLabelCol()
+        if self.usesVector():
+            width = self._vector_width(dataset)
+            cols = [f"_x{i}" for i in range(width)]
+            xs = [x.alias(c) for x, c in zip(self._feature_columns(width), cols)]
+            present = F.size(vector_to_array(F.col(self.getFeaturesCol()))) == width
+            dataset = dataset.where(present).select(*xs, label)
+        else:
+            cols = self.getInputCols()
         rows = complete_rows(dataset.select(*cols, label), [*cols, label])
         if self.getSolver() == "gram":
             return self._descend_gram(rows, cols, label, max_iter, tol, on_step)
@@ -200,6 +269,19 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
             rows.unpersist()
 
 
+def regression_pipeline(input_cols, label: str, prediction: str = "prediction",
+                        fit_intercept: bool = True, **descent) -> Pipeline:
+    """Assemble ``input_cols`` into a vector and fit descent on it, as one
+    pipeline.  Rows with a NULL feature are kept by the assembler (as NaN),
+    skipped by the fit and scored NULL."""
+    assembler = VectorAssembler(inputCols=list(input_cols), outputCol="features",
+                                handleInvalid="keep")
+    regressor = LinearDescentRegressor(featuresCol="features", labelCol=label,
+                                       predictionCol=prediction, fitIntercept=fit_intercept,
+                                       **descent)
+    return Pipeline(stages=[assembler, regressor])
+
+
 def complete_input(df: DataFrame, cols) -> DataFrame:
     return df.where(all_finite(cols))
 

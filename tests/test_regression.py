@@ -5,10 +5,16 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from plinth.models.descent import DivergenceError, LinearDescentModel, LinearDescentRegressor
+from plinth.models.descent import (
+    DivergenceError,
+    LinearDescentModel,
+    LinearDescentRegressor,
+    regression_pipeline,
+)
 from plinth.operators import regression as R
 from plinth.plans import regression_jobs as J
 from plinth.sources.synthetic import PLANTED_WEIGHTS, linear_rows
@@ -139,3 +145,31 @@ def test_descent_recovers_planted_weights(spark):
     for got, want in zip(model.getWeights(), PLANTED_WEIGHTS):
         assert abs(got - want) < 0.1
     assert abs(model.getBias() - 2.5) < 0.1
+
+
+def test_pipeline_with_assembler_matches_named_columns(spark, scratch_dir):
+    train = spark.read.parquet(f"{data_dir('odd')}/regression_train.parquet")
+    test = spark.read.parquet(f"{data_dir('odd')}/regression_test.parquet")
+    named = LinearDescentRegressor(inputCols=FEATURES, labelCol="y").fit(train)
+    fitted = regression_pipeline(FEATURES, "y").fit(train)
+    model = fitted.stages[-1]
+    assert model.usesVector()
+    assert np.allclose(model.getWeights(), named.getWeights(), rtol=1e-12, atol=1e-12)
+    assert math.isclose(model.getBias(), named.getBias(), rel_tol=1e-12)
+    path = f"{scratch_dir}/pipeline"
+    fitted.save(path)
+    loaded = PipelineModel.load(path)
+    want = {r["row_id"]: r["prediction"] for r in named.transform(test).collect()}
+    for scorer in (fitted, loaded):
+        got = {r["row_id"]: r["prediction"] for r in scorer.transform(test).collect()}
+        assert got.keys() == want.keys()
+        for k, v in want.items():
+            assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-12)
+    assert any(v is None for v in want.values())
+    model.register_sql_function(spark, "vector_descent_score")
+    test.createOrReplaceTempView("vector_scoring_rows")
+    via_sql = spark.sql("SELECT row_id, vector_descent_score(array(x1, x2, x3)) AS p "
+                        "FROM vector_scoring_rows WHERE x1 IS NOT NULL AND x2 IS NOT NULL "
+                        "AND x3 IS NOT NULL").collect()
+    for r in via_sql:
+        assert math.isclose(r["p"], want[r["row_id"]], rel_tol=1e-12)
