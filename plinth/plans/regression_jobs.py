@@ -105,8 +105,8 @@ def ols_predict_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ols_predict_batch_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions scaled by the scoring batch's own norms, as the original
-    job did; each prediction then depends on the whole batch."""
+    """Predictions scaled by the scoring batch's own column norms instead of
+    the training norms; each prediction then depends on the whole batch."""
     fit = fit_least_squares(spark, tables_dir)
     test = _test(spark, tables_dir)
     batch_norms = R.column_norms(R.complete_rows(test, FEATURES), FEATURES)
