@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,42 +107,21 @@ def distinct_tags_approx(df: DataFrame, tags_col: str = "tags_lastfm", rsd: floa
         F.approx_count_distinct("tag", rsd=rsd).cast("bigint").alias("n_tags"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary with at most ``capacity`` counters.
-
-    Each Arrow batch is first reduced to its own counts, merged into the
-    running summary, and the summary is cut back by subtracting the
-    (capacity+1)-th largest counter (the Misra-Gries merge rule).  Every
-    emitted counter underestimates the tag's true count in the partition by
-    at most ``rows / (capacity + 1)``.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = batch["tag"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({"tag": summary.index.astype(object),
-                                "est_count": summary.values.astype("int64")})
-
-    return run
-
-
 def top_tags_approx(df: DataFrame, k: int = 10, tags_col: str = "tags_lastfm",
-                    capacity: int = 2000) -> DataFrame:
+                    max_items_tracked: int = 10_000) -> DataFrame:
     """Approximate ``k`` most frequent tags with estimated counts.
 
-    Memory per task is bounded by ``capacity`` counters (plus one Arrow
-    batch).  Summaries of all partitions are added per tag; the estimate is
-    below the true count by at most ``total_occurrences / (capacity + 1)``.
+    Uses Spark's frequent-items sketch aggregate (``approx_top_k``): every
+    task keeps one sketch of at most ``max_items_tracked`` counters, and the
+    sketches are merged on the way to the single result row, so memory does
+    not grow with the data.  An estimate is off by at most
+    ``3.5 * occurrences / max_items_tracked``.  Only tags counted above that
+    error are listed, so fewer than ``k`` rows come back only when fewer
+    than ``k`` tags stand out from the error at all.
     """
+    if not 0 < k <= max_items_tracked <= 1_000_000:
+        raise ValueError("need 0 < k <= max_items_tracked <= 1000000")
     occ = explode_tags(df, tags_col)
-    summaries = occ.mapInPandas(_misra_gries(capacity), schema="tag string, est_count bigint")
-    merged = summaries.groupBy("tag").agg(F.sum("est_count").cast("bigint").alias("est_count"))
-    return top_rows(merged, (("est_count", True, True), ("tag", False, True)), k)
+    top = occ.agg(F.expr(f"approx_top_k(tag, {int(k)}, {int(max_items_tracked)})").alias("_top"))
+    return top.select(F.inline("_top")).select(
+        F.col("item").cast("string").alias("tag"), F.col("count").cast("bigint").alias("est_count"))

@@ -127,25 +127,36 @@ def test_rank_within_tag_numbers_every_occurrence(spark):
     assert got == sorted(want)
 
 
-def test_approximate_top_tags_within_bounds(spark):
-    tables = data_dir("sf0.01")
-    df = spark.read.parquet(f"{tables}/artists.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_top_tags_within_bounds(spark, scale):
+    df = spark.read.parquet(f"{data_dir(scale)}/artists.parquet")
     exact = {r["tag"]: r["tag_count"] for r in T.tag_counts(df).collect()}
     total = sum(exact.values())
     c10 = sorted(exact.values(), reverse=True)[9]
-    # A small capacity forces the summaries to evict; the bound still holds.
-    for capacity in (50, 2000):
-        approx = {r["tag"]: r["est_count"] for r in T.top_tags_approx(df, 10, capacity=capacity).collect()}
-        assert len(approx) == 10
-        bound = total / (capacity + 1)
+    # 64 tracked items, far fewer than the distinct tags, forces evictions;
+    # the sketch then lists only tags counted above its error threshold.
+    for tracked in (64, 10_000):
+        approx = {r["tag"]: r["est_count"]
+                  for r in T.top_tags_approx(df, 10, max_items_tracked=tracked).collect()}
+        assert 0 < len(approx) <= 10
         for tag, est in approx.items():
-            assert 0 <= exact[tag] - est <= bound
-        if capacity == 2000:
-            for tag, est in approx.items():
-                assert exact[tag] >= c10 - 0.002 * total
-            for tag, c in exact.items():
-                if c > c10 + 0.002 * total:
-                    assert tag in approx
+            assert abs(exact.get(tag, 0) - est) <= 3.5 * total / tracked
+    assert len(approx) == 10
+    for tag, est in approx.items():
+        assert abs(exact[tag] - est) <= 0.001 * total
+        assert exact[tag] >= c10 - 0.002 * total
+    for tag, c in exact.items():
+        if c > c10 + 0.002 * total:
+            assert tag in approx
+
+
+def test_approximate_top_tags_on_skewed_input(spark):
+    """One tag in a third of all rows, a long tail of rare tags."""
+    rows = [(f"m{i}", None, "hot;" + f"t{i % 997};u{i}", 1) for i in range(30_000)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    got = {r["tag"]: r["est_count"] for r in T.top_tags_approx(df, 3, max_items_tracked=256).collect()}
+    total = 3 * len(rows)
+    assert "hot" in got and abs(got["hot"] - len(rows)) <= 3.5 * total / 256
 
 
 def test_distinct_tags_estimate(spark):

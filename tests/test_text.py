@@ -15,7 +15,6 @@ from conftest import data_dir
 from plinth.operators import text as X
 from plinth.operators.classification import roc_auc
 from plinth.operators.ranking import number_within_groups, running_totals
-from plinth.operators.tags import top_tags_approx
 from plinth.plans import comment_jobs as C
 
 
@@ -144,20 +143,3 @@ def test_skew_safe_numbering_matches_row_number(spark):
     sums = running_totals(df, ["g"], order, {"cv": F.col("v")}, num_chunks=5)
     exp = df.withColumn("cv", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, exp.collect()))
-
-
-def test_approximate_top_tags_error_bounds(spark):
-    artists = spark.read.parquet(f"{data_dir('sf0.01')}/artists.parquet")
-    from plinth.operators.tags import tag_counts
-    exact = {r["tag"]: r["tag_count"] for r in tag_counts(artists).collect()}
-    total = sum(exact.values())
-    c10 = sorted(exact.values(), reverse=True)[9]
-    for capacity in (2000, 40):
-        got = {r["tag"]: r["est_count"] for r in top_tags_approx(artists, 10, capacity=capacity).collect()}
-        bound = total / (capacity + 1)
-        assert len(got) == 10
-        for tag, est in got.items():
-            assert exact[tag] - bound <= est <= exact[tag]
-        if capacity == 2000:
-            assert all(exact[t] >= c10 - 0.002 * total for t in got)
-            assert {t for t, c in exact.items() if c > c10 + 0.002 * total} <= set(got)
