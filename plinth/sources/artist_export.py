@@ -35,6 +35,13 @@ _INT_FIELDS = {"listeners_lastfm", "scrobbles_lastfm"}
 _BOOL_FIELDS = {"ambiguous_artist"}
 
 REJECT_SCHEMA = "line_id bigint, file_name string, line_no int, reason string, line string"
+REJECT_STRUCT = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
 
 
 def _typed(name: str, text: Column) -> Column:
@@ -136,29 +143,25 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType, table_root: str) -> None:
-    """Create the named Parquet table if it does not exist, empty, with its
-    data under ``table_root``."""
-    if spark.catalog.tableExists(name):
-        return
-    first = f"{table_root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    spark.createDataFrame([], schema).write.parquet(first)
-    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{first}'")
-
-
-def replace_table_contents(spark: SparkSession, name: str, rows: DataFrame, table_root: str) -> str:
-    """Replace all rows of table ``name`` with ``rows``, atomically.
+def replace_table_contents(spark: SparkSession, name: str, schema: T.StructType, rows: DataFrame,
+                           table_root: str) -> str:
+    """Make ``rows`` the whole contents of the typed Parquet table ``name``,
+    atomically, creating the table with ``schema`` on first use.
 
     The rows are written to a new snapshot folder; only after the write has
-    succeeded is the table pointed at it (a metadata-only change).  A failed
-    or interrupted run therefore leaves the previous contents visible, and a
-    rerun simply writes another snapshot, so the table never holds two
-    copies.  Earlier snapshot folders are left for a retention job.
+    succeeded is the table created at it or pointed at it (a metadata-only
+    change).  A failed or interrupted run therefore leaves the previous
+    contents visible, and a rerun simply writes another snapshot, so the
+    table never holds two copies.  Earlier snapshot folders are left for a
+    retention job.
     """
     snapshot = f"{table_root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    rows.write.parquet(snapshot)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{snapshot}'")
-    spark.catalog.refreshTable(name)
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(snapshot)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{snapshot}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{snapshot}'")
     return snapshot
 
 
@@ -170,12 +173,9 @@ def load_artists_table(spark: SparkSession, lines: DataFrame, table_root: str,
     replaces earlier contents.  With ``rejects_name`` the lines that fail
     validation are written to that quarantine table in the same run.
     """
-    create_table(spark, name, ARTIST_SCHEMA, f"{table_root}/{name}")
     rows = parse_artist_lines(lines).select(*ARTIST_COLUMNS)
-    replace_table_contents(spark, name, rows, f"{table_root}/{name}")
+    replace_table_contents(spark, name, ARTIST_SCHEMA, rows, f"{table_root}/{name}")
     if rejects_name:
-        schema = T._parse_datatype_string(REJECT_SCHEMA)
-        create_table(spark, rejects_name, schema, f"{table_root}/{rejects_name}")
-        replace_table_contents(spark, rejects_name, reject_artist_lines(lines),
+        replace_table_contents(spark, rejects_name, REJECT_STRUCT, reject_artist_lines(lines),
                                f"{table_root}/{rejects_name}")
     return spark.table(name)
