@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators.moments import mean_variance, merge_moments, partial_moments
 from plinth.session import read_table
-from plinth.sources.price_feed import parse_price_lines, utc_day, with_price
+from plinth.sources.price_feed import parse_price_lines, read_price_text, utc_day, with_price
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +32,13 @@ def price_moments_job(spark: SparkSession, tables_dir: str, shards: int = 8) ->
     return merge_moments(partials)
 
 
+def price_moments_of_text(spark: SparkSession, path: str) -> DataFrame:
+    """``n, mean, variance`` of a price feed kept as headerless text files,
+    one number per line: partial moments per input split, then merged."""
+    parsed = with_price(read_price_text(spark, path))
+    return merge_moments(partial_moments(parsed, "price", shard="split"))
+
+
 def price_moments_merge(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
     """Merge per-shard partial moments (shard = line_id mod ``shards``)."""
     return price_moments_job(spark, tables_dir, shards)

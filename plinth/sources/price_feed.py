@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.numbers import parse_float_text
 
 
+def read_price_text(spark: SparkSession, path: str) -> DataFrame:
+    """``split, line``: every line of the headerless text files under
+    ``path``, with the input split that read it (file and start offset).
+
+    The split is the natural shard for partial moments: each task reads one
+    split and its totals combine with the others in any order.
+    """
+    split = F.concat_ws("@", F.col("_metadata.file_path"),
+                        F.col("_metadata.file_block_start").cast("string"))
+    return spark.read.text(path).select(split.alias("split"), F.col("value").alias("line"))
+
+
 def with_price(lines: DataFrame, line_col: str = "line", out: str = "price") -> DataFrame:
     """Append the parsed number (NULL when the line is not a number)."""
     return lines.withColumn(out, parse_float_text(line_col))

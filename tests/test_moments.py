@@ -1,6 +1,7 @@
 """Price parsing and moments: hand-worked cases and NumPy comparisons."""
 
 import math
+import os
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -85,3 +86,34 @@ def test_column_summary_propagates_nan(spark):
     rows = {r["column"]: r for r in column_summary(df, ["a", "b"]).collect()}
     assert rows["a"]["n"] == 3 and math.isnan(rows["a"]["mean"])
     assert rows["b"]["n"] == 2 and rows["b"]["mean"] == 3.0 and rows["b"]["variance"] == 1.0
+
+
+def test_moments_of_text_files_match_python(spark, scratch_dir):
+    """Several headerless files, each read in several splits."""
+    folder = os.path.join(scratch_dir, "feed")
+    os.makedirs(folder)
+    values = []
+    rnd = np.random.default_rng(3)
+    # Made-up feed lines for the test, with junk among the numbers.
+    junk = ["price", "", "n/a", "12,50", "$19.99", "1.2.3", "0x1A", "1e"]
+    for f in range(3):
+        lines = []
+        for i in range(4000):
+            if i % 97 == 0:
+                lines.append(junk[i % len(junk)])
+            else:
+                v = float(rnd.lognormal(4.6, 0.5))
+                values.append(v)
+                lines.append(f" {v!r} " if i % 5 == 0 else repr(v))
+        with open(os.path.join(folder, f"feed-{f}.txt"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        r = price_jobs.price_moments_of_text(spark, folder).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    arr = np.array(values)
+    assert r["n"] == len(values)
+    assert math.isclose(r["mean"], arr.mean(), rel_tol=1e-12)
+    assert math.isclose(r["variance"], arr.var(), rel_tol=1e-9)
