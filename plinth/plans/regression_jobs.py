@@ -15,6 +15,7 @@ from plinth.models.descent import (
     LinearDescentRegressor,
     model_terms_frame,
     predict_frame,
+    regression_pipeline,
     trace_frame,
 )
 from plinth.operators import regression as R
@@ -146,6 +147,14 @@ def gd_predict_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_frame(model, _test(spark, tables_dir))
 
 
+def gd_pipeline_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit vector assembly and descent as one pipeline on the training rows
+    and score every scoring row with the fitted pipeline."""
+    pipeline = regression_pipeline(FEATURES, LABEL, stepSize=1.0, maxIter=1000, tol=1e-4)
+    fitted = pipeline.fit(_train(spark, tables_dir))
+    return fitted.transform(_test(spark, tables_dir)).select("row_id", "prediction")
+
+
 def sql_scoring_function(spark: SparkSession, tables_dir: str,
                          function_name: str = "descent_score") -> DataFrame:
     """Register the fitted model as a SQL function and score through SQL."""
