@@ -88,10 +88,6 @@ def parse_int32_text(col: Column | str) -> Column:
     return F.when(wide.between(INT32_MIN, INT32_MAX), wide.cast("int"))
 
 
-def is_int32_text(col: Column) -> Column:
-    return parse_int32_text(col).isNotNull()
-
-
 def parse_bool_text(col: Column | str) -> Column:
     """``true`` or ``false`` in any case, else NULL; nothing is trimmed."""
     c = F.col(col) if isinstance(col, str) else col

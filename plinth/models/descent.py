@@ -38,7 +38,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.functions.linear import all_finite, is_finite, linear_combination
+from plinth.functions.linear import is_finite, linear_combination
 from plinth.operators.regression import complete_rows, cross_products
 
 
@@ -282,10 +282,6 @@ def regression_pipeline(input_cols, label: str, prediction: str = "prediction",
     return Pipeline(stages=[assembler, regressor])
 
 
-def complete_input(df: DataFrame, cols) -> DataFrame:
-    return df.where(all_finite(cols))
-
-
 def model_terms_frame(spark: SparkSession, model: LinearDescentModel) -> DataFrame:
     return spark.createDataFrame(model.terms(), "term string, value double")
 

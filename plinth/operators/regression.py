@@ -77,11 +77,6 @@ def column_norms(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     return {c: float(np.sqrt(row[c] or 0.0)) for c in cols}
 
 
-def norms_frame(spark, norms: dict[str, float], name_col: str = "feature") -> DataFrame:
-    return spark.createDataFrame([(k, float(v)) for k, v in norms.items()],
-                                 f"{name_col} string, norm double")
-
-
 def require_nonzero(norms: dict[str, float]) -> None:
     zero = [c for c, v in norms.items() if not v > 0.0]
     if zero:

@@ -9,7 +9,6 @@ from plinth.sources.artist_export import (
     load_artists_table,
     parse_artist_lines_unquoted,
     read_export_files,
-    reject_artist_lines,
 )
 
 
@@ -48,11 +47,6 @@ def artist_lines_rejects(spark: SparkSession, tables_dir: str, name: str = "arti
     return spark.table(f"{name}_rejects")
 
 
-def artist_lines_rejects_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rejected lines computed without writing any table."""
-    return reject_artist_lines(_lines(spark, tables_dir))
-
-
 def artist_csv_parse_unquoted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export read as a plain comma-delimited table, quotes not honoured."""
     return parse_artist_lines_unquoted(_lines(spark, tables_dir))

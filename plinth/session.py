@@ -15,10 +15,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
 def stream_path(tables_dir: str, name: str) -> str:
     """A glob naming exactly one table file, usable as a file-stream source.
 
