@@ -225,3 +225,91 @@ RESIDUALS_SQL = """
 SELECT row_id, 1.0 + 0.5 * x1 - 0.5 * x2 + 0.25 * x3 AS fitted,
        y - (1.0 + 0.5 * x1 - 0.5 * x2 + 0.25 * x3) AS residual
 FROM regression_train"""
+
+# Least squares on norm-scaled columns: the scaled normal matrix M (unit
+# diagonal) and right side r from one pass of sums, solved by Cramer's rule.
+_OLS_WEIGHTS = _COMPLETE_TRAIN + """
+, s AS (
+    SELECT sum(x1 * x1) AS a11, sum(x1 * x2) AS a12, sum(x1 * x3) AS a13, sum(x2 * x2) AS a22,
+           sum(x2 * x3) AS a23, sum(x3 * x3) AS a33,
+           sum(x1 * y) AS b1, sum(x2 * y) AS b2, sum(x3 * y) AS b3
+    FROM t
+), c AS (
+    SELECT *, sqrt(a11) AS c1, sqrt(a22) AS c2, sqrt(a33) AS c3 FROM s
+), m AS (
+    SELECT c1, c2, c3, a11 / (c1 * c1) AS m11, a12 / (c1 * c2) AS m12, a13 / (c1 * c3) AS m13,
+           a22 / (c2 * c2) AS m22, a23 / (c2 * c3) AS m23, a33 / (c3 * c3) AS m33,
+           b1 / c1 AS r1, b2 / c2 AS r2, b3 / c3 AS r3
+    FROM c
+), d AS (
+    SELECT *, m11 * (m22 * m33 - m23 * m23) - m12 * (m12 * m33 - m23 * m13)
+              + m13 * (m12 * m23 - m22 * m13) AS det
+    FROM m
+), w AS (
+    SELECT c1, c2, c3,
+           (r1 * (m22 * m33 - m23 * m23) - m12 * (r2 * m33 - m23 * r3)
+            + m13 * (r2 * m23 - m22 * r3)) / det AS w1,
+           (m11 * (r2 * m33 - m23 * r3) - r1 * (m12 * m33 - m23 * m13)
+            + m13 * (m12 * r3 - r2 * m13)) / det AS w2,
+           (m11 * (m22 * r3 - r2 * m23) - m12 * (m12 * r3 - r2 * m13)
+            + r1 * (m12 * m23 - m22 * m13)) / det AS w3
+    FROM d
+)
+"""
+
+OLS_WEIGHTS_SQL = _OLS_WEIGHTS + """
+SELECT 'x1' AS feature, c1 AS norm, w1 AS weight FROM w
+UNION ALL SELECT 'x2', c2, w2 FROM w
+UNION ALL SELECT 'x3', c3, w3 FROM w"""
+
+OLS_R_SQUARED_SQL = _OLS_WEIGHTS + """
+, p AS (SELECT y, w1 * x1 / c1 + w2 * x2 / c2 + w3 * x3 / c3 AS yhat FROM t, w),
+e AS (SELECT count(*) AS n, sum((y - yhat) * (y - yhat)) AS sse, var_pop(y) * count(*) AS sst FROM p)
+SELECT n, CASE WHEN sst > 0 THEN 1 - sse / sst END AS r2 FROM e"""
+
+_TEST_FINITE = "isfinite(x1) AND isfinite(x2) AND isfinite(x3)"
+
+OLS_PREDICT_TEST_SQL = _OLS_WEIGHTS + f"""
+SELECT row_id, CASE WHEN {_TEST_FINITE} THEN w1 * x1 / c1 + w2 * x2 / c2 + w3 * x3 / c3 END
+       AS prediction
+FROM regression_test, w"""
+
+OLS_PREDICT_BATCH_NORMS_SQL = _OLS_WEIGHTS + f"""
+, dn AS (
+    SELECT sqrt(sum(x1 * x1)) AS d1, sqrt(sum(x2 * x2)) AS d2, sqrt(sum(x3 * x3)) AS d3
+    FROM regression_test WHERE {_TEST_FINITE}
+)
+SELECT row_id, CASE WHEN {_TEST_FINITE} THEN w1 * x1 / d1 + w2 * x2 / d2 + w3 * x3 / d3 END
+       AS prediction
+FROM regression_test, w, dn"""
+
+OLS_PREDICTION_LINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY row_id) AS BIGINT) AS line_no, prediction
+FROM ({OLS_PREDICT_TEST_SQL})"""
+
+# Ten descent steps from zero with step 1, as a recursive query over the
+# sums that the mean gradient needs.
+TEN_STEP_TRACE_SQL = _COMPLETE_TRAIN + """
+, s AS (
+    SELECT count(*) AS n, sum(x1) AS s1, sum(x2) AS s2, sum(x3) AS s3, sum(y) AS sy,
+           sum(x1 * x1) AS p11, sum(x1 * x2) AS p12, sum(x1 * x3) AS p13, sum(x2 * x2) AS p22,
+           sum(x2 * x3) AS p23, sum(x3 * x3) AS p33,
+           sum(x1 * y) AS q1, sum(x2 * y) AS q2, sum(x3 * y) AS q3
+    FROM t
+), steps AS (
+    WITH RECURSIVE g(k, w1, w2, w3, b) AS (
+        SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+        UNION ALL
+        SELECT k + 1,
+               w1 + (q1 - (w1 * p11 + w2 * p12 + w3 * p13) - b * s1) / n,
+               w2 + (q2 - (w1 * p12 + w2 * p22 + w3 * p23) - b * s2) / n,
+               w3 + (q3 - (w1 * p13 + w2 * p23 + w3 * p33) - b * s3) / n,
+               b + (sy - (w1 * s1 + w2 * s2 + w3 * s3) - b * n) / n
+        FROM g, s WHERE k < 10
+    )
+    SELECT * FROM g WHERE k > 0
+)
+SELECT CAST(k AS INTEGER) AS step, 'x1' AS term, w1 AS value FROM steps
+UNION ALL SELECT CAST(k AS INTEGER), 'x2', w2 FROM steps
+UNION ALL SELECT CAST(k AS INTEGER), 'x3', w3 FROM steps
+UNION ALL SELECT CAST(k AS INTEGER), 'intercept', b FROM steps"""

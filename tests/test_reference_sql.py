@@ -6,10 +6,11 @@ import pytest
 from conftest import assert_rows_close, data_dir
 from plinth.plans import artist_reports as A
 from plinth.plans import comment_jobs as C
+from plinth.plans import file_jobs as FJ
 from plinth.plans import regression_jobs as R
 from plinth.plans import stream_jobs as S
 
-TABLES = ["artists", "regression_train", "comments"]
+TABLES = ["artists", "regression_train", "regression_test", "comments", "price_lines"]
 
 CASES = [
     (A.top_tag_leaders, A.TOP_TAG_LEADERS_SQL),
@@ -33,6 +34,13 @@ CASES = [
     (R.regression_scaled_columns, R.SCALED_COLUMNS_SQL),
     (R.regression_mean_gradient, R.MEAN_GRADIENT_SQL),
     (R.regression_residuals, R.RESIDUALS_SQL),
+    (R.ols_fit_weights, R.OLS_WEIGHTS_SQL),
+    (R.ols_r_squared, R.OLS_R_SQUARED_SQL),
+    (R.ols_predict_test, R.OLS_PREDICT_TEST_SQL),
+    (R.ols_predict_batch_norms, R.OLS_PREDICT_BATCH_NORMS_SQL),
+    (FJ.ols_fit_predict_job, R.OLS_PREDICT_TEST_SQL),
+    (FJ.predictions_csv_sink, R.OLS_PREDICTION_LINES_SQL),
+    (R.gd_ten_step_trace, R.TEN_STEP_TRACE_SQL),
     (C.comments_train_validation_split, C.TRAIN_VALIDATION_SPLIT_SQL),
     (C.comments_split_label_counts, C.SPLIT_LABEL_COUNTS_SQL),
     (C.roc_auc_by_length, C.LENGTH_AUC_SQL),
