@@ -40,7 +40,7 @@ INT32_MAX = 2**31 - 1
 
 
 @lru_cache(maxsize=1)
-def _unicode_digit_table() -> tuple[str, str]:
+def unicode_digit_table() -> tuple[str, str]:
     """Every non-ASCII Unicode decimal digit and its ASCII equivalent.
 
     Built from the Unicode database by rule rather than listed by hand.
@@ -70,7 +70,7 @@ def parse_float_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     s = strip_whitespace(c)
-    src, dst = _unicode_digit_table()
+    src, dst = unicode_digit_table()
     ascii_digits = F.regexp_replace(F.translate(s, src, dst), "_", "")
     low = F.lower(s)
     return (

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.functions.numbers import unicode_digit_table
 from plinth.operators.moments import mean_variance, merge_moments, partial_moments
 from plinth.session import read_table
 from plinth.sources.price_feed import parse_price_lines, read_price_text, utc_day, with_price
@@ -54,3 +55,57 @@ def price_mean_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``mean, variance`` without cancellation error on a large offset."""
     parsed = parse_price_lines(_lines(spark, tables_dir))
     return mean_variance(parsed, "price")
+
+
+# Reference SQL (DuckDB dialect).  A line parses when, trimmed of Unicode
+# white space, it matches the float grammar (any Unicode decimal digit,
+# single underscores between digits) or is nan / inf / infinity; the value is
+# the nearest double of the text with its digits mapped to ASCII.
+def _parse_sql() -> str:
+    src, dst = unicode_digit_table()
+    ws = ("[\\t\\n\\x{0B}\\f\\r\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+          "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+    digits = "(?:\\p{Nd}(?:_?\\p{Nd})*)"
+    number = (f"[+-]?(?:{digits}(?:\\.{digits}?)?|\\.{digits})(?:[eE][+-]?{digits})?")
+    return f"""
+WITH trimmed AS (
+    SELECT line_id, received_at, regexp_replace(line, '^{ws}+|{ws}+$', '', 'g') AS s
+    FROM price_lines
+), parsed AS (
+    SELECT line_id, received_at,
+           CASE WHEN regexp_full_match(s, '{number}')
+                    THEN TRY_CAST(replace(translate(s, '{src}', '{dst}'), '_', '') AS DOUBLE)
+                WHEN regexp_full_match(s, '(?i)[+-]?(?:nan|inf|infinity)') AND contains(lower(s), 'nan')
+                    THEN 'NaN'::DOUBLE
+                WHEN regexp_full_match(s, '(?i)-(?:inf|infinity)') THEN '-Infinity'::DOUBLE
+                WHEN regexp_full_match(s, '(?i)[+]?(?:inf|infinity)') THEN 'Infinity'::DOUBLE
+           END AS price
+    FROM trimmed
+)
+"""
+
+
+_PARSED = _parse_sql()
+
+PRICE_LINES_PARSE_SQL = _PARSED + "SELECT line_id, price FROM parsed WHERE price IS NOT NULL"
+
+PRICE_MOMENTS_SQL = _PARSED + """
+, shards AS (
+    SELECT line_id % 8 AS shard, count(price) AS n, coalesce(sum(price), 0) AS total,
+           coalesce(sum(price * price), 0) AS total_sq
+    FROM parsed GROUP BY line_id % 8
+), merged AS (
+    SELECT sum(n) AS n, sum(total) AS total, sum(total_sq) AS total_sq FROM shards
+)
+SELECT CAST(coalesce(n, 0) AS BIGINT) AS n,
+       CASE WHEN n > 0 THEN total / n END AS mean,
+       CASE WHEN n > 0 THEN (total_sq - total * total / n) / n END AS variance
+FROM merged"""
+
+PRICE_MOMENTS_BY_DAY_SQL = _PARSED + """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(price) AS n,
+       coalesce(sum(price), 0) AS total, coalesce(sum(price * price), 0) AS total_sq
+FROM parsed GROUP BY 1"""
+
+PRICE_MEAN_VARIANCE_SQL = _PARSED + """
+SELECT avg(price) AS mean, var_pop(price) AS variance FROM parsed"""

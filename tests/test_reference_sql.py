@@ -7,6 +7,7 @@ from conftest import assert_rows_close, data_dir
 from plinth.plans import artist_reports as A
 from plinth.plans import comment_jobs as C
 from plinth.plans import file_jobs as FJ
+from plinth.plans import price_jobs as P
 from plinth.plans import regression_jobs as R
 from plinth.plans import stream_jobs as S
 
@@ -28,6 +29,12 @@ CASES = [
     (A.top_artist_per_country, A.TOP_ARTIST_PER_COUNTRY_SQL),
     (A.top10_artists_per_country, A.TOP10_ARTISTS_PER_COUNTRY_SQL),
     (A.listeners_moments_by_country, A.LISTENER_MOMENTS_BY_COUNTRY_SQL),
+    (P.price_lines_parse, P.PRICE_LINES_PARSE_SQL),
+    (P.price_moments_job, P.PRICE_MOMENTS_SQL),
+    (P.price_moments_merge, P.PRICE_MOMENTS_SQL),
+    (S.price_moments_stream, P.PRICE_MOMENTS_SQL),
+    (P.price_moments_by_day, P.PRICE_MOMENTS_BY_DAY_SQL),
+    (P.price_mean_variance, P.PRICE_MEAN_VARIANCE_SQL),
     (R.regression_column_summary, R.COLUMN_SUMMARY_SQL),
     (R.regression_column_norms, R.COLUMN_NORMS_SQL),
     (R.regression_gram_matrix, R.GRAM_MATRIX_SQL),
