@@ -313,3 +313,51 @@ SELECT CAST(k AS INTEGER) AS step, 'x1' AS term, w1 AS value FROM steps
 UNION ALL SELECT CAST(k AS INTEGER), 'x2', w2 FROM steps
 UNION ALL SELECT CAST(k AS INTEGER), 'x3', w3 FROM steps
 UNION ALL SELECT CAST(k AS INTEGER), 'intercept', b FROM steps"""
+
+
+def _descent_sql(fit_intercept: bool) -> str:
+    """Descent from zero with step 1 until the first update whose gradient
+    has L1 norm below 1e-4, or 1,000 updates; the row of the last update."""
+    gb = "(sy - (w1 * s1 + w2 * s2 + w3 * s3) - b * n) / n" if fit_intercept else "0.0"
+    return _COMPLETE_TRAIN + f"""
+, s AS (
+    SELECT count(*) AS n, sum(x1) AS s1, sum(x2) AS s2, sum(x3) AS s3, sum(y) AS sy,
+           sum(x1 * x1) AS p11, sum(x1 * x2) AS p12, sum(x1 * x3) AS p13, sum(x2 * x2) AS p22,
+           sum(x2 * x3) AS p23, sum(x3 * x3) AS p33,
+           sum(x1 * y) AS q1, sum(x2 * y) AS q2, sum(x3 * y) AS q3
+    FROM t
+), fit AS (
+    WITH RECURSIVE g(k, w1, w2, w3, b, l1) AS (
+        SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, NULL::DOUBLE
+        UNION ALL
+        SELECT k + 1, w1 + g1, w2 + g2, w3 + g3, b + g0,
+               abs(g1) + abs(g2) + abs(g3) + abs(g0)
+        FROM (
+            SELECT k, w1, w2, w3, b,
+                   (q1 - (w1 * p11 + w2 * p12 + w3 * p13) - b * s1) / n AS g1,
+                   (q2 - (w1 * p12 + w2 * p22 + w3 * p23) - b * s2) / n AS g2,
+                   (q3 - (w1 * p13 + w2 * p23 + w3 * p33) - b * s3) / n AS g3,
+                   {gb} AS g0
+            FROM g, s
+            WHERE k < 1000 AND (k = 0 OR l1 >= 1e-4)
+        )
+    )
+    SELECT w1, w2, w3, b FROM g ORDER BY k DESC LIMIT 1
+)
+"""
+
+
+GD_FIT_SQL = _descent_sql(True) + """
+SELECT 'x1' AS term, w1 AS value FROM fit
+UNION ALL SELECT 'x2', w2 FROM fit
+UNION ALL SELECT 'x3', w3 FROM fit
+UNION ALL SELECT 'intercept', b FROM fit"""
+
+GD_FIT_NO_INTERCEPT_SQL = _descent_sql(False) + """
+SELECT 'x1' AS term, w1 AS value FROM fit
+UNION ALL SELECT 'x2', w2 FROM fit
+UNION ALL SELECT 'x3', w3 FROM fit"""
+
+GD_PREDICT_SQL = _descent_sql(True) + f"""
+SELECT row_id, CASE WHEN {_TEST_FINITE} THEN b + x1 * w1 + x2 * w2 + x3 * w3 END AS prediction
+FROM regression_test, fit"""

@@ -48,6 +48,12 @@ CASES = [
     (FJ.ols_fit_predict_job, R.OLS_PREDICT_TEST_SQL),
     (FJ.predictions_csv_sink, R.OLS_PREDICTION_LINES_SQL),
     (R.gd_ten_step_trace, R.TEN_STEP_TRACE_SQL),
+    (R.gd_fit_weights, R.GD_FIT_SQL),
+    (R.gd_fit_no_intercept, R.GD_FIT_NO_INTERCEPT_SQL),
+    (R.gd_predict_test, R.GD_PREDICT_SQL),
+    (R.sql_scoring_function, R.GD_PREDICT_SQL),
+    (R.saved_model_rescore, R.GD_PREDICT_SQL),
+    (R.gd_pipeline_predict, R.GD_PREDICT_SQL),
     (C.comments_train_validation_split, C.TRAIN_VALIDATION_SPLIT_SQL),
     (C.comments_split_label_counts, C.SPLIT_LABEL_COUNTS_SQL),
     (C.roc_auc_by_length, C.LENGTH_AUC_SQL),
