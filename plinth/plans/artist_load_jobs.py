@@ -50,3 +50,23 @@ def artist_lines_rejects(spark: SparkSession, tables_dir: str, name: str = "arti
 def artist_csv_parse_unquoted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export read as a plain comma-delimited table, quotes not honoured."""
     return parse_artist_lines_unquoted(_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) for the unquoted reading: split at every
+# comma, quotes and carriage returns kept, counts and booleans strictly typed.
+def _count(i: int) -> str:
+    f = f"f[{i}]"
+    return (f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') "
+            f"AND TRY_CAST({f} AS DECIMAL(38, 0)) BETWEEN -2147483648 AND 2147483647 "
+            f"THEN CAST({f} AS INTEGER) END")
+
+
+UNQUOTED_PARSE_SQL = f"""
+WITH split AS (
+    SELECT string_split(line, ',') AS f FROM artist_lines WHERE line_no > 1 AND line <> ''
+)
+SELECT f[1] AS mbid, f[2] AS artist_mb, f[3] AS artist_lastfm, f[4] AS country_mb,
+       f[5] AS country_lastfm, f[6] AS tags_mb, f[7] AS tags_lastfm,
+       {_count(8)} AS listeners_lastfm, {_count(9)} AS scrobbles_lastfm,
+       CASE lower(f[10]) WHEN 'true' THEN true WHEN 'false' THEN false END AS ambiguous_artist
+FROM split"""

@@ -66,3 +66,11 @@ def ols_fit_predict_job(spark: SparkSession, tables_dir: str, output_path: str |
     path = output_path or new_work_dir(spark, "ols-predictions")
     write_value_lines(preds, path, "prediction", order_by="row_id")
     return preds
+
+
+# Reference SQL (DuckDB dialect): a lossless round trip returns its input.
+REGRESSION_ROUNDTRIP_SQL = "SELECT y, x1, x2, x3 FROM regression_train"
+
+COMMENTS_ROUNDTRIP_SQL = """
+SELECT comment_id, comment_text, toxic, severe_toxic, obscene, threat, insult, identity_hate
+FROM comments"""

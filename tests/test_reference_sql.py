@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from conftest import assert_rows_close, data_dir
+from plinth.plans import artist_load_jobs as L
 from plinth.plans import artist_reports as A
 from plinth.plans import comment_jobs as C
 from plinth.plans import file_jobs as FJ
@@ -11,7 +12,7 @@ from plinth.plans import price_jobs as P
 from plinth.plans import regression_jobs as R
 from plinth.plans import stream_jobs as S
 
-TABLES = ["artists", "regression_train", "regression_test", "comments", "price_lines"]
+TABLES = ["artists", "artist_lines", "regression_train", "regression_test", "comments", "price_lines"]
 
 CASES = [
     (A.top_tag_leaders, A.TOP_TAG_LEADERS_SQL),
@@ -29,6 +30,9 @@ CASES = [
     (A.top_artist_per_country, A.TOP_ARTIST_PER_COUNTRY_SQL),
     (A.top10_artists_per_country, A.TOP10_ARTISTS_PER_COUNTRY_SQL),
     (A.listeners_moments_by_country, A.LISTENER_MOMENTS_BY_COUNTRY_SQL),
+    (L.artist_csv_parse_unquoted, L.UNQUOTED_PARSE_SQL),
+    (FJ.regression_csv_roundtrip, FJ.REGRESSION_ROUNDTRIP_SQL),
+    (FJ.comments_csv_roundtrip, FJ.COMMENTS_ROUNDTRIP_SQL),
     (P.price_lines_parse, P.PRICE_LINES_PARSE_SQL),
     (P.price_moments_job, P.PRICE_MOMENTS_SQL),
     (P.price_moments_merge, P.PRICE_MOMENTS_SQL),
