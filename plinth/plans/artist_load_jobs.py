@@ -70,3 +70,58 @@ SELECT f[1] AS mbid, f[2] AS artist_mb, f[3] AS artist_lastfm, f[4] AS country_m
        {_count(8)} AS listeners_lastfm, {_count(9)} AS scrobbles_lastfm,
        CASE lower(f[10]) WHEN 'true' THEN true WHEN 'false' THEN false END AS ambiguous_artist
 FROM split"""
+
+
+# Reference SQL (DuckDB dialect) for the quoted reading.  Each match of the
+# field pattern starts at the comma before a field (one is put in front of
+# the line); groups: 1 opening quote, 2 quoted text, 3 closing quote, 4 text
+# after it, 5 an unquoted field.
+_QUOTED_FIELDS = """
+WITH body AS (
+    SELECT line_id, file_name, line_no, line AS raw, regexp_replace(line, '\\r$', '') AS line
+    FROM artist_lines WHERE line_no > 1
+), data AS (
+    SELECT * FROM body WHERE NOT regexp_full_match(line, '[ \\t\\n\\x{0B}\\f\\r]*')
+), fields AS (
+    SELECT *,
+           regexp_extract_all(',' || line, ',(?:(")((?:[^"]|"")*)("?)([^,]*)|([^,]*))', 1) AS g1,
+           regexp_extract_all(',' || line, ',(?:(")((?:[^"]|"")*)("?)([^,]*)|([^,]*))', 2) AS g2,
+           regexp_extract_all(',' || line, ',(?:(")((?:[^"]|"")*)("?)([^,]*)|([^,]*))', 3) AS g3,
+           regexp_extract_all(',' || line, ',(?:(")((?:[^"]|"")*)("?)([^,]*)|([^,]*))', 4) AS g4,
+           regexp_extract_all(',' || line, ',(?:(")((?:[^"]|"")*)("?)([^,]*)|([^,]*))', 5) AS g5
+    FROM data
+), v AS (
+    SELECT *, list_transform(range(1, len(g1) + 1), lambda i:
+               CASE WHEN g1[i] = '"' THEN replace(g2[i], '""', '"') || g4[i]
+                    WHEN g5[i] <> '' THEN g5[i] END) AS f,
+           len(g1) AS n_fields,
+           len(list_filter(g1, lambda q: q = '"')) <> len(list_filter(g3, lambda q: q = '"')) AS unclosed
+    FROM fields
+)
+"""
+
+
+def _int_ok(i: int) -> str:
+    return (f"(regexp_full_match(f[{i}], '[+-]?[0-9]+') "
+            f"AND TRY_CAST(f[{i}] AS DECIMAL(38, 0)) BETWEEN -2147483648 AND 2147483647)")
+
+
+QUOTED_LOAD_SQL = _QUOTED_FIELDS + f"""
+SELECT f[1] AS mbid, f[2] AS artist_mb, f[3] AS artist_lastfm, f[4] AS country_mb,
+       f[5] AS country_lastfm, f[6] AS tags_mb, f[7] AS tags_lastfm,
+       CASE WHEN {_int_ok(8)} THEN CAST(f[8] AS INTEGER) END AS listeners_lastfm,
+       CASE WHEN {_int_ok(9)} THEN CAST(f[9] AS INTEGER) END AS scrobbles_lastfm,
+       CASE lower(f[10]) WHEN 'true' THEN true WHEN 'false' THEN false END AS ambiguous_artist
+FROM v"""
+
+REJECTS_SQL = _QUOTED_FIELDS + f"""
+, r AS (
+    SELECT *, CASE
+        WHEN n_fields <> 10 OR unclosed THEN 'field_count'
+        WHEN (coalesce(f[8], '') <> '' AND NOT {_int_ok(8)})
+          OR (coalesce(f[9], '') <> '' AND NOT {_int_ok(9)}) THEN 'bad_int'
+        WHEN coalesce(f[10], '') <> '' AND lower(f[10]) NOT IN ('true', 'false') THEN 'bad_boolean'
+    END AS reason
+    FROM v
+)
+SELECT line_id, file_name, line_no, reason, raw AS line FROM r WHERE reason IS NOT NULL"""

@@ -31,6 +31,10 @@ CASES = [
     (A.top10_artists_per_country, A.TOP10_ARTISTS_PER_COUNTRY_SQL),
     (A.listeners_moments_by_country, A.LISTENER_MOMENTS_BY_COUNTRY_SQL),
     (L.artist_csv_parse_unquoted, L.UNQUOTED_PARSE_SQL),
+    (L.artists_table_load, L.QUOTED_LOAD_SQL),
+    (L.artists_load_rerun, L.QUOTED_LOAD_SQL),
+    (S.artist_lines_ingest_stream, L.QUOTED_LOAD_SQL),
+    (L.artist_lines_rejects, L.REJECTS_SQL),
     (FJ.regression_csv_roundtrip, FJ.REGRESSION_ROUNDTRIP_SQL),
     (FJ.comments_csv_roundtrip, FJ.COMMENTS_ROUNDTRIP_SQL),
     (P.price_lines_parse, P.PRICE_LINES_PARSE_SQL),
