@@ -302,3 +302,22 @@ WITH long AS (
 SELECT label_name, CAST(p AS BIGINT) AS n_positive,
        CASE WHEN p > 0 AND n > 0 THEN (rank_sum - p * (p + 1) / 2.0) / (p * n) END AS auc
 FROM sums"""
+
+# Spark's default tokenizer in SQL: lower-case, drop trailing ASCII white
+# space, split at each white space character; text of white space only has
+# no tokens, while '' has the one token ''.
+_WS = "[ \\t\\n\\x{0B}\\f\\r]"
+_TOKENS = (f"CASE WHEN t <> '' AND regexp_full_match(t, '{_WS}+') THEN []::VARCHAR[] "
+           f"ELSE string_split_regex(regexp_replace(t, '{_WS}+$', ''), '{_WS}') END")
+
+TOKENIZE_SQL = f"""
+SELECT DISTINCT comment_id, {_TOKENS} AS tokens
+FROM (SELECT comment_id, lower(coalesce(comment_text, '')) AS t FROM comments)"""
+
+VOCABULARY_SQL = _SPLIT + f"""
+, tok AS (
+    SELECT {_TOKENS} AS tokens
+    FROM (SELECT lower(coalesce(comment_text, '')) AS t FROM s WHERE NOT is_validation)
+)
+SELECT word, count(*) AS n FROM (SELECT unnest(tokens) AS word FROM tok)
+GROUP BY word HAVING count(*) >= 5"""

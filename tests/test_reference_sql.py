@@ -64,6 +64,8 @@ CASES = [
     (R.gd_pipeline_predict, R.GD_PREDICT_SQL),
     (C.comments_train_validation_split, C.TRAIN_VALIDATION_SPLIT_SQL),
     (C.comments_split_label_counts, C.SPLIT_LABEL_COUNTS_SQL),
+    (C.tokenize_comments, C.TOKENIZE_SQL),
+    (C.comment_vocabulary, C.VOCABULARY_SQL),
     (C.roc_auc_by_length, C.LENGTH_AUC_SQL),
 ]
 
