@@ -321,3 +321,96 @@ VOCABULARY_SQL = _SPLIT + f"""
 )
 SELECT word, count(*) AS n FROM (SELECT unnest(tokens) AS word FROM tok)
 GROUP BY word HAVING count(*) >= 5"""
+
+# Spark's term hash in SQL: 32-bit MurmurHash3 (x86 variant, seed 42) of a
+# token's UTF-8 bytes, as a signed integer, taken modulo the bucket count and
+# made non-negative.  Arithmetic is on unsigned 64-bit integers masked to 32
+# bits.
+_M32 = "4294967295"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x}) << {r}) | (({x}) >> {32 - r})) & {_M32}"
+
+
+def _mix_k(k: str) -> str:
+    a = f"((({k}) * 3432918353) & {_M32})"
+    return f"(({_rotl(a, 15)}) * 461845907) & {_M32}"
+
+
+def _byte(i: str) -> str:
+    return f"('0x' || substr(hx, 2 * ({i}) + 1, 2))::UBIGINT"
+
+
+def _bucket_chain(docs: str, keys: str, num_features: int, prefix: str = "") -> str:
+    """CTEs ending in ``<prefix>buckets(<keys>, bucket)``, one row per token
+    of each row of ``docs`` (a query with the ``keys`` columns and
+    ``tokens``); ``prefix`` keeps two chains in one query apart."""
+    block = " | ".join(f"({_byte(f'4 * j + {b}')} << {8 * b})" for b in range(4))
+    step = f"(({_rotl('xor(h, k)', 13)}) * 5 + 3864292196) & {_M32}"
+    tail = (f"list_reduce(list_prepend(0::UBIGINT, list_transform(range(nb - nb % 4, nb), "
+            f"lambda i: {_byte('i')} << (8 * (i - (nb - nb % 4))))), lambda a, b: a | b)")
+    f, p = int(num_features), prefix
+    return f"""
+{p}docs AS ({docs}),
+{p}occ AS (
+    SELECT {keys}, hex(encode(tok)) AS hx, octet_length(encode(tok)) AS nb
+    FROM (SELECT {keys}, unnest(tokens) AS tok FROM {p}docs)
+), {p}body AS (
+    SELECT {keys}, nb,
+           list_reduce(list_prepend(42::UBIGINT, list_transform(range(0, nb // 4),
+               lambda j: {_mix_k(block)})), lambda h, k: {step}) AS h,
+           {_mix_k(tail)} AS kt
+    FROM {p}occ
+), {p}f1 AS (SELECT {keys}, xor(xor(h, kt), nb::UBIGINT) AS h FROM {p}body),
+{p}f2 AS (SELECT {keys}, xor(h, h >> 16) AS h FROM {p}f1),
+{p}f3 AS (SELECT {keys}, (h * 2246822507) & {_M32} AS h FROM {p}f2),
+{p}f4 AS (SELECT {keys}, xor(h, h >> 13) AS h FROM {p}f3),
+{p}f5 AS (SELECT {keys}, (h * 3266489909) & {_M32} AS h FROM {p}f4),
+{p}f6 AS (SELECT {keys}, xor(h, h >> 16) AS h FROM {p}f5),
+{p}buckets AS (
+    SELECT {keys}, CAST(((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END
+                          % {f}) + {f}) % {f} AS INTEGER) AS bucket
+    FROM {p}f6
+)"""
+
+
+_DISTINCT_DOCS = f"""
+SELECT DISTINCT comment_id, is_validation, {_TOKENS} AS tokens
+FROM (SELECT comment_id, is_validation, lower(coalesce(comment_text, '')) AS t FROM s)"""
+
+_TRAIN_DOCS = f"""
+SELECT row_number() OVER () AS rid, {_TOKENS} AS tokens
+FROM (SELECT lower(coalesce(comment_text, '')) AS t FROM s WHERE NOT is_validation)"""
+
+
+def _idf_ctes(num_features: int) -> str:
+    f = int(num_features)
+    return f"""{_bucket_chain(_TRAIN_DOCS, "rid", f)},
+train_n AS (SELECT count(*) AS n FROM s WHERE NOT is_validation),
+df AS (SELECT bucket, count(DISTINCT rid) AS df FROM buckets GROUP BY bucket),
+idf AS (
+    SELECT CAST(b.range AS INTEGER) AS bucket,
+           ln((train_n.n + 1.0) / (coalesce(df.df, 0) + 1.0)) AS idf
+    FROM range(0, {f}) AS b LEFT JOIN df ON df.bucket = b.range, train_n
+)"""
+
+
+HASHED_TF_SQL = _SPLIT + ", " + _bucket_chain(_DISTINCT_DOCS, "comment_id", 100) + """
+SELECT comment_id, bucket, CAST(count(*) AS DOUBLE) AS tf FROM buckets GROUP BY 1, 2"""
+
+IDF_WEIGHTS_SQL = _SPLIT + ", " + _idf_ctes(100) + """
+SELECT bucket, idf FROM idf"""
+
+
+def _tfidf_sql(num_features: int) -> str:
+    """TF-IDF of every distinct comment: IDF from the training rows' chain,
+    term counts from a second chain over distinct comments."""
+    tf_chain = _bucket_chain(_DISTINCT_DOCS, "comment_id, is_validation", num_features, "d_")
+    return _SPLIT + ", " + _idf_ctes(num_features) + ", " + tf_chain + """
+SELECT comment_id, is_validation, bucket, count(*) * idf.idf AS value
+FROM d_buckets JOIN idf USING (bucket)
+GROUP BY comment_id, is_validation, bucket, idf.idf"""
+
+
+TFIDF_FEATURES_SQL = _tfidf_sql(100)

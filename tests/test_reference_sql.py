@@ -66,6 +66,9 @@ CASES = [
     (C.comments_split_label_counts, C.SPLIT_LABEL_COUNTS_SQL),
     (C.tokenize_comments, C.TOKENIZE_SQL),
     (C.comment_vocabulary, C.VOCABULARY_SQL),
+    (C.comments_hashed_tf, C.HASHED_TF_SQL),
+    (C.comments_idf_weights, C.IDF_WEIGHTS_SQL),
+    (C.comments_tfidf_features, C.TFIDF_FEATURES_SQL),
     (C.roc_auc_by_length, C.LENGTH_AUC_SQL),
 ]
 
