@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.linear import is_finite, linear_combination
 from plinth.operators.regression import complete_rows, cross_products
+from plinth.session import local_frame
 
 
 class DivergenceError(ArithmeticError):
@@ -283,7 +284,7 @@ def regression_pipeline(input_cols, label: str, prediction: str = "prediction",
 
 
 def model_terms_frame(spark: SparkSession, model: LinearDescentModel) -> DataFrame:
-    return spark.createDataFrame(model.terms(), "term string, value double")
+    return local_frame(spark, model.terms(), "term string, value double")
 
 
 def trace_frame(spark: SparkSession, cols, trace) -> DataFrame:
@@ -291,7 +292,7 @@ def trace_frame(spark: SparkSession, cols, trace) -> DataFrame:
     for k, w, b in trace:
         rows += [(k, c, float(v)) for c, v in zip(cols, w)]
         rows.append((k, "intercept", float(b)))
-    return spark.createDataFrame(rows, "step int, term string, value double")
+    return local_frame(spark, rows, "step int, term string, value double")
 
 
 def predict_frame(model: LinearDescentModel, df: DataFrame, key: str = "row_id") -> DataFrame:

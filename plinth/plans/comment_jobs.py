@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from plinth.operators import classification as C
 from plinth.operators import text as X
-from plinth.session import new_work_dir, read_table
+from plinth.session import local_frame, new_work_dir, read_table
 from plinth.sources.delimited import COMMENT_SCHEMA, read_quoted_csv
 
 LABELS = X.LABELS
@@ -151,7 +151,7 @@ def toxic_multilabel_fit(spark: SparkSession, tables_dir: str, num_features: int
         models = C.fit_multilabel(features.where(~F.col("is_validation")), LABELS)
     finally:
         features.unpersist()
-    return spark.createDataFrame(C.coefficient_rows(models),
+    return local_frame(spark, C.coefficient_rows(models),
                                  "label_name string, term string, coefficient double")
 
 
@@ -196,7 +196,7 @@ def sweep_comments(comments: DataFrame, sizes: Sequence[int]) -> DataFrame:
     # The sizes are independent; their jobs are submitted side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:
         rows = [r for part in pool.map(one_size, sizes) for r in part]
-    return spark.createDataFrame(rows, _EVAL_SCHEMA)
+    return local_frame(spark, rows, _EVAL_SCHEMA)
 
 
 def tfidf_sweep(spark: SparkSession, tables_dir: str, sizes: Sequence[int]) -> DataFrame:
@@ -258,7 +258,7 @@ def toxic_word_vector_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _word2vec_model(spark, tables_dir)
     features = _embedded(spark, tables_dir, model).withColumnRenamed("embedding", "features")
     rows = _evaluate(features.select(KEY, "is_validation", *LABELS, "features"))
-    return spark.createDataFrame(rows, "label_name string, auc_hard double, auc_score double")
+    return local_frame(spark, rows, "label_name string, auc_hard double, auc_score double")
 
 
 # Reference SQL (DuckDB dialect) for the reports that plain SQL can state.

@@ -20,7 +20,7 @@ from plinth.models.descent import (
 )
 from plinth.operators import regression as R
 from plinth.operators.moments import column_summary
-from plinth.session import new_work_dir, read_table
+from plinth.session import local_frame, new_work_dir, read_table
 
 FEATURES = ["x1", "x2", "x3"]
 LABEL = "y"
@@ -87,7 +87,7 @@ def fit_least_squares(spark: SparkSession, tables_dir: str) -> R.LeastSquaresFit
 def ols_fit_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``feature, norm, weight``: least squares on L2-scaled columns, no intercept."""
     fit = fit_least_squares(spark, tables_dir)
-    return spark.createDataFrame(list(zip(fit.features, fit.norms, fit.weights)),
+    return local_frame(spark, list(zip(fit.features, fit.norms, fit.weights)),
                                  "feature string, norm double, weight double")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plinth.operators.classification import score_multilabel
 from plinth.operators.text import with_text
 from plinth.sources.delimited import COMMENT_SCHEMA
+from plinth.session import local_frame
 from plinth.streaming.common import file_stream, run_to_end, start
 
 
@@ -28,7 +29,7 @@ def save_classifiers(path: str, featurizer: PipelineModel,
     for label, m in models.items():
         m.write().overwrite().save(f"{path}/label={label}")
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(json.dumps(list(models)),)], "labels string").coalesce(1) \
+    local_frame(spark, [(json.dumps(list(models)),)], "labels string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/labels")
 
 

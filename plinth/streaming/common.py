@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from plinth.session import local_frame
+
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
@@ -61,7 +63,7 @@ def latest_rows(spark: SparkSession, root: str, keys: Sequence[str], values: Seq
         data = spark.read.parquet(root)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return local_frame(spark, [], schema)
         raise
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     if keys:
