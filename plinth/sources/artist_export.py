@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,16 +112,28 @@ def reject_reason(fields: Column) -> Column:
             .when(bad_bool, F.lit("bad_boolean")))
 
 
-def reject_artist_lines(lines: DataFrame) -> DataFrame:
-    """``line_id, file_name, line_no, reason, line`` for every data line that
-    does not fit the declared schema; ``line`` is the text as stored."""
+def checked_artist_lines(lines: DataFrame) -> DataFrame:
+    """Every data line once: ``line_id, file_name, line_no``, the stored text
+    as ``_raw``, ``reason`` (NULL when the line fits) and the ten typed
+    artists columns, all from a single parse of the line."""
     body = lines.where(F.col("line_no") > 1).withColumn("_raw", F.col("line"))
-    checked = (_with_fields(data_lines(body))
-               .withColumn("reason", reject_reason(F.col("_fields"))))
+    checked = _with_fields(data_lines(body)).withColumn("reason", reject_reason(F.col("_fields")))
+    typed = [_typed(n, F.get(F.col("_fields"), i)["value"]) for i, n in enumerate(ARTIST_COLUMNS)]
+    return checked.select("line_id", "file_name", "line_no", "_raw", "reason", *typed)
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """The quarantine rows of :func:`checked_artist_lines` output."""
     return (checked.where(F.col("reason").isNotNull())
             .select("line_id", "file_name", "line_no", "reason", F.col("_raw").alias("line")))
 
 
+def reject_artist_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, file_name, line_no, reason, line`` for every data line that
+    does not fit the declared schema; ``line`` is the text as stored."""
+    return rejects_of(checked_artist_lines(lines))
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw export files under ``path`` as ``line_id, file_name, line_no, line``.
 
@@ -171,11 +184,20 @@ def load_artists_table(spark: SparkSession, lines: DataFrame, table_root: str,
 
     Every data line becomes a row (repeated lines stay repeated); the load
     replaces earlier contents.  With ``rejects_name`` the lines that fail
-    validation are written to that quarantine table in the same run.
+    validation are written to that quarantine table in the same run; both
+    tables then come from one parse of the lines, kept for the two writes
+    (memory, spilling to disk) and recomputed the same way if lost.
     """
-    rows = parse_artist_lines(lines).select(*ARTIST_COLUMNS)
-    replace_table_contents(spark, name, ARTIST_SCHEMA, rows, f"{table_root}/{name}")
-    if rejects_name:
-        replace_table_contents(spark, rejects_name, REJECT_STRUCT, reject_artist_lines(lines),
+    if not rejects_name:
+        rows = parse_artist_lines(lines).select(*ARTIST_COLUMNS)
+        replace_table_contents(spark, name, ARTIST_SCHEMA, rows, f"{table_root}/{name}")
+        return spark.table(name)
+    checked = checked_artist_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_table_contents(spark, name, ARTIST_SCHEMA, checked.select(*ARTIST_COLUMNS),
+                               f"{table_root}/{name}")
+        replace_table_contents(spark, rejects_name, REJECT_STRUCT, rejects_of(checked),
                                f"{table_root}/{rejects_name}")
+    finally:
+        checked.unpersist()
     return spark.table(name)
