@@ -36,6 +36,8 @@ COMMON_WORDS = 131_072
 ROUNDS = (1 / 16, 3 / 16, 12 / 16)
 _WINDOW, _LANES = 16, 256
 _WORDS_AT_ONCE = 1_000_000
+#: Longer documents are trained on in parts of this many tokens, so that lanes stay even; scoring never cuts.
+_TRAINED_AT_ONCE = 2048
 _SHAPES = {"x": (CLASSES * MEMBERS, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "b": (3 * HIDDEN,),
            "cw": (HIDDEN, CLASSES), "cb": (CLASSES,), "mw": (CLASSES, HIDDEN, MEMBERS), "mb": (CLASSES, MEMBERS)}
 
@@ -202,7 +204,9 @@ def train(w: Weights, documents: list[np.ndarray], rate: float = 0.01, moments:
             to_mixed = np.concatenate([d_z, d_r, d_new * r], 1)
             grads["u"] += before.T @ to_mixed
             back = (back * z + to_mixed @ w["u"].T + slope[i]) * ~first[i][:, None]
-        np.add.at(grads["x"], symbols.reshape(-1), inputs.reshape(-1, 3 * HIDDEN))
+        order = np.argsort(symbols.reshape(-1), kind="stable")
+        seen, at = np.unique(symbols.reshape(-1)[order], return_index=True)
+        grads["x"][seen] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], at, 0)
         grads["b"] = inputs.sum((0, 1))
         moments["n"] = n = moments.get("n", 0) + 1
         for k, g in grads.items():
@@ -251,8 +255,16 @@ class Vocabulary:
 
 
 def read_vocabulary(counts: DataFrame, documents: int, common: int = COMMON_WORDS) -> Vocabulary:
+    """Totals, and the words that are as frequent as at most ``common`` words are."""
     total = counts.agg(F.count(F.lit(1)), F.sum("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(common).collect()
+    # How many words have each count: a short list, from which the least count to take follows.
+    least, taken = 1, 0
+    for r in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        taken += r["count"]
+        if taken > common:
+            least = r["n"] + 1
+            break
+    top = sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     return Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)}, np.array([r["n"] for r in top], np.int64),
                       documents, (total[1] or 0) + documents, total[0] + (documents > 0))
 
@@ -269,8 +281,9 @@ def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column,
             symbols, own, tokens, moments, docs, size = vocabulary.symbols, start, 0, {}, [], 0
             for part in parts:
                 for text in part["text"]:
-                    docs.append(np.append(symbols[vocabulary.numbers(split_words(text))], END))
-                    size += len(docs[-1])
+                    own_symbols = np.append(symbols[vocabulary.numbers(split_words(text))], END)
+                    docs += np.split(own_symbols, range(_TRAINED_AT_ONCE, len(own_symbols), _TRAINED_AT_ONCE))
+                    size += len(own_symbols)
                     if size > _WORDS_AT_ONCE:
                         own, tokens, docs, size = train(own, docs, rate, moments), tokens + size, [], 0
             own, tokens = train(own, docs, rate, moments), tokens + size
