@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,9 @@ from tokenizers import Tokenizer
 #: The id written after each document.
 END_ID = 2
 END = END_ID.to_bytes(4, "little")
-_PIECES = re.compile(r"[ \t-\r]+(?![^ \t-\r])| ?[^ \t-\r]+|[ \t-\r]")
-_OTHER_SPACES = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
-_KNOWN_PIECES = 600_000
+#: White space that the quick path does not expect: any but single blanks and line ends between words.
+_OTHER_SPACES = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+_KNOWN_WORDS = 900_000
 _CHARS_AT_ONCE = 1_000_000
 
 
@@ -38,9 +39,9 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts and remembers the ids of the words it has met.
 
-    A byte-level tokenizer never joins characters across the start of a word,
-    so equal words have equal ids wherever they stand.  Texts with white space
-    outside ASCII, and tokenizers of other kinds, are encoded as a whole.
+    A byte-level tokenizer joins nothing across the blank or line end before a
+    word, so a word has the same ids wherever it stands behind one.  Texts
+    with other white space, and tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,30 +49,31 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
-        self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
+        self.line_end = self.whole("\n")
+        self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and len(self.line_end) == 4
                         and not before.get("add_prefix_space") and not spec.get("normalizer"))
+        # Words met since the last change of generations, and those met in the one before.
         self.known: dict[str, bytes] = {}
-        self.line_end = self.whole("\n")
+        self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces together, one on each line, and cut the ids at the line ends."""
-        for piece in (p for p in pieces if p.isspace()):
-            self.known[piece] = self.whole(piece)
-        pieces = [p for p in pieces if not p.isspace()]
-        for i in range(0, len(pieces), 20_000):
-            part = pieces[i:i + 20_000]
-            data = self.whole("\n".join(part) + "\n")
-            ends = np.flatnonzero(np.frombuffer(data, "<u4") == int.from_bytes(self.line_end, "little")) * 4
-            if len(ends) != len(part):
-                self.known.update((p, self.whole(p)) for p in part)
-                continue
-            first = 0
-            for piece, end in zip(part, ends.tolist()):
-                self.known[piece] = data[first:end]
-                first = end + 4
+    def learn(self, words: set[str]) -> None:
+        """Encode new words together, one on each line, and cut the ids at the line ends.
+
+        A word that begins with a line end stands at the start of a line, any
+        other behind a blank.
+        """
+        for word in words & self.older.keys():
+            self.known[word] = self.older[word]
+        new = sorted(words - self.known.keys())
+        for i in range(0, len(new), 20_000):
+            part = new[i:i + 20_000]
+            data = self.whole("".join(w if w[0] == "\n" else "\n " + w for w in part))
+            starts = (np.flatnonzero(np.frombuffer(data, "<u4") == int.from_bytes(self.line_end, "little")) * 4).tolist()
+            for word, start, end in zip(part, starts, [*starts[1:], len(data)], strict=True):
+                self.known[word] = data[start if word[0] == "\n" else start + 4:end]
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         group, size = [], 0
@@ -83,25 +85,36 @@ class TextEncoder:
                 group, size = [], 0
         yield from self._group(group)
 
+    def _words(self, text: str) -> list[str] | None:
+        """Words in order, those at the start of a line with the line end before them."""
+        text = "\n" + text
+        if any(x in text for x in ("  ", "\n\n", " \n", "\n ")) or text[-1] in " \n" or _OTHER_SPACES.search(text):
+            return None
+        return text.replace("\n", " \n").split(" ")[1:]
+
     def _group(self, texts: list[str]) -> Iterator[bytes]:
-        if not self.by_word or len(self.line_end) != 4:
-            yield from map(self.whole, texts)
-            return
-        if len(self.known) > _KNOWN_PIECES:
-            self.known.clear()
-        split = [None if _OTHER_SPACES.search(t) else _PIECES.findall(t) for t in texts]
+        split = [self._words(t) if self.by_word else None for t in texts]
+        if len(self.known) > _KNOWN_WORDS:
+            self.known, self.older = {}, self.known
         new = set().union(*filter(None, split)).difference(self.known)
         if new:
-            self.learn(sorted(new))
-        for text, pieces in zip(texts, split):
-            yield self.whole(text) if pieces is None else b"".join(map(self.known.__getitem__, pieces))
+            self.learn(new)
+        for text, words in zip(texts, split):
+            # The line end put before the text is taken off again.
+            yield self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words))[4:]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return TextEncoder(tokenizer_json)
 
 
 def token_ids(text: Column, tokenizer_json: str) -> Column:
     """The ids of each whole text with :data:`END_ID` behind them; a null text counts as empty."""
     @F.pandas_udf("binary")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(tokenizer_json)
+        encoder = text_encoder(tokenizer_json)
         for texts in parts:
             yield pd.Series([ids + END for ids in encoder(texts)], dtype=object)
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.llm.staging import staged
-from plinth.llm.token_encoding import END, TextEncoder
+from plinth.llm.token_encoding import END, text_encoder
 from plinth.session import new_work_dir
 
 BLOCK, MAGIC, FITS = 512, b"PFORIDS1", 0.9
@@ -197,7 +197,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str | None =
     folder = folder or new_work_dir(docs.sparkSession, "token-files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, shard = TextEncoder(tokenizer_json), None, TaskContext.get().partitionId()
+        encoder, writer, shard = text_encoder(tokenizer_json), None, TaskContext.get().partitionId()
         target, top = fs.FileSystem.from_uri(folder)
         path = f"ids-{shard:06d}-{uuid.uuid4().hex[:12]}.pfor"
         for batch in batches:
