@@ -49,4 +49,4 @@ def plain_fields(line: Column) -> Column:
 
 
 def strip_final_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\\r$", "")
+    return F.regexp_replace(line, "\\r\\z", "")

@@ -24,16 +24,17 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
-_DIGITS = "(?:\\p{Nd}(?:_?\\p{Nd})*)"
+# Possessive, so that a line of any length is matched without recursion.
+_DIGITS = "(?:\\p{Nd}++(?:_\\p{Nd}++)*+)"
 # Decimal float grammar: sign, digits with an optional fraction (either side
 # of the point may be empty, not both) and an optional exponent.  Any Unicode
 # decimal digit counts and single underscores may separate digits.
 FLOAT_PATTERN = (
     "^[+-]?(?:" + _DIGITS + "(?:\\." + _DIGITS + "?)?|\\." + _DIGITS + ")"
-    "(?:[eE][+-]?" + _DIGITS + ")?$"
+    "(?:[eE][+-]?" + _DIGITS + ")?\\z"
 )
-SPECIAL_PATTERN = "^[+-]?(?i:nan|inf|infinity)$"
-INT_PATTERN = "^[+-]?[0-9]+$"
+SPECIAL_PATTERN = "^[+-]?(?i:nan|inf|infinity)\\z"
+INT_PATTERN = "^[+-]?[0-9]++\\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -55,7 +56,7 @@ def unicode_digit_table() -> tuple[str, str]:
 
 
 def strip_whitespace(col: Column) -> Column:
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}++|{WHITESPACE_CLASS}++\\z", "")
 
 
 def parse_float_text(col: Column | str) -> Column:

@@ -25,6 +25,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasFeaturesCol,
@@ -37,6 +38,7 @@ from pyspark.ml.param.shared import (
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from plinth.functions.linear import is_finite, linear_combination
 from plinth.operators.regression import complete_rows, cross_products
@@ -55,12 +57,16 @@ class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter,
     solver = Param(Params._dummy(), "solver",
                    "'gram' (one pass of cross-products) or 'pass' (one aggregate per update)",
                    typeConverter=TypeConverters.toString)
+    initialWeights = Param(Params._dummy(), "initialWeights", "weights to start from; none: zeros",
+                           typeConverter=TypeConverters.toListFloat)
+    initialBias = Param(Params._dummy(), "initialBias", "bias to start from",
+                        typeConverter=TypeConverters.toFloat)
 
     def __init__(self, *args):
         super().__init__(*args)
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
                          maxIter=1000, tol=1e-4, stepSize=1.0, fitIntercept=True, solver="gram",
-                         inputCols=[])
+                         inputCols=[], initialWeights=[], initialBias=0.0)
 
     def getInputCols(self) -> list[str]:
         return list(self.getOrDefault(self.inputCols))
@@ -142,7 +148,8 @@ class LinearDescentModel(Model, _DescentParams, DefaultParamsReadable, DefaultPa
         """Register ``name(x1, ..., xd)`` returning x.w + b as a SQL function.
 
         It is a SQL-bodied function, so Spark inlines it into the query and
-        compiles it with the rest of the plan; a NULL input gives NULL.
+        compiles it with the rest of the plan.  A NULL, NaN or infinite input
+        gives NULL, as in :meth:`predictionColumn`.
         """
         weights = self.getWeights()
         if self.usesVector():
@@ -155,7 +162,11 @@ class LinearDescentModel(Model, _DescentParams, DefaultParamsReadable, DefaultPa
         # Same order of additions as the DataFrame expression: bias first.
         body = f"CAST({self.getBias()!r} AS DOUBLE)" + "".join(
             f" + {c} * CAST({w!r} AS DOUBLE)" for c, w in zip(cols, weights))
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS DOUBLE RETURN {body}")
+        finite = " AND ".join([f"abs({c}) < CAST('Infinity' AS DOUBLE)" for c in cols] or ["TRUE"])
+        if self.usesVector():
+            finite = f"size(x) = {len(weights)} AND {finite}"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS DOUBLE "
+                  f"RETURN CASE WHEN {finite} THEN {body} END")
 
 
 class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -164,9 +175,31 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
     @keyword_only
     def __init__(self, *, inputCols=None, featuresCol="features", labelCol="label",
                  predictionCol="prediction", maxIter=1000, tol=1e-4, stepSize=1.0,
-                 fitIntercept=True, solver="gram"):
+                 fitIntercept=True, solver="gram", initialWeights=None, initialBias=0.0):
         super().__init__()
-        self._set(**self._input_kwargs)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _check_columns(self, dataset: DataFrame) -> None:
+        """Name a missing or wrongly typed column before any job starts."""
+        kinds = {f.name: f.dataType for f in dataset.schema.fields}
+        for c in [*self.getInputCols(), self.getLabelCol()]:
+            if c not in kinds:
+                raise ValueError(f"training column {c!r} is missing")
+            if not isinstance(kinds[c], NumericType):
+                raise ValueError(f"training column {c!r} is {kinds[c].simpleString()}, not a number")
+        if self.usesVector():
+            c = self.getFeaturesCol()
+            if c not in kinds:
+                raise ValueError(f"training column {c!r} is missing")
+            if not isinstance(kinds[c], VectorUDT):
+                raise ValueError(f"training column {c!r} is {kinds[c].simpleString()}, not a vector")
+
+    def _start(self, width: int) -> np.ndarray:
+        """Starting weights and bias."""
+        weights = list(self.getOrDefault(self.initialWeights)) or [0.0] * width
+        if len(weights) != width:
+            raise ValueError(f"{len(weights)} starting weights for {width} features")
+        return np.array([*weights, self.getOrDefault(self.initialBias)], float)
 
     def trace(self, dataset: DataFrame, steps: int) -> list[tuple[int, list[float], float]]:
         """Weights and bias right after each of the first ``steps`` updates,
@@ -194,6 +227,9 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
 
     def _descend(self, dataset, max_iter, tol, on_step):
         label = self.getLabelCol()
+        self._check_columns(dataset)
+        if not self.usesVector():
+            self._start(len(self.getInputCols()))
         if self.usesVector():
             width = self._vector_width(dataset)
             cols = [f"_x{i}" for i in range(width)]
@@ -229,7 +265,7 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
         a[d, d] = n
         c = np.append(stats.gram[:d, d], stats.sums[d])
         yy = stats.gram[d, d]
-        theta = np.zeros(d + 1)
+        theta = self._start(d)
         k = 0
         with np.errstate(over="ignore", invalid="ignore"):
             for k in range(1, max_iter + 1):
@@ -248,7 +284,7 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
         d = len(cols)
         rows = rows.persist()
         try:
-            theta = np.zeros(d + 1)
+            theta = self._start(d)
             k = 0
             for k in range(1, max_iter + 1):
                 e = F.col(label) - linear_combination(cols, theta[:d], theta[d])

@@ -105,13 +105,14 @@ class LeastSquaresFit:
         return tuple(w / c for w, c in zip(self.weights, self.norms))
 
 
-def solve_least_squares(df: DataFrame, features: Sequence[str], label: str,
-                        rcond: float = 1e-10) -> LeastSquaresFit:
+def solve_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LeastSquaresFit:
     """Exact least squares on norm-scaled columns, without intercept.
 
     One pass builds X'X and X'y; the scaled problem's normal matrix is
     X'X / (c c') whose diagonal is 1, and its weights are c * w_raw.  A zero
     norm or linearly dependent features raise :class:`RegressionInputError`.
+    Features that are nearly dependent cost digits in X'X; the weights are
+    then corrected by the least squares of the residuals, one pass each time.
     """
     features = list(features)
     stats = cross_products(df, [*features, label])
@@ -122,10 +123,17 @@ def solve_least_squares(df: DataFrame, features: Sequence[str], label: str,
     require_nonzero(dict(zip(features, norms)))
     scaled = xtx / np.outer(norms, norms)
     eig = np.linalg.eigvalsh(scaled)
-    if eig.min() <= rcond * eig.max():
+    if eig.min() <= 10 * d * np.finfo(float).eps * eig.max():
         raise RegressionInputError(
             f"features {features} are linearly dependent on the training rows")
     w_scaled = np.linalg.solve(scaled, xty / norms)
+    for _ in range(4 if eig.min() < 1e-4 * eig.max() else 0):
+        rest = F.col(label) - linear_combination(features, w_scaled / norms, 0.0)
+        left = df.agg(*[F.sum(F.col(c) / F.lit(float(n)) * rest) for c, n in zip(features, norms)]).first()
+        step = np.linalg.solve(scaled, np.array(left, float))
+        w_scaled = w_scaled + step
+        if np.abs(step).max() <= 1e-12 * np.abs(w_scaled).max():
+            break
     return LeastSquaresFit(tuple(features), tuple(float(c) for c in norms),
                            tuple(float(w) for w in w_scaled), stats.n)
 
@@ -141,10 +149,10 @@ def r_squared(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """``n, r2`` with r2 = 1 - SSE / SST, centred; NULL when all labels are equal."""
     y, p = F.col(label), F.col(prediction)
     t = df.agg(F.count(F.lit(1)).alias("n"), F.sum((y - p) * (y - p)).alias("sse"),
-               F.var_pop(y).alias("var_y"))
+               F.var_pop(y).alias("var_y"), (F.min(y) < F.max(y)).alias("varies"))
     sst = F.col("var_y") * F.col("n")
     return t.select(F.col("n").cast("bigint").alias("n"),
-                    F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"))
+                    F.when(F.col("varies"), 1 - F.col("sse") / sst).alias("r2"))
 
 
 def mean_gradient(df: DataFrame, features: Sequence[str], label: str, weights: Sequence[float],

@@ -14,6 +14,7 @@ from plinth.operators.ranking import (
     number_within_groups,
     top_rows,
 )
+from plinth.session import local_frame
 
 # Artist order used by every "leader" and ranking query: most listeners
 # first (NULL last), then mbid ascending, then the listening-site name
@@ -115,13 +116,20 @@ def top_tags_approx(df: DataFrame, k: int = 10, tags_col: str = "tags_lastfm",
     task keeps one sketch of at most ``max_items_tracked`` counters, and the
     sketches are merged on the way to the single result row, so memory does
     not grow with the data.  An estimate is off by at most
-    ``3.5 * occurrences / max_items_tracked``.  Only tags counted above that
-    error are listed, so fewer than ``k`` rows come back only when fewer
-    than ``k`` tags stand out from the error at all.
+    ``3.5 * occurrences / max_items_tracked``.  The sketch lists only tags
+    that stand out from that error.  The list is completed with tags that it
+    lacks, which are all rarer than about twice the error; they are counted
+    exactly.  So ``k`` rows come back whenever there are ``k`` tags.
     """
     if not 0 < k <= max_items_tracked <= 1_000_000:
         raise ValueError("need 0 < k <= max_items_tracked <= 1000000")
     occ = explode_tags(df, tags_col)
     top = occ.agg(F.expr(f"approx_top_k(tag, {int(k)}, {int(max_items_tracked)})").alias("_top"))
-    return top.select(F.inline("_top")).select(
-        F.col("item").cast("string").alias("tag"), F.col("count").cast("bigint").alias("est_count"))
+    listed = local_frame(df.sparkSession, [tuple(r) for r in top.select(F.inline("_top")).collect()],
+                         "tag string, est_count bigint")
+    # One tag of each hash bucket is enough to choose from; at most k are counted.
+    others = (occ.join(F.broadcast(listed), "tag", "left_anti")
+              .groupBy(F.pmod(F.xxhash64("tag"), F.lit(64 * k)).alias("_bucket")).agg(F.min("tag").alias("tag"))
+              .select("tag").limit(k))
+    counted = occ.join(F.broadcast(others), "tag").groupBy("tag").agg(F.count(F.lit(1)).alias("est_count"))
+    return top_rows(listed.unionByName(counted), (("est_count", True, True), ("tag", False, True)), k)

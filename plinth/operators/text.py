@@ -23,16 +23,13 @@ LABELS = ("toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate
 # Size up to which the per-bucket IDF table is broadcast to every task.
 BROADCAST_BUCKETS = 1 << 21
 
-_SPARSE_JSON = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def with_split(df: DataFrame, key: str = "comment_id", out: str = "is_validation") -> DataFrame:
     return df.withColumn(out, validation_flag(key))
 
 
 def tokenize(df: DataFrame, text_col: str = "comment_text", out: str = "tokens") -> DataFrame:
-    tmp = df.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
-    return Tokenizer(inputCol="_text", outputCol=out).transform(tmp).drop("_text")
+    return Tokenizer(inputCol="_text", outputCol=out).transform(with_text(df, text_col)).drop("_text")
 
 
 def featurizer(num_features: int, text_col: str = "_text", features_col: str = "features") -> Pipeline:
@@ -45,13 +42,15 @@ def featurizer(num_features: int, text_col: str = "_text", features_col: str = "
 
 
 def with_text(df: DataFrame, text_col: str = "comment_text") -> DataFrame:
-    return df.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
+    """Add ``_text`` for the tokenizer: '' for NULL, and lower-cased here because
+    the tokenizer's own lower-casing follows the JVM's locale."""
+    return df.withColumn("_text", F.lower(F.coalesce(F.col(text_col), F.lit(""))))
 
 
 def vector_entries(vec_col: str) -> F.Column:
     """``array<struct<bucket int, value double>>`` of a vector's non-zero
     entries, read from its sparse form so wide vectors are never densified."""
-    v = F.from_json(F.to_json(F.struct(F.col(vec_col).alias("v"))), _SPARSE_JSON)["v"]
+    v = F.unwrap_udt(vec_col)
     idx = F.coalesce(v["indices"], F.sequence(F.lit(0), F.size(v["values"]) - 1))
     pairs = F.arrays_zip(idx.alias("bucket"), v["values"].alias("value"))
     return F.filter(pairs, lambda p: p["value"] != 0.0)
@@ -84,10 +83,15 @@ def join_idf(tf_long: DataFrame, idf: DataFrame, num_features: int) -> DataFrame
     return tf_long.join(small, "bucket")
 
 
-def word2vec(num_partitions: int, tokens_col: str = "tokens", out: str = "embedding",
+def word2vec(num_partitions: int = 8, tokens_col: str = "tokens", out: str = "embedding",
              size: int = 40, window: int = 10, seed: int = 17, min_count: int = 5,
              max_iter: int = 1) -> Word2Vec:
-    """Word2Vec with the job's settings; training runs on ``num_partitions``."""
+    """Word2Vec with the job's settings.
+
+    ``num_partitions`` parts are trained side by side and then averaged, so it
+    is part of the result and doesn't follow the size of the cluster; raise it
+    for a corpus that eight tasks can't train on in time.
+    """
     return Word2Vec(vectorSize=size, windowSize=window, seed=seed, minCount=min_count,
                     maxIter=max_iter, numPartitions=num_partitions, inputCol=tokens_col,
                     outputCol=out)

@@ -87,6 +87,15 @@ def top_artists_by_listeners(spark: SparkSession, tables_dir: str, k: int = 10)
     return ranked.select("rank", "artist_lastfm", "listeners_lastfm")
 
 
+def artists_latest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's latest crawl: the highest ``crawled_at``, NULL counting as
+    earliest, then the highest ``crawl_id``.  Its NULLs stay NULL."""
+    crawls = read_table(spark, tables_dir, "artist_crawls")
+    values = ["crawled_at", "artist_lastfm", "tags_lastfm", "listeners_lastfm", "scrobbles_lastfm"]
+    latest = crawls.groupBy("mbid").agg(F.max_by(F.struct(*values), F.struct("crawled_at", "crawl_id")).alias("_last"))
+    return latest.select("mbid", *[f"_last.{c}" for c in values])
+
+
 def top_artist_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The artist row with the most listeners in each catalogue country."""
     df = (_artists(spark, tables_dir)
@@ -216,3 +225,8 @@ LISTENER_MOMENTS_BY_COUNTRY_SQL = """
 SELECT country_mb, count(*) AS n_rows, count(listeners_lastfm) AS n,
        avg(listeners_lastfm) AS mean, var_pop(listeners_lastfm) AS variance
 FROM artists GROUP BY country_mb"""
+
+LATEST_CRAWL_SQL = """
+SELECT mbid, crawled_at AT TIME ZONE 'UTC' AS crawled_at, artist_lastfm, tags_lastfm, listeners_lastfm, scrobbles_lastfm
+FROM artist_crawls
+QUALIFY row_number() OVER (PARTITION BY mbid ORDER BY artist_crawls.crawled_at DESC NULLS LAST, crawl_id DESC) = 1"""

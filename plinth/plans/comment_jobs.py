@@ -10,7 +10,6 @@ jobs that train or count use every row.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -55,8 +54,10 @@ def comments_split_label_counts(spark: SparkSession, tables_dir: str) -> DataFra
     df = _split(spark, tables_dir).select(
         F.when(F.col("is_validation"), "validation").otherwise("train").alias("split"), *LABELS)
     long = C.labels_long(df, LABELS, keep=["split"])
-    return long.groupBy("split", "label_name").agg(
+    counts = long.groupBy("split", "label_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("label").cast("bigint").alias("n_positive"))
+    every = local_frame(spark, [(s, l) for s in ("train", "validation") for l in LABELS], "split string, label_name string")
+    return every.join(counts, ["split", "label_name"], "left").na.fill(0, ["n_rows", "n_positive"])
 
 
 def tokenize_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +183,8 @@ def _evaluate(features: DataFrame) -> list:
     finally:
         scored.unpersist()
     by_label = {r["label_name"]: r for r in rows}
-    return [(l, by_label[l]["auc_hard"], by_label[l]["auc_score"]) for l in LABELS]
+    # Without validation rows there is nothing to rank: the figures are NULL.
+    return [(l, *((by_label[l]["auc_hard"], by_label[l]["auc_score"]) if l in by_label else (None, None))) for l in LABELS]
 
 
 def sweep_comments(comments: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -193,9 +195,9 @@ def sweep_comments(comments: DataFrame, sizes: Sequence[int]) -> DataFrame:
         return [(int(size), label, hard, soft)
                 for label, hard, soft in _evaluate(tfidf_features_of(comments, size))]
 
-    # The sizes are independent; their jobs are submitted side by side.
-    with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:
-        rows = [r for part in pool.map(one_size, sizes) for r in part]
+    # One size after another: every classifier keeps its own copy of the
+    # training features while it is fitted, and a size fits six at once.
+    rows = [r for size in sizes for r in one_size(size)]
     return local_frame(spark, rows, _EVAL_SCHEMA)
 
 
@@ -227,15 +229,14 @@ def toxic_tfidf_large_features(spark: SparkSession, tables_dir: str) -> DataFram
     return tfidf_sweep(spark, tables_dir, LARGE_SIZES)
 
 
-def _word2vec_model(spark, tables_dir):
+def fit_word_vectors(spark, tables_dir):
     train = _train_tokens(spark, tables_dir)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    return X.word2vec(parts).fit(train)
+    return X.word2vec().fit(train)
 
 
 def comment_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, vector``: size-40 embeddings trained on training comments."""
-    return X.word_vectors(_word2vec_model(spark, tables_dir))
+    return X.word_vectors(fit_word_vectors(spark, tables_dir))
 
 
 def _embedded(spark, tables_dir, model) -> DataFrame:
@@ -246,7 +247,10 @@ def _embedded(spark, tables_dir, model) -> DataFrame:
 def comment_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``comment_id, is_validation, embedding``: average word vector (unknown
     tokens count in the divisor) of every distinct comment."""
-    model = _word2vec_model(spark, tables_dir)
+    return embed_comments(spark, tables_dir, fit_word_vectors(spark, tables_dir))
+
+
+def embed_comments(spark: SparkSession, tables_dir: str, model) -> DataFrame:
     docs = X.tokenize(_distinct(_split(spark, tables_dir).select(KEY, "comment_text", "is_validation")))
     return model.transform(docs).select(KEY, "is_validation",
                                         vector_to_array("embedding").alias("embedding"))
@@ -255,7 +259,7 @@ def comment_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_word_vector_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``label_name, auc_hard, auc_score`` of the six classifiers on averaged
     word-vector features."""
-    model = _word2vec_model(spark, tables_dir)
+    model = fit_word_vectors(spark, tables_dir)
     features = _embedded(spark, tables_dir, model).withColumnRenamed("embedding", "features")
     rows = _evaluate(features.select(KEY, "is_validation", *LABELS, "features"))
     return local_frame(spark, rows, "label_name string, auc_hard double, auc_score double")

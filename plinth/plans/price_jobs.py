@@ -7,6 +7,9 @@ stable variant uses Spark's moment aggregates instead of power sums.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import lcm
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,23 @@ def price_moments_merge(spark: SparkSession, tables_dir: str, shards: int = 8) -
     return price_moments_job(spark, tables_dir, shards)
 
 
+def price_moments_shard_invariance(spark: SparkSession, tables_dir: str,
+                                   shard_counts: tuple[int, ...] = (1, 8, 64, 512)) -> DataFrame:
+    """``n_shards, n, mean, variance`` merged from several shard counts side by side.
+
+    The lines are parsed and summed once, for the least common multiple of the
+    shard counts; coarser shards are sums of those."""
+    finest = lcm(*shard_counts)
+    parsed = with_price(_lines(spark, tables_dir).select("line_id", "line"))
+    fine = partial_moments(parsed, "price", shard=F.pmod(F.col("line_id"), F.lit(finest)))
+    counts = F.explode(F.array(*[F.lit(s) for s in shard_counts])).alias("n_shards")
+    shards = (fine.select(counts, "*").groupBy("n_shards", F.pmod("shard", "n_shards").alias("shard"))
+              .agg(*[F.sum(c).alias(c) for c in ("n", "total", "total_sq")]))
+    merged = [merge_moments(shards.where(F.col("n_shards") == s)).select(F.lit(s).cast("int").alias("n_shards"), "*")
+              for s in shard_counts]
+    return reduce(DataFrame.unionByName, merged)
+
+
 def price_moments_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial moments per UTC arrival day; NULL arrival times form one shard."""
     parsed = with_price(_lines(spark, tables_dir).select("received_at", "line"))

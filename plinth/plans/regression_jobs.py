@@ -27,6 +27,9 @@ LABEL = "y"
 # The fixed model probed by the gradient and residual reports.
 PROBE_WEIGHTS = (0.5, -0.5, 0.25)
 PROBE_BIAS = 1.0
+# An earlier model, from which descent is continued.
+START_WEIGHTS = (1.5, 0.3, -0.7)
+START_BIAS = 2.5
 
 
 def _train(spark, tables_dir) -> DataFrame:
@@ -135,6 +138,13 @@ def gd_fit_no_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_terms_frame(spark, fit_descent(spark, tables_dir, False))
 
 
+def gd_fit_from_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``term, start, value``: descent continued from an earlier model's weights."""
+    model = _regressor(initialWeights=list(START_WEIGHTS), initialBias=START_BIAS).fit(_train(spark, tables_dir))
+    rows = [(term, start, value) for (term, value), start in zip(model.terms(), [*START_WEIGHTS, START_BIAS])]
+    return local_frame(spark, rows, "term string, start double, value double")
+
+
 def gd_ten_step_trace(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
     """``step, term, value`` after each of the first ``steps`` updates."""
     trace = _regressor(True).trace(_train(spark, tables_dir), steps)
@@ -172,7 +182,7 @@ def saved_model_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "descent-model")
     model.save(path)
     other = spark.newSession()
-    loaded = LinearDescentModel.load(path)
+    loaded = LinearDescentModel.read().session(other).load(path)
     return predict_frame(loaded, read_table(other, tables_dir, "regression_test"))
 
 

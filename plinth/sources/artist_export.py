@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,7 +151,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
                       F.col("line_no").cast("int").alias("line_no"), "line")
 
 
-def _ddl(schema: T.StructType) -> str:
+def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
@@ -174,7 +173,7 @@ def replace_table_contents(spark: SparkSession, name: str, schema: T.StructType,
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{snapshot}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{snapshot}'")
+        spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet LOCATION '{snapshot}'")
     return snapshot
 
 
@@ -184,20 +183,12 @@ def load_artists_table(spark: SparkSession, lines: DataFrame, table_root: str,
 
     Every data line becomes a row (repeated lines stay repeated); the load
     replaces earlier contents.  With ``rejects_name`` the lines that fail
-    validation are written to that quarantine table in the same run; both
-    tables then come from one parse of the lines, kept for the two writes
-    (memory, spilling to disk) and recomputed the same way if lost.
+    validation are written to that quarantine table, in a second pass that
+    keeps the few rejected lines only; nothing of the export is cached.
     """
-    if not rejects_name:
-        rows = parse_artist_lines(lines).select(*ARTIST_COLUMNS)
-        replace_table_contents(spark, name, ARTIST_SCHEMA, rows, f"{table_root}/{name}")
-        return spark.table(name)
-    checked = checked_artist_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table_contents(spark, name, ARTIST_SCHEMA, checked.select(*ARTIST_COLUMNS),
-                               f"{table_root}/{name}")
-        replace_table_contents(spark, rejects_name, REJECT_STRUCT, rejects_of(checked),
+    rows = parse_artist_lines(lines).select(*ARTIST_COLUMNS)
+    replace_table_contents(spark, name, ARTIST_SCHEMA, rows, f"{table_root}/{name}")
+    if rejects_name:
+        replace_table_contents(spark, rejects_name, REJECT_STRUCT, reject_artist_lines(lines),
                                f"{table_root}/{rejects_name}")
-    finally:
-        checked.unpersist()
     return spark.table(name)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plinth.sources.artist_export import (
     ARTIST_COLUMNS,
     ARTIST_SCHEMA,
+    ddl,
     parse_artist_lines,
     reject_artist_lines,
 )
@@ -35,9 +36,11 @@ def run_ingest(spark: SparkSession, source: str, table_dir: str, quarantine_dir:
 
 
 def register_table(spark: SparkSession, name: str, table_dir: str) -> DataFrame:
-    """Expose the ingested rows as a named table over the sink folder.
+    """Make the sink folder the catalog table ``name``, which any session can read.
 
-    Reading goes through the sink's commit log, so files of an unfinished
-    micro-batch are never visible."""
-    spark.read.schema(ARTIST_SCHEMA).parquet(table_dir).createOrReplaceTempView(name)
+    Only the catalog entry is replaced, never data.  Reading goes through the
+    sink's commit log, so files of an unfinished micro-batch are never
+    visible, and rows of later batches appear once they are committed."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl(ARTIST_SCHEMA)}) USING parquet LOCATION '{table_dir}'")
     return spark.table(name)

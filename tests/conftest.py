@@ -1,4 +1,3 @@
-import math
 import os
 import sys
 import tempfile
@@ -9,10 +8,8 @@ from pyspark.sql import SparkSession
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +19,7 @@ def spark():
                .appName("plinth-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
@@ -35,42 +33,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def _norm(v, digits=9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0 or math.isinf(v):
-            return v
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
-
-
-def normalized(rows, digits=9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=_key)
-
-
-def assert_rows_close(actual, expected, rel=1e-9):
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    a = sorted([tuple(r) for r in actual], key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
-    e = sorted([tuple(r) for r in expected], key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (ra, re_)
-                elif math.isnan(x) or math.isnan(y):
-                    assert math.isnan(x) and math.isnan(y), (ra, re_)
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12), (ra, re_)
-            else:
-                assert x == y, (ra, re_)

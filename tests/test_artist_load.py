@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from plinth.sources.artist_export import (
     ARTIST_COLUMNS,
     load_artists_table,

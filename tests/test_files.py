@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from plinth.plans import file_jobs, regression_jobs
 from plinth.sources.delimited import (
     COMMENT_SCHEMA,

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from plinth.operators.moments import column_summary, mean_variance, merge_moments, partial_moments
 from plinth.plans import price_jobs
 from plinth.sources.price_feed import parse_price_lines, with_price

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from plinth.functions.csv_fields import plain_fields, quoted_fields
 from plinth.functions.numbers import parse_bool_text, parse_float_text, parse_int32_text
 

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import assert_rows_close, data_dir
+from table_checks import assert_rows_close, data_dir
 from plinth.plans import artist_load_jobs as L
 from plinth.plans import artist_reports as A
 from plinth.plans import comment_jobs as C

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from plinth.models.descent import (
     DivergenceError,
     LinearDescentModel,

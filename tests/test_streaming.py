@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_close, data_dir
+from table_checks import assert_rows_close, data_dir
 from plinth.operators import tags as T
 from plinth.plans.stream_jobs import train_and_save_classifiers
 from plinth.sources.artist_export import ARTIST_COLUMNS, parse_artist_lines, reject_artist_lines

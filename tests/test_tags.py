@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from plinth.operators import tags as T
 
 SCHEMA = "mbid string, artist_lastfm string, tags_lastfm string, listeners_lastfm int"

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from plinth.operators import text as X
 from plinth.operators.classification import roc_auc
 from plinth.operators.ranking import number_within_groups, running_totals
