@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.token_encoding import token_ids
+from plinth.llm.token_encoding import encoded_documents
 from plinth.operators.ranking import running_totals
 
 Bins = dict[tuple[int, ...], int]
@@ -146,7 +146,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024) ->
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (bytes).
     A null text gives one piece that holds the end id alone.
     """
-    ids = docs.select("doc_id", token_ids(F.col("text"), tokenizer_json).alias("_ids"))
+    ids = encoded_documents(docs, tokenizer_json).withColumnRenamed("ids", "_ids")
     n = (F.octet_length("_ids") / 4).cast("long")
     last = F.ceil(n / capacity) - 1
     short = n - last * capacity

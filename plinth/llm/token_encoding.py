@@ -9,9 +9,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 #: The id written after each document.
@@ -19,8 +18,8 @@ END_ID = 2
 END = END_ID.to_bytes(4, "little")
 #: White space that the quick path does not expect: any but single blanks and line ends between words.
 _OTHER_SPACES = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
-_KNOWN_WORDS = 900_000
-_CHARS_AT_ONCE = 1_000_000
+_KNOWN_WORDS = 650_000
+_CHARS_AT_ONCE, _BYTES_AT_ONCE = 1_000_000, 4_000_000
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
@@ -110,12 +109,22 @@ def text_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-def token_ids(text: Column, tokenizer_json: str) -> Column:
-    """The ids of each whole text with :data:`END_ID` behind them; a null text counts as empty."""
-    @F.pandas_udf("binary")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = text_encoder(tokenizer_json)
-        for texts in parts:
-            yield pd.Series([ids + END for ids in encoder(texts)], dtype=object)
+def encoded_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``doc_id`` and ``ids``: the ids of each whole text with :data:`END_ID` behind them.
 
-    return encode(text)
+    A null text counts as empty.  Results leave a task in small batches, so it
+    never holds the ids of many documents.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer_json)
+        for batch in batches:
+            ids, first, size = [], 0, 0
+            for end, own in enumerate(encoder(t.as_py() for t in batch.column(1)), 1):
+                ids.append(own + END)
+                size += len(own)
+                if size > _BYTES_AT_ONCE or end == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                    ids, first, size = [], end, 0
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
