@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.operators.ranking import running_totals
+from plinth.operators.ranking import running_totals, top_per_group
 
 
 def fit_multilabel(train: DataFrame, labels: Sequence[str], features_col: str = "features",
@@ -110,3 +110,39 @@ def evaluate_scores(scored: DataFrame) -> DataFrame:
     return auc.groupBy("label_name").agg(
         F.max(F.when(F.col("metric") == "hard", F.col("auc"))).alias("auc_hard"),
         F.max(F.when(F.col("metric") == "score", F.col("auc"))).alias("auc_score"))
+
+
+def best_thresholds(scored: DataFrame, default: float = 0.5) -> DataFrame:
+    """``label_name, threshold, default_accuracy, chosen_accuracy`` from
+    long-form scores ``label_name, label, score``.
+
+    A threshold t predicts 1 when score > t.  The chosen one has the highest
+    balanced accuracy, (TPR + TNR) / 2, among ``default`` and all scores; ties
+    go to the lowest.  Accuracies are compared as whole numbers, so rounding
+    decides no tie.  A label with one class only keeps ``default`` and has no
+    accuracies.  Rows are counted per distinct score first, and the counts
+    below each score come from a skew-safe running total.
+    """
+    score, y = F.col("score").cast("double"), F.col("label")
+    counts = scored.groupBy("label_name", score.alias("t")).agg(
+        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    labels = counts.groupBy("label_name").agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    both = counts.unionByName(labels.select("label_name", F.lit(float(default)).alias("t"),
+                                            F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("neg")))
+    steps = both.groupBy("label_name", "t").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    upto = running_totals(steps, ["label_name"], [("t", False, True)],
+                          {"missed": F.col("pos"), "true_neg": F.col("neg")})
+
+    def whole(c: str) -> Column:
+        return F.col(c).cast("decimal(18,0)")
+
+    right = (whole("n_pos") - whole("missed")) * whole("n_neg") + whole("true_neg") * whole("n_pos")
+    rated = (upto.join(labels, "label_name").where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
+             .select("label_name", "t", right.alias("right"),
+                     (((F.col("n_pos") - F.col("missed")) / F.col("n_pos") + F.col("true_neg") / F.col("n_neg")) / 2)
+                     .alias("accuracy")))
+    best = top_per_group(rated, ["label_name"], [("right", True, True), ("t", False, True)], 1)
+    at_default = rated.where(F.col("t") == default).select("label_name", F.col("accuracy").alias("default_accuracy"))
+    return (labels.select("label_name").join(best, "label_name", "left").join(at_default, "label_name", "left")
+            .select("label_name", F.coalesce("t", F.lit(float(default))).alias("threshold"), "default_accuracy",
+                    F.col("accuracy").alias("chosen_accuracy")))

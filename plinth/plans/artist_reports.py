@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.operators import tags as T
-from plinth.operators.ranking import leader_per_group, sort_columns, top_per_group, top_rows
+from plinth.operators.crawls import latest_crawls
+from plinth.operators.ranking import OrderSpec, leader_per_group, sort_columns, top_per_group, top_rows
 from plinth.session import read_table
 
+# Most plays first (NULL last), then mbid, then the listening-site name.
+SCROBBLE_ORDER: OrderSpec = (
+    ("scrobbles_lastfm", True, True),
+    ("mbid", False, True),
+    ("artist_lastfm", False, True),
+)
 
 def _artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "artists")
@@ -72,9 +79,8 @@ def rank_artists_within_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_artist_by_scrobbles(spark: SparkSession, tables_dir: str, offset: int = 0) -> DataFrame:
     """The artist row with the most plays, after skipping ``offset`` rows."""
-    order = (("scrobbles_lastfm", True, True), ("mbid", False, True), ("artist_lastfm", False, True))
     df = _artists(spark, tables_dir).select("mbid", "artist_lastfm", "scrobbles_lastfm")
-    return top_rows(df, order, 1, offset).select("artist_lastfm", "scrobbles_lastfm")
+    return top_rows(df, SCROBBLE_ORDER, 1, offset).select("artist_lastfm", "scrobbles_lastfm")
 
 
 def top_artists_by_listeners(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -90,10 +96,7 @@ def top_artists_by_listeners(spark: SparkSession, tables_dir: str, k: int = 10)
 def artists_latest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each artist's latest crawl: the highest ``crawled_at``, NULL counting as
     earliest, then the highest ``crawl_id``.  Its NULLs stay NULL."""
-    crawls = read_table(spark, tables_dir, "artist_crawls")
-    values = ["crawled_at", "artist_lastfm", "tags_lastfm", "listeners_lastfm", "scrobbles_lastfm"]
-    latest = crawls.groupBy("mbid").agg(F.max_by(F.struct(*values), F.struct("crawled_at", "crawl_id")).alias("_last"))
-    return latest.select("mbid", *[f"_last.{c}" for c in values])
+    return latest_crawls(read_table(spark, tables_dir, "artist_crawls"))
 
 
 def top_artist_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:

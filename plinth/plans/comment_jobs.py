@@ -171,6 +171,32 @@ def toxic_multilabel_predictions(spark: SparkSession, tables_dir: str,
     return C.score_multilabel(valid, models, keep=[KEY])
 
 
+def toxic_label_thresholds(spark: SparkSession, tables_dir: str, num_features: int = 100) -> DataFrame:
+    """A decision threshold for each label, chosen on the training rows, and
+    what it catches on the validation rows.
+
+    Columns: label_name, threshold, train_default and train_chosen (balanced
+    accuracy on training rows at 0.5 and at the threshold), and of the
+    validation rows n_positive, n_negative, true_positive, false_positive.
+    """
+    features = tfidf_feature_sets(spark, tables_dir, num_features).persist()
+    try:
+        models = C.fit_multilabel(features.where(~F.col("is_validation")), LABELS)
+        scored = C.score_multilabel(features, models, keep=["is_validation"])
+        # Six rows, one for each label.
+        chosen = local_frame(spark, C.best_thresholds(scored.where(~F.col("is_validation"))).collect(),
+                             "label_name string, threshold double, train_default double, train_chosen double")
+        hit, y = F.col("score") > F.col("threshold"), F.col("label")
+        found = (scored.where("is_validation").join(F.broadcast(chosen), "label_name").groupBy("label_name").agg(
+            F.count_if(y == 1).alias("n_positive"), F.count_if(y == 0).alias("n_negative"),
+            F.count_if(hit & (y == 1)).alias("true_positive"), F.count_if(hit & (y == 0)).alias("false_positive")))
+        counts = local_frame(spark, found.collect(), "label_name string, n_positive bigint, n_negative bigint, "
+                                                     "true_positive bigint, false_positive bigint")
+    finally:
+        features.unpersist()
+    return chosen.join(counts, "label_name", "left").na.fill(0, counts.columns[1:])
+
+
 _EVAL_SCHEMA = T.StructType([
     T.StructField("num_features", T.IntegerType()), T.StructField("label_name", T.StringType()),
     T.StructField("auc_hard", T.DoubleType()), T.StructField("auc_score", T.DoubleType())])

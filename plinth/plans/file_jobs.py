@@ -14,6 +14,7 @@ from plinth.sources.delimited import (
     COMMENT_SCHEMA,
     read_numeric_csv,
     read_quoted_csv,
+    read_regression_csv,
     read_value_lines,
     write_numeric_csv,
     write_quoted_csv,
@@ -23,7 +24,6 @@ from plinth.sources.delimited import (
 log = logging.getLogger(__name__)
 
 
-
 def regression_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write training rows (ordered by row_id) as ';'-separated text with the
     header 'y;x1;x2;x3', then read them back as doubles."""
@@ -68,6 +68,29 @@ def ols_fit_predict_job(spark: SparkSession, tables_dir: str, output_path: str |
     return preds
 
 
+def ols_files(spark: SparkSession, train_path: str, test_path: str, output_path: str) -> DataFrame:
+    """Least squares straight from text files to a prediction file.
+
+    Both inputs are ``;``-separated with one header line, the label first and
+    then any number of features; header names don't matter.  Training lines
+    with an empty or non-finite field are left out.  The training R-squared
+    is logged.  ``output_path`` gets one line per test line, in the same
+    order, empty where a feature is missing or not finite; it is returned as
+    ``line_no, prediction``.
+    """
+    lines, features = read_regression_csv(spark, train_path)
+    train = R.complete_rows(lines, ["label", *features])
+    fit = R.solve_least_squares(train, features, "label")
+    r2 = R.r_squared(R.predict_scaled(train, features, fit.weights, fit.norms), "label", "prediction").first()
+    log.warning("least squares on %d training lines: R-squared %s", r2["n"], r2["r2"])
+    test, test_features = read_regression_csv(spark, test_path)
+    if test_features != features:
+        raise R.RegressionInputError(f"{len(features)} training features but {len(test_features)} in the test file")
+    preds = R.predict_scaled(test, features, fit.weights, fit.norms)
+    write_value_lines(preds, output_path, "prediction", order_by=["file", "block", "seq"])
+    return read_value_lines(spark, output_path)
+
+
 # Reference SQL (DuckDB dialect): a lossless round trip returns its input.
 REGRESSION_ROUNDTRIP_SQL = "SELECT y, x1, x2, x3 FROM regression_train"
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.functions.linear import guarded_prediction
+from plinth.functions.text import validation_flag
 from plinth.models.descent import (
     LinearDescentModel,
     LinearDescentRegressor,
@@ -186,6 +188,28 @@ def saved_model_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_frame(loaded, read_table(other, tables_dir, "regression_test"))
 
 
+def regression_holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``model, n_train, n_holdout, rmse, r2``: least squares and descent,
+    fitted on 80% of the complete training rows, compared on the rest.
+
+    The side of a row depends on its row_id only.  r2 is NULL when all
+    held-out labels are equal; both figures are NULL without held-out rows.
+    """
+    rows = _complete_train(spark, tables_dir).withColumn("_held_out", validation_flag(F.col("row_id").cast("string")))
+    train = rows.where(~F.col("_held_out"))
+    squares = R.solve_least_squares(train, FEATURES, LABEL)
+    descent = _regressor().fit(train)
+    models = {"least_squares": guarded_prediction(FEATURES, squares.raw_weights), "descent": descent.predictionColumn()}
+    y = F.col(LABEL)
+    wide = rows.where("_held_out").agg(
+        F.count(F.lit(1)).alias("n"), (F.var_pop(y) * F.count(y)).alias("sst"), (F.min(y) < F.max(y)).alias("varies"),
+        *[F.sum((y - p) * (y - p)).alias(name) for name, p in models.items()])
+    return wide.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("model"), F.lit(squares.n).cast("bigint").alias("n_train"), F.col("n").alias("n_holdout"),
+        F.when(F.col("n") > 0, F.sqrt(F.col(name) / F.col("n"))).alias("rmse"),
+        F.when(F.col("varies"), 1 - F.col(name) / F.col("sst")).alias("r2")) for name in models])))
+
+
 # Reference SQL (DuckDB dialect) for the reports that plain SQL can state.
 
 _COMPLETE_TRAIN = """
@@ -371,3 +395,25 @@ UNION ALL SELECT 'x3', w3 FROM fit"""
 GD_PREDICT_SQL = _descent_sql(True) + f"""
 SELECT row_id, CASE WHEN {_TEST_FINITE} THEN b + x1 * w1 + x2 * w2 + x3 * w3 END AS prediction
 FROM regression_test, fit"""
+
+
+# The fits above on the rows that aren't held out, each in its own subquery.
+_KEPT = """
+WITH side AS (
+    SELECT *, CAST(('0x' || substr(md5('0:' || row_id), 1, 8)) AS BIGINT) % 100 >= 80 AS held_out
+    FROM main.regression_train
+    WHERE isfinite(y) AND isfinite(x1) AND isfinite(x2) AND isfinite(x3)
+), regression_train AS (SELECT * FROM side WHERE NOT held_out)
+"""
+
+HOLDOUT_COMPARISON_SQL = _KEPT + f"""
+, models AS (
+    SELECT 'least_squares' AS model, w1 / c1 AS w1, w2 / c2 AS w2, w3 / c3 AS w3, 0.0 AS b
+    FROM ({_OLS_WEIGHTS} SELECT * FROM w)
+    UNION ALL SELECT 'descent', w1, w2, w3, b FROM ({_descent_sql(True)} SELECT * FROM fit)
+)
+SELECT model, (SELECT count(*) FROM regression_train) AS n_train, count(y) AS n_holdout,
+       sqrt(avg((y - b - w1 * x1 - w2 * x2 - w3 * x3) ** 2)) AS rmse,
+       CASE WHEN min(y) < max(y)
+            THEN 1 - avg((y - b - w1 * x1 - w2 * x2 - w3 * x3) ** 2) / var_pop(y) END AS r2
+FROM models LEFT JOIN side ON held_out GROUP BY model"""

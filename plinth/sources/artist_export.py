@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,14 +141,9 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     the file's rank by name in the high 32 bits and the line number in the
     low ones.
     """
-    lines = numbered_lines(spark, path)
-    files = lines.select("file").distinct()
-    # One row per file: the window ranks file names, not lines.
-    ranked = files.select("file", F.row_number().over(Window.orderBy("file")).alias("_file_no"))
-    out = lines.join(ranked, "file")
-    line_id = F.shiftleft(F.col("_file_no").cast("bigint"), 32) + F.col("line_no")
-    return out.select(line_id.alias("line_id"), F.col("file").alias("file_name"),
-                      F.col("line_no").cast("int").alias("line_no"), "line")
+    line_id = F.shiftleft(F.col("file_no").cast("bigint"), 32) + F.col("line_no")
+    return numbered_lines(spark, path).select(
+        line_id.alias("line_id"), F.col("file").alias("file_name"), F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def ddl(schema: T.StructType) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,19 @@ def read_numeric_csv(spark: SparkSession, path: str, cols: Sequence[str], sep: s
     return spark.read.schema(schema).option("sep", sep).option("header", True).csv(path)
 
 
+def read_regression_csv(spark: SparkSession, path: str, sep: str = ";") -> tuple[DataFrame, list[str]]:
+    """Numeric text files whose first column is the label, whatever the one
+    header line calls it, and the names given to the feature columns.
+
+    Columns are ``label, x1, x2, ...`` and the line's place: ``file, block,
+    seq``, by which the lines sort into their order in the files.
+    """
+    width = len(spark.read.option("sep", sep).option("header", True).csv(path).columns)
+    features = [f"x{i}" for i in range(1, width)]
+    lines = read_numeric_csv(spark, path, ["label", *features], sep)
+    return lines.select("label", *features, *_line_place()), features
+
+
 def write_quoted_csv(df: DataFrame, path: str, max_records_per_file: int = 0) -> None:
     """Comma-separated text with a header; fields holding a comma, quote or
     line break are quoted with inner quotes doubled; nothing is trimmed."""
@@ -66,7 +79,7 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | str)
             .csv(path))
 
 
-def write_value_lines(df: DataFrame, path: str, value: str, order_by: str,
+def write_value_lines(df: DataFrame, path: str, value: str, order_by: str | Sequence[str],
                       max_records_per_file: int = 0) -> None:
     """One value per line in ascending ``order_by``, no header, NULL as an
     empty line.  Doubles are written in a form that reads back exactly.
@@ -77,17 +90,17 @@ def write_value_lines(df: DataFrame, path: str, value: str, order_by: str,
      .write.mode("error").option("maxRecordsPerFile", max_records_per_file).text(path))
 
 
-def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file, block, seq, value``: every text line with its place.
+def _line_place() -> list[Column]:
+    """``file, block, seq``: a line's file, the start of the split that holds
+    it and its order within the split (ids grow by one per line in a task)."""
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq")]
 
-    Files are read as ordinary splittable text.  A line's place is its file,
-    the start of the split that holds it and its order within the split
-    (ids grow by one per line inside a task).
-    """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"), "value")
+
+def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, block, seq, value``: every text line with its place.  Files are
+    read as ordinary splittable text."""
+    return spark.read.text(path).select(*_line_place(), "value")
 
 
 def _number_lines(lines: DataFrame, per_file: bool) -> DataFrame:
@@ -101,16 +114,18 @@ def _number_lines(lines: DataFrame, per_file: bool) -> DataFrame:
     # One row per file split: the window runs over split metadata, not lines.
     before = w.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select("file", "block", "first_seq",
-                               F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+                               F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+                               F.dense_rank().over(Window.orderBy("file")).alias("file_no"))
     line_no = F.col("offset") + (F.col("seq") - F.col("first_seq")) + 1
     return lines.join(offsets, ["file", "block"]).withColumn("line_no", line_no.cast("bigint"))
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file, line_no, line``: every line of the text files under ``path``,
-    numbered from 1 within its file.  Lines end at LF, CR or CRLF."""
+    """``file, file_no, line_no, line``: every line of the text files under
+    ``path``, numbered from 1 within its file, and the files from 1 by name.
+    Lines end at LF, CR or CRLF."""
     numbered = _number_lines(_positioned_lines(spark, path), per_file=True)
-    return numbered.select("file", "line_no", F.col("value").alias("line"))
+    return numbered.select("file", "file_no", "line_no", F.col("value").alias("line"))
 
 
 def read_value_lines(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:

@@ -8,11 +8,13 @@ that replaying a micro-batch after a failure cannot duplicate it:
 * stateful jobs emit their updated rows through :class:`BatchFolderSink`,
   which writes micro-batch ``N`` to its own folder ``batch_id=N`` in
   overwrite mode, so a replayed batch replaces its earlier attempt.  The
-  current result is the latest row per key (:func:`latest_rows`).
+  current result is the latest row per key (:func:`latest_rows`).  From time
+  to time a batch folder takes in all earlier ones, so reads stay short.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +33,32 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.load(path)
 
 
+def _latest(batches: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The row of the highest ``batch_id`` for each key."""
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    out = batches.groupBy(*keys).agg(latest) if keys else batches.agg(latest)
+    return out.where(F.col("_v").isNotNull()).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
 class BatchFolderSink:
-    """``foreachBatch`` target writing micro-batch N to ``<root>/batch_id=N``."""
+    """``foreachBatch`` target writing micro-batch N to ``<root>/batch_id=N``.
 
-    def __init__(self, root: str):
+    Every ``fold_every``-th folder holds the latest row of every key, not only
+    of those that changed.  It is made from the folders since the fold before,
+    which are all complete by then, so a replay writes the same rows again.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], values: Sequence[str], fold_every: int = 50):
         self.root = root.rstrip("/")
+        self.keys, self.values, self.fold_every = list(keys), list(values), fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        rows = batch.select(*self.keys, *self.values)
+        if batch_id and batch_id % self.fold_every == 0:
+            earlier = (batch.sparkSession.read.parquet(self.root)
+                       .where(F.col("batch_id").between(batch_id - self.fold_every, batch_id - 1)))
+            rows = _latest(earlier.unionByName(rows.withColumn("batch_id", F.lit(batch_id))), self.keys, self.values)
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
 
 def start(stream_writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -56,18 +76,19 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def latest_rows(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str],
-                schema: str) -> DataFrame:
-    """The row of the highest ``batch_id`` for each key (all keys together
-    when ``keys`` is empty), read from a :class:`BatchFolderSink` folder."""
+                schema: str, fold_every: int = 50) -> DataFrame:
+    """The latest row of each key (of all rows when ``keys`` is empty), read
+    from a :class:`BatchFolderSink` folder with the same ``fold_every``.
+
+    Only folders since the last fold are read.  The newest folder may still
+    be in the making, so it doesn't count as a fold yet.
+    """
     try:
         data = spark.read.parquet(root)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return local_frame(spark, [], schema)
         raise
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    if keys:
-        out = data.groupBy(*keys).agg(latest.alias("_v"))
-    else:
-        out = data.agg(latest.alias("_v"))
-    return out.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+    newest = max((int(n) for f in data.inputFiles() for n in re.findall(r"/batch_id=(\d+)/", f)), default=0)
+    fold = max(newest - 1, 0) // fold_every * fold_every
+    return _latest(data.where(F.col("batch_id") >= fold), keys, values)

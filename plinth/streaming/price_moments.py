@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from plinth.sources.price_feed import with_price
 from plinth.streaming.common import BatchFolderSink, file_stream, latest_rows, run_to_end, start
 
+TOTALS = ["n", "total", "total_sq"]
+
 
 def running_totals(stream: DataFrame, line_col: str = "line") -> DataFrame:
     """Streaming global aggregate of n, sum and sum of squares of parsed prices."""
@@ -21,14 +23,14 @@ def running_totals(stream: DataFrame, line_col: str = "line") -> DataFrame:
 def run_price_moments(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     totals = running_totals(file_stream(spark, source, schema, max_files_per_trigger))
-    writer = totals.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir))
+    writer = totals.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir, [], TOTALS))
     run_to_end(start(writer, checkpoint))
 
 
 def current_moments(spark: SparkSession, out_dir: str) -> DataFrame:
     """``n, mean, variance`` from the latest running totals (power sums;
     NULL mean and variance when n is 0)."""
-    t = latest_rows(spark, out_dir, [], ["n", "total", "total_sq"],
+    t = latest_rows(spark, out_dir, [], TOTALS,
                     "n bigint, total double, total_sq double")
     # A global aggregate always yields one row, also before any batch ran.
     whole = t.agg(F.max("n").alias("n"), F.max("total").alias("total"),

@@ -20,7 +20,7 @@ def run_tag_counts(spark: SparkSession, source: str, schema, out_dir: str, check
     """Process every file available under ``source`` and stop.  Running it
     again resumes from ``checkpoint`` and only counts new files."""
     updates = tag_count_updates(file_stream(spark, source, schema, max_files_per_trigger), tags_col)
-    writer = updates.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir))
+    writer = updates.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir, ["tag"], ["tag_count"]))
     run_to_end(start(writer, checkpoint))
 
 

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from table_checks import data_dir
@@ -133,3 +134,25 @@ def test_numbered_lines_count_within_each_file(spark, scratch_dir):
     assert sorted(by_file) == sorted(expected)
     for name, lines in expected.items():
         assert sorted(by_file[name]) == list(enumerate(lines, start=1))
+
+
+def test_least_squares_from_files(spark, scratch_dir):
+    """Two features under names of their own, several files, empty and
+    non-finite fields; predictions keep the order of the test lines."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 2))
+    y = x @ [2.0, -1.0] + rng.normal(size=60)
+    for part, rows in (("train", range(60)), ("test", range(40))):
+        os.makedirs(os.path.join(scratch_dir, part))
+        for f in range(2):
+            with open(os.path.join(scratch_dir, part, f"{f}.csv"), "w") as out:
+                out.write("target;length;length\n")
+                half = len(rows) // 2
+                out.writelines(f"{float(y[i])!r};{float(x[i, 0])!r};{float(x[i, 1])!r}\n" for i in rows[f * half:(f + 1) * half])
+                out.write("1.5;;2.0\n1.5;NaN;2.0\n")
+    out = os.path.join(scratch_dir, "predictions")
+    back = sorted(file_jobs.ols_files(spark, os.path.join(scratch_dir, "train"), os.path.join(scratch_dir, "test"), out).collect())
+    w = np.linalg.lstsq(x, y, rcond=None)[0]
+    want = [*(x[:20] @ w), None, None, *(x[20:40] @ w), None, None]
+    assert [r["line_no"] for r in back] == list(range(1, 45))
+    assert [r["prediction"] for r in back] == [None if v is None else pytest.approx(v, rel=1e-9) for v in want]

@@ -6,13 +6,14 @@ import pytest
 from table_checks import assert_rows_close, data_dir
 from plinth.plans import artist_load_jobs as L
 from plinth.plans import artist_reports as A
+from plinth.plans import artist_table_jobs as J
 from plinth.plans import comment_jobs as C
 from plinth.plans import file_jobs as FJ
 from plinth.plans import price_jobs as P
 from plinth.plans import regression_jobs as R
 from plinth.plans import stream_jobs as S
 
-TABLES = ["artists", "artist_lines", "regression_train", "regression_test", "comments", "price_lines"]
+TABLES = ["artists", "artist_lines", "artist_crawls", "regression_train", "regression_test", "comments", "price_lines"]
 
 CASES = [
     (A.top_tag_leaders, A.TOP_TAG_LEADERS_SQL),
@@ -30,6 +31,9 @@ CASES = [
     (A.top_artist_per_country, A.TOP_ARTIST_PER_COUNTRY_SQL),
     (A.top10_artists_per_country, A.TOP10_ARTISTS_PER_COUNTRY_SQL),
     (A.listeners_moments_by_country, A.LISTENER_MOMENTS_BY_COUNTRY_SQL),
+    (A.artists_latest_crawl, A.LATEST_CRAWL_SQL),
+    (J.artist_reports_job, J.ARTIST_REPORTS_SQL),
+    (J.artists_crawl_refresh, J.CRAWL_REFRESH_SQL),
     (L.artist_csv_parse_unquoted, L.UNQUOTED_PARSE_SQL),
     (L.artists_table_load, L.QUOTED_LOAD_SQL),
     (L.artists_load_rerun, L.QUOTED_LOAD_SQL),
@@ -55,6 +59,7 @@ CASES = [
     (R.ols_predict_batch_norms, R.OLS_PREDICT_BATCH_NORMS_SQL),
     (FJ.ols_fit_predict_job, R.OLS_PREDICT_TEST_SQL),
     (FJ.predictions_csv_sink, R.OLS_PREDICTION_LINES_SQL),
+    (R.regression_holdout_comparison, R.HOLDOUT_COMPARISON_SQL),
     (R.gd_ten_step_trace, R.TEN_STEP_TRACE_SQL),
     (R.gd_fit_weights, R.GD_FIT_SQL),
     (R.gd_fit_no_intercept, R.GD_FIT_NO_INTERCEPT_SQL),

@@ -11,6 +11,7 @@ from plinth.plans.stream_jobs import train_and_save_classifiers
 from plinth.sources.artist_export import ARTIST_COLUMNS, parse_artist_lines, reject_artist_lines
 from plinth.sources.price_feed import with_price
 from plinth.streaming import artist_ingest, comment_scoring, price_moments, tag_counts
+from plinth.streaming.common import BatchFolderSink, latest_rows
 
 
 def _write_chunks(df, folder, key, chunks, pieces):
@@ -102,3 +103,18 @@ def test_comment_scoring_equals_batch_scoring(spark, scratch_dir):
         ["comment_id", "label_name"])
     assert_rows_close(got.collect(), want.collect(), rel=1e-12)
     assert got.count() == 6 * comments.select("comment_id").distinct().count()
+
+
+def test_folded_batches_keep_every_key(spark, scratch_dir):
+    """A key last changed before the fold is still there, also when the
+    folding batch is replayed, and older folders are no longer read."""
+    root = os.path.join(scratch_dir, "folded")
+    sink = BatchFolderSink(root, ["k"], ["v"], fold_every=3)
+    now = {}
+    for n in range(8):
+        now |= {f"k{n}": n, "shared": n}
+        for _ in range(2 if n == 3 else 1):
+            sink(spark.createDataFrame([(f"k{n}", n), ("shared", n)], "k string, v int"), n)
+        got = latest_rows(spark, root, ["k"], ["v"], "k string, v int", fold_every=3)
+        assert dict(map(tuple, got.collect())) == now
+    assert spark.read.parquet(f"{root}/batch_id=6").count() == 8

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from plinth.operators import text as X
-from plinth.operators.classification import roc_auc
+from plinth.operators.classification import best_thresholds, roc_auc
 from plinth.operators.ranking import number_within_groups, running_totals
 from plinth.plans import comment_jobs as C
 
@@ -143,3 +144,20 @@ def test_skew_safe_numbering_matches_row_number(spark):
     sums = running_totals(df, ["g"], order, {"cv": F.col("v")}, num_chunks=5)
     exp = df.withColumn("cv", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, exp.collect()))
+
+
+def test_thresholds_equal_a_search_over_all_scores(spark):
+    rows = [("a", int(s * 7 % 3 == 0), s / 40) for s in range(30)] + [("a", 1, 0.1), ("a", 0, 0.1)]
+    rows += [("b", 1, 0.9), ("b", 0, 0.2)] + [("one class", 0, 0.3)] * 3
+    got = {r["label_name"]: tuple(r)[1:] for r in best_thresholds(
+        spark.createDataFrame(rows, "label_name string, label int, score double").repartition(3)).collect()}
+    for label in ("a", "b"):
+        pos = [s for n, y, s in rows if n == label and y == 1]
+        neg = [s for n, y, s in rows if n == label and y == 0]
+
+        def accuracy(t):
+            return Fraction(sum(s > t for s in pos), len(pos)) / 2 + Fraction(sum(s <= t for s in neg), len(neg)) / 2
+
+        best = max([0.5, *pos, *neg], key=lambda t: (accuracy(t), -t))
+        assert got[label] == pytest.approx((best, float(accuracy(0.5)), float(accuracy(best))))
+    assert got["one class"] == (0.5, None, None)
