@@ -112,54 +112,61 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+# Below, arrays hold one row for each feature and one column for each token or
+# lane, so that every operation runs along memory.
+
+
 def _run(w: Weights, symbols: np.ndarray, first: np.ndarray, h: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray, list]:
     """States before each token of a window, the state behind it, and what training needs of each step."""
-    states, steps = np.empty((*symbols.shape, HIDDEN), np.float32), []
-    inputs = w["x"][symbols] + w["b"]
+    states, steps = np.empty((HIDDEN, *symbols.shape), np.float32), []
+    inputs, u = w["x"] + w["b"], np.ascontiguousarray(w["u"].T)
     for t in range(len(symbols)):
-        h = h * ~first[t][:, None]
-        states[t] = h
-        mixed = h @ w["u"]
-        gates = _sigmoid(inputs[t, :, :2 * HIDDEN] + mixed[:, :2 * HIDDEN])
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(inputs[t, :, 2 * HIDDEN:] + r * mixed[:, 2 * HIDDEN:])
+        h = h * ~first[t]
+        states[:, t] = h
+        mixed, own = u @ h, np.ascontiguousarray(inputs.take(symbols[t], 0).T)
+        gates = _sigmoid(own[:2 * HIDDEN] + mixed[:2 * HIDDEN])
+        z, r = gates[:HIDDEN], gates[HIDDEN:]
+        new = np.tanh(own[2 * HIDDEN:] + r * mixed[2 * HIDDEN:])
         if keep:
-            steps.append((h, z, r, new, mixed[:, 2 * HIDDEN:]))
+            steps.append((h, z, r, new, mixed[2 * HIDDEN:]))
         h = new + z * (h - new)
     return states, h, steps
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms and values of the softmax of each column."""
+    x = x - x.max(0)
+    e = np.exp(x)
+    total = e.sum(0)
+    return x - np.log(total), e / total
 
 
 def _outputs(w: Weights, states: np.ndarray, symbols: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each symbol; with ``grads``, also the loss's slope at the states."""
-    kind, member = symbols // MEMBERS, symbols % MEMBERS
-    rows = np.arange(len(symbols))
-    classes = _log_softmax(states @ w["cw"] + w["cb"])
-    out, slope = classes[rows, kind], None
+    order = np.argsort(symbols.astype(np.int16), kind="stable")
+    kind, member = np.divmod(symbols[order], MEMBERS)
+    states, columns = states.take(order, 1), np.arange(len(symbols))
+    classes, d = _softmax(w["cw"].T @ states + w["cb"][:, None])
+    out, slope = classes[kind, columns], None
     if grads is not None:
-        d = np.exp(classes)
-        d[rows, kind] -= 1
-        grads["cw"], grads["cb"] = states.T @ d, d.sum(0)
-        slope = d @ w["cw"].T
-    order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        d[kind, columns] -= 1
+        grads["cw"], grads["cb"] = states @ d.T, d.sum(1)
+        slope = w["cw"] @ d
+    ends = np.searchsorted(kind, np.arange(CLASSES + 1))
     for c in range(CLASSES):
-        own = order[ends[c]:ends[c + 1]]
-        if not len(own):
+        own = slice(ends[c], ends[c + 1])
+        if ends[c] == ends[c + 1]:
             continue
-        members = _log_softmax(states[own] @ w["mw"][c] + w["mb"][c])
-        inner = np.arange(len(own))
-        out[own] += members[inner, member[own]]
+        members, d = _softmax(w["mw"][c].T @ states[:, own] + w["mb"][c][:, None])
+        inner = columns[:ends[c + 1] - ends[c]]
+        out[own] += members[member[own], inner]
         if grads is not None:
-            d = np.exp(members)
-            d[inner, member[own]] -= 1
-            grads["mw"][c], grads["mb"][c] = states[own].T @ d, d.sum(0)
-            slope[own] += d @ w["mw"][c].T
-    return out, slope
+            d[member[own], inner] -= 1
+            grads["mw"][c], grads["mb"][c] = states[:, own] @ d.T, d.sum(1)
+            slope[:, own] += w["mw"][c] @ d
+    back = np.empty_like(order)
+    back[order] = columns
+    return out[back], None if slope is None else slope.take(back, 1)
 
 
 def log_probabilities(w: Weights, documents: list[np.ndarray]) -> np.ndarray:
@@ -168,12 +175,12 @@ def log_probabilities(w: Weights, documents: list[np.ndarray]) -> np.ndarray:
         return np.zeros(0)
     lanes = Lanes.of(documents, 2 * _LANES)
     steps, width = lanes.symbols.shape
-    each, h = np.zeros((width, steps), np.float32), np.zeros((width, HIDDEN), np.float32)
-    for t in range(0, steps, 64):
-        end, live = min(t + 64, steps), int((lanes.lengths > t).sum())
+    each, h = np.zeros((width, steps), np.float32), np.zeros((HIDDEN, width), np.float32)
+    for t in range(0, steps, _WINDOW):
+        end, live = min(t + _WINDOW, steps), int((lanes.lengths > t).sum())
         symbols = lanes.symbols[t:end, :live].astype(np.int64)
-        states, h, _ = _run(w, symbols, lanes.first[t:end, :live], h[:live], False)
-        each[:live, t:end] = _outputs(w, states.reshape(-1, HIDDEN), symbols.reshape(-1))[0].reshape(end - t, live).T
+        states, h, _ = _run(w, symbols, lanes.first[t:end, :live], h[:, :live], False)
+        each[:live, t:end] = _outputs(w, states.reshape(HIDDEN, -1), symbols.reshape(-1))[0].reshape(end - t, live).T
     return np.array([each[column, at:at + len(d)].sum(dtype=np.float64) for (at, column), d in zip(lanes.place.tolist(), documents)])
 
 
@@ -183,31 +190,37 @@ def train(w: Weights, documents: list[np.ndarray], rate: float = 0.01, moments:
         return w
     w, lanes = {k: v.copy() for k, v in w.items()}, Lanes.of(documents)
     moments = moments if moments is not None else {}
-    h = np.zeros((lanes.symbols.shape[1], HIDDEN), np.float32)
+    h = np.zeros((HIDDEN, lanes.symbols.shape[1]), np.float32)
     for t in range(0, len(lanes.symbols), _WINDOW):
         live = int((lanes.lengths > t).sum())
         end = min(t + _WINDOW, len(lanes.symbols))
         symbols, first = lanes.symbols[t:end, :live].astype(np.int64), lanes.first[t:end, :live]
         inside = np.arange(t, end)[:, None] < lanes.lengths[:live]
-        states, h, steps = _run(w, symbols, first, h[:live], True)
+        states, h, steps = _run(w, symbols, first, h[:, :live], True)
         grads = {k: np.zeros(s, np.float32) for k, s in _SHAPES.items()}
         use = np.flatnonzero(inside)
-        flat = np.zeros((symbols.size, HIDDEN), np.float32)
-        flat[use] = _outputs(w, states.reshape(-1, HIDDEN)[use], symbols.reshape(-1)[use], grads)[1]
-        slope, back = flat.reshape(states.shape), np.zeros((live, HIDDEN), np.float32)
+        if len(use) == symbols.size:
+            slope = _outputs(w, states.reshape(HIDDEN, -1), symbols.reshape(-1), grads)[1]
+        else:
+            slope = np.zeros((HIDDEN, symbols.size), np.float32)
+            slope[:, use] = _outputs(w, states.reshape(HIDDEN, -1)[:, use], symbols.reshape(-1)[use], grads)[1]
+        slope, back = slope.reshape(states.shape), np.zeros((HIDDEN, live), np.float32)
         inputs = np.empty((*symbols.shape, 3 * HIDDEN), np.float32)
+        to_inputs, to_mixed = np.empty((2, 3 * HIDDEN, live), np.float32)
         for i in range(len(symbols) - 1, -1, -1):
             before, z, r, new, mixed = steps[i]
-            d_new = back * (1 - z) * (1 - new**2)
-            d_z, d_r = back * (before - new) * z * (1 - z), d_new * mixed * r * (1 - r)
-            inputs[i] = np.concatenate([d_z, d_r, d_new], 1)
-            to_mixed = np.concatenate([d_z, d_r, d_new * r], 1)
-            grads["u"] += before.T @ to_mixed
-            back = (back * z + to_mixed @ w["u"].T + slope[i]) * ~first[i][:, None]
-        order = np.argsort(symbols.reshape(-1), kind="stable")
+            d_new = back * (1 - z) * (1 - new * new)
+            to_inputs[:HIDDEN] = back * (before - new) * z * (1 - z)
+            to_inputs[HIDDEN:2 * HIDDEN] = d_new * mixed * r * (1 - r)
+            to_inputs[2 * HIDDEN:] = d_new
+            inputs[i] = to_inputs.T
+            to_mixed[:2 * HIDDEN], to_mixed[2 * HIDDEN:] = to_inputs[:2 * HIDDEN], d_new * r
+            grads["u"] += before @ to_mixed.T
+            back = (back * z + w["u"] @ to_mixed + slope[:, i]) * ~first[i]
+        order = np.argsort(symbols.reshape(-1).astype(np.int16), kind="stable")
         seen, at = np.unique(symbols.reshape(-1)[order], return_index=True)
-        grads["x"][seen] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], at, 0)
-        grads["b"] = inputs.sum((0, 1))
+        grads["x"][seen] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN).take(order, 0), at, 0)
+        grads["b"] = grads["x"].sum(0)
         moments["n"] = n = moments.get("n", 0) + 1
         for k, g in grads.items():
             g = g / max(1, len(use))
@@ -235,6 +248,11 @@ class Vocabulary:
         own[-1] = REST
         return own
 
+    @property
+    def named(self) -> dict[bytes, int]:
+        """The words that have a symbol of their own, with it: a short list, quick to look words up in."""
+        return {word: i + FIRST_WORD for word, i in self.number.items() if i + FIRST_WORD < CLASSES * MEMBERS}
+
     @property
     def symbol_counts(self) -> np.ndarray:
         own = np.zeros(CLASSES * MEMBERS)
@@ -272,16 +290,17 @@ def read_vocabulary(counts: DataFrame, documents: int, common: int = COMMON_WORD
 def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column, rounds: tuple[float, ...] = ROUNDS) -> Weights:
     """Train on all of ``texts``, each text in one round; ``order`` is a hash that deals them out."""
     w = first_weights(vocabulary.symbol_counts)
+    named = vocabulary.named
     dealt = texts.select("text", (F.pmod(order, F.lit(1 << 20)) / (1 << 20)).alias("_u"))
     low = 0.0
     for i, share in enumerate(rounds):
         high = 2.0 if i == len(rounds) - 1 else low + share
 
         def run(parts: Iterator[pd.DataFrame], start: Weights = w, rate: float = 0.01 / (1 + i)) -> Iterator[pd.DataFrame]:
-            symbols, own, tokens, moments, docs, size = vocabulary.symbols, start, 0, {}, [], 0
+            own, tokens, moments, docs, size = start, 0, {}, [], 0
             for part in parts:
                 for text in part["text"]:
-                    own_symbols = np.append(symbols[vocabulary.numbers(split_words(text))], END)
+                    own_symbols = np.array([*map(named.get, split_words(text), repeat(REST)), END], np.int16)
                     docs += np.split(own_symbols, range(_TRAINED_AT_ONCE, len(own_symbols), _TRAINED_AT_ONCE))
                     size += len(own_symbols)
                     if size > _WORDS_AT_ONCE:
