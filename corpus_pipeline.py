@@ -33,12 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    # Rows may repeat a doc_id; one of them stays.
-    return kept.dropDuplicates(["doc_id"])
+    """One row of each group of near-duplicates: that with the smallest doc_id.
+
+    Rows are told apart by a key of their own, as a doc_id may be null or
+    repeated.  A row without doc_id stays only if its group has no other.
+    """
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = near_duplicates(keyed.select(order.alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id.row") == F.col("component_id.row")).select(F.col("doc_id.row").alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

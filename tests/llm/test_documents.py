@@ -290,3 +290,13 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, tmp_path_factory):
         assert out.columns == docs.columns or name == "packing"
         docs = spark.createDataFrame(out.collect(), out.schema)
         assert docs.count() > 0
+
+
+def test_near_copies_keep_one_row_of_each_group(spark):
+    import corpus_pipeline
+
+    one, two, three, four = (prose(i, 60) for i in range(50, 54))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, four), (8, four), (None, four), (9, "a b c"), (9, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert Counter(got) == Counter([(None, one), (None, two), (7, three), (7, four), (9, "a b c")])
