@@ -40,17 +40,20 @@ class TextEncoder:
 
     A byte-level tokenizer joins nothing across the blank or line end before a
     word, so a word has the same ids wherever it stands behind one.  Texts
-    with other white space, and tokenizers of other kinds, are encoded whole.
+    with other white space or with one of the tokenizer's added tokens, such
+    as ``<|endoftext|>``, are encoded whole, and so are all texts if the
+    tokenizer is of another kind.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
+        self.added = [t["content"] for t in spec.get("added_tokens") or []]
         self.line_end = self.whole("\n")
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and len(self.line_end) == 4
-                        and not before.get("add_prefix_space") and not spec.get("normalizer"))
+                        and not before.get("add_prefix_space") and not spec.get("normalizer")
+                        and not any("\n" in t for t in self.added))
         # Words met since the last change of generations, and those met in the one before.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -86,6 +89,8 @@ class TextEncoder:
 
     def _words(self, text: str) -> list[str] | None:
         """Words in order, those at the start of a line with the line end before them."""
+        if any(t in text for t in self.added):
+            return None
         text = "\n" + text
         if any(x in text for x in ("  ", "\n\n", " \n", "\n ")) or text[-1] in " \n" or _OTHER_SPACES.search(text):
             return None

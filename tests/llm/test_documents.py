@@ -11,6 +11,7 @@ import pyarrow.fs as fs
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from plinth.llm.boosted_rules import fit_trees, quality_verdict
 from plinth.llm.components import connected_components
@@ -110,6 +111,16 @@ def test_encoder_equals_the_whole_text(spark):
     assert list(encoder(odd)) == [encoder.whole(t) for t in odd]
 
 
+def test_added_tokens_keep_their_ids(spark):
+    spec = read_tokenizer(spark)
+    plain, encoder = Tokenizer.from_str(spec), TextEncoder(spec)
+    # Made up for the test: texts that spell out the tokenizer's end mark.
+    marked = ["a b<|endoftext|>c d", "<|endoftext|>", "one <|endoftext|> two", "<|endoftext|", prose(2, 50), "a\nb <|endoftext|>\nc"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(marked)]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in marked]
+    assert got[1] == [plain.token_to_id("<|endoftext|>")]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [2**32 - 1, 0, 5], list(range(1300)), [3] * 512 + [50_000] * 3])
 def test_blocks_round_trip(ids):
     data, table = pack_blocks(np.array(ids, "<u4"))
