@@ -10,6 +10,7 @@ then numbered within their length and take their places in parallel.
 from __future__ import annotations
 
 from collections import defaultdict
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -47,19 +48,73 @@ def _shift(bins: Bins, pattern: tuple[int, ...], n: int) -> None:
         del bins[pattern]
 
 
-def _better(a: tuple[int, ...], b: tuple[int, ...], gap: int) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
-    """What ``a`` gives and gets so that the fuller ``b`` gains most, at most ``gap``:
-    a move, a one-for-one or a two-for-one exchange."""
-    own, back = np.array(a), np.array([0, *sorted(set(b))])
-    first, second = np.triu_indices(len(a), 1)
-    gains = np.concatenate([own, own[first] + own[second]])[:, None] - back
-    gains[len(a):, 0] = 0
-    gains[gains > gap] = 0
-    k, m = np.unravel_index(int(gains.argmax()), gains.shape)
-    if gains[k, m] <= 0:
+def _gives(pattern: tuple[int, ...]) -> dict[int, tuple[int, ...]]:
+    """One or two pieces of a sequence for each length that they can have together."""
+    kinds = sorted(set(pattern))
+    pairs = {x + y: (x, y) for i, x in enumerate(kinds) for y in kinds[i:] if x != y or pattern.count(x) > 1}
+    return pairs | {x: (x,) for x in kinds}
+
+
+def _exchange(a: tuple[int, ...], b: tuple[int, ...], gap: int) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """What ``a`` gives and gets so that ``b`` gains most, at most ``gap``."""
+    gives, backs = _gives(a), [0, *sorted(set(b))]
+    _, total, back = max((s - m, s, m) for s in gives for m in backs if s - m <= gap)
+    return gives[total], (back,) if back else ()
+
+
+class _Underfull:
+    """The underfull patterns, with what each can give and take as bits for lengths.
+
+    A sequence can take a length if it has room for it once it gives nothing
+    or one piece back, and is fuller afterwards.
+    """
+
+    def __init__(self, capacity: int):
+        self.capacity, self.words = capacity, capacity // 64 + 1
+        self.slot: dict[tuple[int, ...], int] = {}
+        self.patterns: list[tuple[int, ...] | None] = []
+        self.free: list[int] = []
+        self._grow(256)
+
+    def _grow(self, n: int) -> None:
+        old = len(self.patterns)
+        self.free += range(n - 1, old - 1, -1)
+        self.patterns += [None] * (n - old)
+        bits, fill = np.zeros((2, n, self.words), np.uint64), np.full(n, -1)
+        if old:
+            bits[:, :old], fill[:old] = self.bits, self.fill
+        self.bits, self.fill = bits, fill
+
+    def add(self, pattern: tuple[int, ...]) -> None:
+        if not self.free:
+            self._grow(2 * len(self.patterns))
+        at = self.slot[pattern] = self.free.pop()
+        gap = self.capacity - sum(pattern)
+        give = sum(1 << s for s in _gives(pattern))
+        take = 0
+        for back in {0, *pattern}:
+            take |= ((1 << gap) - 1) << (back + 1)
+        for kind, value in enumerate((give, take)):
+            self.bits[kind, at] = np.frombuffer(value.to_bytes(8 * self.words, "little"), "<u8")
+        self.patterns[at], self.fill[at] = pattern, sum(pattern)
+
+    def remove(self, pattern: tuple[int, ...]) -> None:
+        at = self.slot.pop(pattern)
+        self.bits[:, at], self.fill[at], self.patterns[at] = 0, -1, None
+        self.free.append(at)
+
+    def partner(self, pattern: tuple[int, ...], alone: bool) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
+        """A giver and a taker at least as full, one of which is ``pattern``; ``alone`` if it has no second sequence."""
+        at = self.slot[pattern]
+        takers = (self.bits[1] & self.bits[0, at]).any(1) & (self.fill >= self.fill[at])
+        takers[at] &= not alone
+        if takers.any():
+            return pattern, self.patterns[int(np.where(takers, self.fill, -1).argmax())]
+        givers = (self.bits[0] & self.bits[1, at]).any(1) & (self.fill <= self.fill[at])
+        givers[at] = False
+        if givers.any():
+            return self.patterns[int(np.where(givers, self.fill, self.capacity).argmin())], pattern
         return None
-    give = (a[k],) if k < len(a) else (a[first[k - len(a)]], a[second[k - len(a)]])
-    return give, (int(back[m]),) if m else ()
 
 
 def _without(pattern: tuple[int, ...], gone: tuple[int, ...]) -> list[int]:
@@ -69,40 +124,55 @@ def _without(pattern: tuple[int, ...], gone: tuple[int, ...]) -> list[int]:
     return rest
 
 
-def local_search(bins: Bins, capacity: int, tries: int = 5_000) -> Bins:
+def local_search(bins: Bins, capacity: int) -> Bins:
     """Move and exchange pieces between underfull sequences while the sum of
     squared fills grows, which drains the emptiest ones until they are gone.
 
-    Ends when no exchange helps, when no packing could use fewer sequences, or
-    after ``tries`` pairs of patterns have been looked at.
+    A sequence gives one or two pieces to one at least as full, for none or
+    one.  Ends when no such exchange is left, or when no packing could use
+    fewer sequences.  A pattern that found no partner is looked at again only
+    from the side of patterns that are new since.
     """
     bins = dict(bins)
     fewest = -(-sum(sum(p) * n for p, n in bins.items()) // capacity)
     total = sum(bins.values())
-    while total > fewest and tries > 0:
-        under = sorted((p for p in bins if sum(p) < capacity), key=lambda p: (sum(p), p))
-        found = None
-        for i, a in enumerate(under):
-            for b in reversed(under[i if bins[a] > 1 else i + 1:]):
-                tries -= 1
-                if found := _better(a, b, capacity - sum(b)):
-                    break
-                if tries <= 0:
-                    break
-            if found or tries <= 0:
-                break
+    under = _Underfull(capacity)
+    waiting: list[tuple[int, tuple[int, ...]]] = []
+
+    def change(pattern: tuple[int, ...], n: int) -> None:
+        before = bins.get(pattern, 0)
+        _shift(bins, pattern, n)
+        if sum(pattern) == capacity:
+            return
+        if not before:
+            under.add(pattern)
+        if pattern not in bins:
+            under.remove(pattern)
+        elif n > 0 and before < 2:
+            heappush(waiting, (sum(pattern), pattern))
+
+    for pattern in bins:
+        if sum(pattern) < capacity:
+            under.add(pattern)
+            waiting.append((sum(pattern), pattern))
+    heapify(waiting)
+    while waiting and total > fewest:
+        pattern = waiting[0][1]
+        found = under.partner(pattern, bins[pattern] < 2) if pattern in bins else None
         if not found:
-            break
-        give, back = found
+            heappop(waiting)
+            continue
+        a, b = found
+        give, back = _exchange(a, b, capacity - sum(b))
         n = bins[a] // 2 if a == b else min(bins[a], bins[b])
-        _shift(bins, a, -n)
-        _shift(bins, b, -n)
+        change(a, -n)
+        change(b, -n)
         rest = tuple(sorted([*_without(a, give), *back], reverse=True))
         if rest:
-            _shift(bins, rest, n)
+            change(rest, n)
         else:
             total -= n
-        _shift(bins, tuple(sorted([*_without(b, back), *give], reverse=True)), n)
+        change(tuple(sorted([*_without(b, back), *give], reverse=True)), n)
     return bins
 
 

@@ -174,6 +174,20 @@ def test_local_search_empties_bins():
     assert sum(local_search({(5, 3): 1, (5, 4): 1, (3,): 1, (4,): 1}, 12).values()) == 2
 
 
+def test_local_search_leaves_no_exchange():
+    lengths = np.random.default_rng(1).normal(500, 120, 20_000).clip(1, 1024).astype(int)
+    before = best_fit(dict(Counter(lengths.tolist())), 1024)
+    after = local_search(before, 1024)
+    assert Counter({x: sum(p.count(x) * n for p, n in after.items()) for x in set(lengths.tolist())}) == Counter(lengths.tolist())
+    assert math.ceil(lengths.sum() / 1024) < sum(after.values()) < sum(before.values())
+    under = [p for p in after if sum(p) < 1024]
+    gives = {p: {*p, *(p[i] + p[j] for i in range(len(p)) for j in range(i))} for p in under}
+    for a in under:
+        for b in under:
+            if sum(a) <= sum(b) and (a != b or after[a] > 1):
+                assert not any(0 < x - y <= 1024 - sum(b) for x in gives[a] for y in (0, *b))
+
+
 def test_simhash_by_hand():
     text = "A b\tC d"
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("a b c", "b c d")]
