@@ -3,9 +3,12 @@
 Every token is predicted from all tokens before it in its document: the
 network's state is carried from window to window and reset only where a
 document begins.  The output softmax has two steps, the class and then the
-member of the class.  The 254 most frequent words and the end of a document
-are members of their own; all other words share one, and within it each has
-the probability of its smoothed count.
+member of the class.  Both grow with the cube root of the number of different
+words in training, so the network's symbols grow faster than the work for one
+token.  Three quarters of the symbols are the end of a document and the most
+frequent words.  All other words, new ones too, are dealt to the last quarter
+by their hash: they change the state and are predicted from it like any
+symbol, and within a symbol each has the probability of its smoothed count.
 
 Counts come from all training documents.  The network is trained on all of
 them too: each task trains on its own documents by backpropagation through
@@ -14,6 +17,7 @@ windows of 16 tokens, and the tasks' weights are averaged after each round.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,18 +32,19 @@ from pyspark.sql import functions as F
 
 from plinth.llm.staging import staged
 
-CLASSES, MEMBERS, HIDDEN = 16, 16, 16
-REST, END, FIRST_WORD = 0, 1, 2
+HIDDEN, LEAST_SIDE = 16, 16
+END, FIRST_WORD = 0, 1
 #: Counts of this many most frequent words go to every task; other words' counts are joined.
 COMMON_WORDS = 131_072
 #: Shares of the training documents in the rounds between which weights are averaged.
 ROUNDS = (1 / 16, 3 / 16, 12 / 16)
 _WINDOW, _LANES = 16, 256
+_STATES_AT_ONCE, _SCORED_AT_ONCE = 2048, 16_384
 _WORDS_AT_ONCE = 1_000_000
 #: Longer documents are trained on in parts of this many tokens, so that lanes stay even; scoring never cuts.
 _TRAINED_AT_ONCE = 2048
-_SHAPES = {"x": (CLASSES * MEMBERS, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "b": (3 * HIDDEN,),
-           "cw": (HIDDEN, CLASSES), "cb": (CLASSES,), "mw": (CLASSES, HIDDEN, MEMBERS), "mb": (CLASSES, MEMBERS)}
+#: Weights that leave a task in one row.
+_VALUES_AT_ONCE = 1 << 14
 
 Weights = dict[str, np.ndarray]
 
@@ -68,10 +73,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def first_weights(counts: np.ndarray, seed: int = 5) -> Weights:
-    """Small random weights; output biases that give each symbol its share of ``counts``."""
+    """Small random weights; output biases that give each symbol its share of ``counts``, which has a row for each class."""
     rng = np.random.default_rng(seed)
-    w = {k: rng.normal(0, 0.1, s).astype(np.float32) for k, s in _SHAPES.items()}
-    share = (counts.reshape(CLASSES, MEMBERS) + 0.01) / (counts.sum() + 0.01 * counts.size)
+    classes, members = counts.shape
+    shapes = {"x": (counts.size, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "b": (3 * HIDDEN,),
+              "cw": (HIDDEN, classes), "cb": (classes,), "mw": (classes, HIDDEN, members), "mb": (classes, members)}
+    w = {k: rng.normal(0, 0.1, s).astype(np.float32) for k, s in shapes.items()}
+    share = (counts + 0.01) / (counts.sum() + 0.01 * counts.size)
     w["cb"], w["mb"] = np.log(share.sum(1)).astype(np.float32), np.log(share / share.sum(1, keepdims=True)).astype(np.float32)
     w["b"][:] = 0
     return w
@@ -96,7 +104,7 @@ class Lanes:
             filled[lane] += len(documents[d])
         order = np.argsort(-filled, kind="stable")
         steps = int(filled.max())
-        symbols, first = np.zeros((steps, lanes), np.int16), np.zeros((steps, lanes), bool)
+        symbols, first = np.zeros((steps, lanes), np.int32), np.zeros((steps, lanes), bool)
         place = np.zeros((len(documents), 2), np.int64)
         for column, lane in enumerate(order):
             at = 0
@@ -108,6 +116,11 @@ class Lanes:
         return cls(symbols, first, filled[order], place)
 
 
+def _sorted_order(numbers: np.ndarray, below: int) -> np.ndarray:
+    """The order that sorts ``numbers``; short integers are sorted in linear time."""
+    return np.argsort(numbers.astype(np.uint16) if below <= 1 << 16 else numbers, kind="stable")
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -119,11 +132,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _run(w: Weights, symbols: np.ndarray, first: np.ndarray, h: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray, list]:
     """States before each token of a window, the state behind it, and what training needs of each step."""
     states, steps = np.empty((HIDDEN, *symbols.shape), np.float32), []
-    inputs, u = w["x"] + w["b"], np.ascontiguousarray(w["u"].T)
+    bias, u = w["b"][:, None], np.ascontiguousarray(w["u"].T)
     for t in range(len(symbols)):
         h = h * ~first[t]
         states[:, t] = h
-        mixed, own = u @ h, np.ascontiguousarray(inputs.take(symbols[t], 0).T)
+        mixed, own = u @ h, np.ascontiguousarray(w["x"].take(symbols[t], 0).T)
+        own += bias
         gates = _sigmoid(own[:2 * HIDDEN] + mixed[:2 * HIDDEN])
         z, r = gates[:HIDDEN], gates[HIDDEN:]
         new = np.tanh(own[2 * HIDDEN:] + r * mixed[2 * HIDDEN:])
@@ -133,40 +147,53 @@ def _run(w: Weights, symbols: np.ndarray, first: np.ndarray, h: np.ndarray, keep
     return states, h, steps
 
 
-def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithms and values of the softmax of each column."""
-    x = x - x.max(0)
-    e = np.exp(x)
-    total = e.sum(0)
-    return x - np.log(total), e / total
+def _softmax(w: np.ndarray, bias: np.ndarray, states: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, ...]:
+    """Natural log-probability of the ``chosen`` output of each state; to ``learn``, also the
+    loss's slopes at the states, the weights and the bias.  Works in blocks that fit the processor's cache."""
+    out, slope = np.empty(len(chosen), np.float32), np.empty_like(states) if learn else None
+    at_w, at_bias = (np.zeros_like(w), np.zeros_like(bias)) if learn else (None, None)
+    for i in range(0, len(chosen), _STATES_AT_ONCE):
+        own, row = states[:, i:i + _STATES_AT_ONCE], chosen[i:i + _STATES_AT_ONCE]
+        columns = np.arange(len(row))
+        x = w.T @ own
+        x += bias[:, None]
+        x -= x.max(0)
+        picked = x[row, columns]
+        np.exp(x, out=x)
+        total = x.sum(0)
+        out[i:i + len(row)] = picked - np.log(total)
+        if learn:
+            x /= total
+            x[row, columns] -= 1
+            slope[:, i:i + len(row)] = w @ x
+            at_w += own @ x.T
+            at_bias += x.sum(1)
+    return out, slope, at_w, at_bias
 
 
 def _outputs(w: Weights, states: np.ndarray, symbols: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each symbol; with ``grads``, also the loss's slope at the states."""
-    order = np.argsort(symbols.astype(np.int16), kind="stable")
-    kind, member = np.divmod(symbols[order], MEMBERS)
-    states, columns = states.take(order, 1), np.arange(len(symbols))
-    classes, d = _softmax(w["cw"].T @ states + w["cb"][:, None])
-    out, slope = classes[kind, columns], None
-    if grads is not None:
-        d[kind, columns] -= 1
-        grads["cw"], grads["cb"] = states @ d.T, d.sum(1)
-        slope = w["cw"] @ d
-    ends = np.searchsorted(kind, np.arange(CLASSES + 1))
-    for c in range(CLASSES):
+    n_classes, n_members = w["mb"].shape
+    learn = grads is not None
+    kind, member = np.divmod(symbols, n_members)
+    order = _sorted_order(kind, n_classes)
+    kind, member, states = kind[order], member[order], states.take(order, 1)
+    out, slope, *at_class = _softmax(w["cw"], w["cb"], states, kind, learn)
+    if learn:
+        grads["cw"], grads["cb"] = at_class
+    ends = np.searchsorted(kind, np.arange(n_classes + 1)).tolist()
+    for c in range(n_classes):
         own = slice(ends[c], ends[c + 1])
         if ends[c] == ends[c + 1]:
             continue
-        members, d = _softmax(w["mw"][c].T @ states[:, own] + w["mb"][c][:, None])
-        inner = columns[:ends[c + 1] - ends[c]]
-        out[own] += members[member[own], inner]
-        if grads is not None:
-            d[member[own], inner] -= 1
-            grads["mw"][c], grads["mb"][c] = states[:, own] @ d.T, d.sum(1)
-            slope[:, own] += w["mw"][c] @ d
+        logs, more, *at_member = _softmax(w["mw"][c], w["mb"][c], states[:, own], member[own], learn)
+        out[own] += logs
+        if learn:
+            grads["mw"][c], grads["mb"][c] = at_member
+            slope[:, own] += more
     back = np.empty_like(order)
-    back[order] = columns
-    return out[back], None if slope is None else slope.take(back, 1)
+    back[order] = np.arange(len(order))
+    return out[back], slope.take(back, 1) if learn else None
 
 
 def log_probabilities(w: Weights, documents: list[np.ndarray]) -> np.ndarray:
@@ -176,8 +203,11 @@ def log_probabilities(w: Weights, documents: list[np.ndarray]) -> np.ndarray:
     lanes = Lanes.of(documents, 2 * _LANES)
     steps, width = lanes.symbols.shape
     each, h = np.zeros((width, steps), np.float32), np.zeros((HIDDEN, width), np.float32)
-    for t in range(0, steps, _WINDOW):
-        end, live = min(t + _WINDOW, steps), int((lanes.lengths > t).sum())
+    end = 0
+    while end < steps:
+        # The fewer lanes are left, the longer the window, so that each has work for all classes.
+        t, live = end, int((lanes.lengths > end).sum())
+        end = min(t + max(_WINDOW, _SCORED_AT_ONCE // live), steps)
         symbols = lanes.symbols[t:end, :live].astype(np.int64)
         states, h, _ = _run(w, symbols, lanes.first[t:end, :live], h[:, :live], False)
         each[:live, t:end] = _outputs(w, states.reshape(HIDDEN, -1), symbols.reshape(-1))[0].reshape(end - t, live).T
@@ -190,6 +220,8 @@ def train(w: Weights, documents: list[np.ndarray], rate: float = 0.01, moments:
         return w
     w, lanes = {k: v.copy() for k, v in w.items()}, Lanes.of(documents)
     moments = moments if moments is not None else {}
+    for k, v in w.items():
+        moments.setdefault(k, (np.zeros_like(v), np.zeros_like(v)))
     h = np.zeros((HIDDEN, lanes.symbols.shape[1]), np.float32)
     for t in range(0, len(lanes.symbols), _WINDOW):
         live = int((lanes.lengths > t).sum())
@@ -197,7 +229,7 @@ def train(w: Weights, documents: list[np.ndarray], rate: float = 0.01, moments:
         symbols, first = lanes.symbols[t:end, :live].astype(np.int64), lanes.first[t:end, :live]
         inside = np.arange(t, end)[:, None] < lanes.lengths[:live]
         states, h, steps = _run(w, symbols, first, h[:, :live], True)
-        grads = {k: np.zeros(s, np.float32) for k, s in _SHAPES.items()}
+        grads = {k: np.zeros_like(v) for k, v in w.items() if k != "x"}
         use = np.flatnonzero(inside)
         if len(use) == symbols.size:
             slope = _outputs(w, states.reshape(HIDDEN, -1), symbols.reshape(-1), grads)[1]
@@ -217,64 +249,88 @@ def train(w: Weights, documents: list[np.ndarray], rate: float = 0.01, moments:
             to_mixed[:2 * HIDDEN], to_mixed[2 * HIDDEN:] = to_inputs[:2 * HIDDEN], d_new * r
             grads["u"] += before @ to_mixed.T
             back = (back * z + w["u"] @ to_mixed + slope[:, i]) * ~first[i]
-        order = np.argsort(symbols.reshape(-1).astype(np.int16), kind="stable")
+        order = _sorted_order(symbols.reshape(-1), len(w["x"]))
         seen, at = np.unique(symbols.reshape(-1)[order], return_index=True)
-        grads["x"][seen] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN).take(order, 0), at, 0)
+        grads["x"] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN).take(order, 0), at, 0)
         grads["b"] = grads["x"].sum(0)
         moments["n"] = n = moments.get("n", 0) + 1
         for k, g in grads.items():
+            # Only symbols of this window have a slope at the inputs.
+            rows = seen if k == "x" else slice(None)
             g = g / max(1, len(use))
-            m, s = moments.get(k, (0, 0))
-            moments[k] = m, s = 0.9 * m + 0.1 * g, 0.99 * s + 0.01 * g**2
-            w[k] -= (rate * m / (1 - 0.9**n) / (np.sqrt(s / (1 - 0.99**n)) + 1e-6)).astype(np.float32)
+            first_moment, second_moment = moments[k]
+            first_moment[rows] = m = 0.9 * first_moment[rows] + 0.1 * g
+            second_moment[rows] = v = 0.99 * second_moment[rows] + 0.01 * g**2
+            w[k][rows] -= (rate / (1 - 0.9**n)) * m / (np.sqrt(v / (1 - 0.99**n)) + 1e-6)
     return w
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """Spark's ``xxhash64`` of each word."""
+    return np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64)
+
+
+def network_side(distinct: int) -> int:
+    """Classes, and members of each, for so many different words."""
+    return max(LEAST_SIDE, math.ceil(distinct ** (1 / 3)))
+
+
 @dataclass
 class Vocabulary:
-    """Counts over the training tokens, and what the commonest words are to the model."""
+    """Counts over the training tokens, and what each word is to the model.
+
+    ``symbols`` has the model's symbol of each common word.  ``shared_counts``
+    and ``shared_words`` tell how many tokens and different words share each
+    of the last symbols.
+    """
 
     number: dict[bytes, int]
     counts: np.ndarray
     ends: int
     tokens: int
     distinct: int
+    symbols: np.ndarray
+    shared_counts: np.ndarray
+    shared_words: np.ndarray
 
     @property
-    def symbols(self) -> np.ndarray:
-        """The model's symbol for each common word and, last, for any other."""
-        own = np.arange(len(self.counts) + 1) + FIRST_WORD
-        own[own >= CLASSES * MEMBERS] = REST
-        own[-1] = REST
-        return own
-
-    @property
-    def named(self) -> dict[bytes, int]:
-        """The words that have a symbol of their own, with it: a short list, quick to look words up in."""
-        return {word: i + FIRST_WORD for word, i in self.number.items() if i + FIRST_WORD < CLASSES * MEMBERS}
+    def first_shared(self) -> int:
+        return network_side(self.distinct) ** 2 - len(self.shared_counts)
 
     @property
     def symbol_counts(self) -> np.ndarray:
-        own = np.zeros(CLASSES * MEMBERS)
-        words = self.counts[:CLASSES * MEMBERS - FIRST_WORD]
+        """Training tokens of each symbol, a row for each class."""
+        side = network_side(self.distinct)
+        own = np.zeros(side * side)
+        words = self.counts[:self.first_shared - FIRST_WORD]
         own[FIRST_WORD:FIRST_WORD + len(words)] = words
         own[END] = self.ends
-        own[REST] = self.tokens - own.sum()
-        return own
+        own[self.first_shared:] = self.shared_counts
+        return own.reshape(side, side)
 
     @property
-    def rest_mass(self) -> float:
-        """Smoothed count of all words that share one symbol, with one place for unseen words."""
-        named = min(len(self.counts), CLASSES * MEMBERS - FIRST_WORD)
-        return self.symbol_counts[REST] + self.distinct - named - (self.ends > 0) + 1
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+    def shared_logs(self) -> np.ndarray:
+        """For each symbol, log10 of the smoothed count of its words, with one place for unseen ones; 0 if it has one word."""
+        return np.append(np.zeros(self.first_shared), np.log10(self.shared_counts + self.shared_words + 1))
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each common word, -1 for others; the symbols, with the end behind them; the hashes of the others."""
+        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+        symbols = np.full(len(words) + 1, END, np.int32)
+        rare = np.flatnonzero(numbers < 0)
+        hashes = _hashes([words[i] for i in rare.tolist()])
+        if len(self.symbols):
+            symbols[:-1] = self.symbols[numbers]
+        symbols[rare] = self.first_shared + hashes % len(self.shared_counts)
+        return numbers, symbols, hashes
 
 
 def read_vocabulary(counts: DataFrame, documents: int, common: int = COMMON_WORDS) -> Vocabulary:
-    """Totals, and the words that are as frequent as at most ``common`` words are."""
+    """Totals, and the words that are as frequent as at most ``common`` words are, or more if the network has more symbols."""
     total = counts.agg(F.count(F.lit(1)), F.sum("n")).first()
+    distinct = total[0] + (documents > 0)
+    symbols = network_side(distinct) ** 2
+    common = max(common, symbols)
     # How many words have each count: a short list, from which the least count to take follows.
     least, taken = 1, 0
     for r in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
@@ -283,14 +339,24 @@ def read_vocabulary(counts: DataFrame, documents: int, common: int = COMMON_WORD
             least = r["n"] + 1
             break
     top = sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
-    return Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)}, np.array([r["n"] for r in top], np.int64),
-                      documents, (total[1] or 0) + documents, total[0] + (documents > 0))
+    words, n = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top], np.int64)
+    shared = symbols // 4
+    named = symbols - shared - FIRST_WORD
+    place = _hashes(words) % shared
+    numbers = np.arange(len(words)) + FIRST_WORD
+    numbers[named:] = symbols - shared + place[named:]
+    # All words by their hash, without those that have a symbol of their own.
+    sums = np.zeros((2, shared), np.int64)
+    for r in counts.groupBy(F.pmod(F.xxhash64("word"), F.lit(shared)).alias("at")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        sums[:, r["at"]] = r["n"], r["words"]
+    np.subtract.at(sums[0], place[:named], n[:named])
+    np.subtract.at(sums[1], place[:named], 1)
+    return Vocabulary({w: i for i, w in enumerate(words)}, n, documents, (total[1] or 0) + documents, distinct, numbers, *sums)
 
 
 def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column, rounds: tuple[float, ...] = ROUNDS) -> Weights:
     """Train on all of ``texts``, each text in one round; ``order`` is a hash that deals them out."""
     w = first_weights(vocabulary.symbol_counts)
-    named = vocabulary.named
     dealt = texts.select("text", (F.pmod(order, F.lit(1 << 20)) / (1 << 20)).alias("_u"))
     low = 0.0
     for i, share in enumerate(rounds):
@@ -300,29 +366,36 @@ def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column,
             own, tokens, moments, docs, size = start, 0, {}, [], 0
             for part in parts:
                 for text in part["text"]:
-                    own_symbols = np.array([*map(named.get, split_words(text), repeat(REST)), END], np.int16)
+                    own_symbols = vocabulary.encode(split_words(text))[1]
                     docs += np.split(own_symbols, range(_TRAINED_AT_ONCE, len(own_symbols), _TRAINED_AT_ONCE))
                     size += len(own_symbols)
                     if size > _WORDS_AT_ONCE:
                         own, tokens, docs, size = train(own, docs, rate, moments), tokens + size, [], 0
             own, tokens = train(own, docs, rate, moments), tokens + size
             if tokens:
-                values = np.concatenate([own[k].reshape(-1) for k in _SHAPES])
-                yield pd.DataFrame({"at": np.arange(len(values)), "value": values.astype(float) * tokens, "tokens": tokens})
+                values = np.concatenate([own[k].reshape(-1) for k in start])
+                starts = range(0, len(values), _VALUES_AT_ONCE)
+                yield pd.DataFrame({"at": starts, "value": [values[i:i + _VALUES_AT_ONCE].tobytes() for i in starts], "tokens": tokens})
 
         rows = (dealt.where((F.col("_u") >= low) & (F.col("_u") < high)).select("text")
-                .mapInPandas(run, "at int, value double, tokens long")
-                .groupBy("at").agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas())
+                .mapInPandas(run, "at int, value binary, tokens long")
+                .groupBy("at").applyInPandas(_average, "at int, value binary").collect())
         low = high
-        if len(rows):
-            values, at = rows.sort_values("at")["value"].to_numpy(np.float32), 0
-            w = {}
-            for k, shape in _SHAPES.items():
-                w[k] = values[at:at + int(np.prod(shape))].reshape(shape).copy()
+        if rows:
+            values, at = np.frombuffer(b"".join(r["value"] for r in sorted(rows, key=lambda r: r["at"])), np.float32), 0
+            shapes, w = {k: v.shape for k, v in w.items()}, {}
+            for k, shape in shapes.items():
+                w[k] = values[at:at + math.prod(shape)].reshape(shape).copy()
                 at += w[k].size
     return w
 
 
+def _average(part: pd.DataFrame) -> pd.DataFrame:
+    """The tasks' values for the same weights, each task counted by its tokens."""
+    total = sum(np.frombuffer(v, np.float32).astype(float) * n for v, n in zip(part["value"], part["tokens"]))
+    return pd.DataFrame({"at": part["at"].iloc[:1], "value": [(total / part["tokens"].sum()).astype(np.float32).tobytes()]})
+
+
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Train on the documents that are not ``held_out`` and score all of them.
 
@@ -338,20 +411,20 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     weights = fit_recurrent_model(training, vocabulary, F.xxhash64("doc_id"))
     common_logs = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
 
-    @F.pandas_udf("n_tokens long, n_common long, logs double, rest_logs double, n_rest long, model double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_common long, logs double, shared_logs double, model double, rare array<long>")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        symbols = vocabulary.symbols
+        shared_logs, first_shared = vocabulary.shared_logs, vocabulary.first_shared
         for texts in parts:
             rows, documents, rare = [], [], []
             for text in texts:
-                words = split_words(text)
-                numbers = vocabulary.numbers(words)
-                own, logs = symbols[numbers], common_logs[numbers]
-                hashes = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(numbers < 0).tolist()]
-                rare.append(np.array(hashes, np.uint64).view(np.int64))
-                documents.append(np.append(own, END).astype(np.int16))
-                rows.append((len(words) + 1, int((numbers >= 0).sum()), logs.sum(), logs[own == REST].sum(), int((own == REST).sum())))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_common", "logs", "rest_logs", "n_rest"])
+                numbers, symbols, hashes = vocabulary.encode(split_words(text))
+                logs = common_logs[numbers]
+                # The share of each word within its symbol; counts of rare words are joined below.
+                within = logs[symbols[:-1] >= first_shared].sum() - shared_logs[symbols].sum()
+                rare.append(hashes)
+                documents.append(symbols)
+                rows.append((len(symbols), int((numbers >= 0).sum()), logs.sum(), within))
+            out = pd.DataFrame(rows, columns=["n_tokens", "n_common", "logs", "shared_logs"])
             out["model"] = log_probabilities(weights, documents) / np.log(10)
             out["rare"] = pd.Series(rare, dtype=object)
             yield out
@@ -370,4 +443,4 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_common") + F.coalesce("_known", F.lit(0)) + int(vocabulary.ends > 0)).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + more + end_log - F.col("n_tokens") * base_mass).alias("base_score"),
-        (F.col("model") + F.col("rest_logs") + more - F.col("n_rest") * float(np.log10(vocabulary.rest_mass))).alias("score"))
+        (F.col("model") + F.col("shared_logs") + more).alias("score"))

@@ -20,7 +20,7 @@ from plinth.llm.mixing import mix_sources, mixed_documents, source_targets
 from plinth.llm.order_minhash import likeness, order_minhash
 from plinth.llm.packing import best_fit, local_search, pack_pieces, token_pieces
 from plinth.llm.pairwise_quality import fit_preference
-from plinth.llm.recurrent_lm import score_documents
+from plinth.llm.recurrent_lm import first_weights, log_probabilities, network_side, score_documents
 from plinth.llm.simhash import fingerprint_components, near_duplicates, near_links, simhash
 from plinth.llm.text_statistics import text_counts
 from plinth.llm.token_encoding import TextEncoder, read_tokenizer
@@ -256,6 +256,24 @@ def test_likelihoods(docs, no_docs, texts):
     assert score_documents(no_docs, held).collect() == []
 
 
+def test_places_of_rare_words_change_the_score(spark):
+    # Made up for the test: 2,000 different words, half of them seen once.
+    rare = [f"word{i}" for i in range(2000)]
+    rng = random.Random(4)
+    rows = [(5 * i + 1, " ".join(rng.sample(rare[:1000], 200) + rare[1000 + 50 * i:1050 + 50 * i])) for i in range(20)]
+    rows += [(5, " ".join(rare[1900:1950])), (10, " ".join(rare[1900:1950][::-1])), (15, " ".join(rare[1900:1950]))]
+    got = {r["doc_id"]: r["score"] for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 0).collect()}
+    assert math.isclose(got[5], got[15], rel_tol=1e-7) and not math.isclose(got[5], got[10], rel_tol=1e-6)
+
+
+def test_symbols_share_out_all_probability():
+    counts = np.random.default_rng(1).integers(0, 50, (20, 20))
+    w = first_weights(counts)
+    logs = log_probabilities(w, [np.array([i], np.int32) for i in range(400)])
+    assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-4)
+    assert network_side(10**6) == 100 and network_side(3) == 16
+
+
 def test_targets_are_capped_and_reshared():
     assert source_targets([100, 100, 100]) == [50, 100, 150]
     got = source_targets([1000, 10, 10])
