@@ -7,6 +7,7 @@ import uuid
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,31 +64,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_root(spark)
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, float):
-        # repr() reads back to the same double, nan and inf included.
-        return f"CAST('{value!r}' AS DOUBLE)"
-    if isinstance(value, int):
-        return str(value)
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A small DataFrame of driver-side values (model terms, metrics).
 
     The rows travel as an inline table in the plan, so no Python worker is
-    started to ship them; meant for model-sized results only.
+    started to ship them; meant for model-sized results only.  Values never
+    become SQL text, so a text such as ``${name}`` stays as it is.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    fields = struct.fields
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    names = [f"c{i}" for i in range(len(fields))]
-    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
-    table = spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(names)})")
-    return table.select(*[F.col(n).cast(f.dataType).alias(f.name) for n, f in zip(names, fields)])
+    columns = list(zip(*rows)) or [()] * len(struct.fields)
+    names = [f"c{i}" for i in range(len(columns))]
+    table = spark.createDataFrame(pa.table([pa.array(c) for c in columns], names=names))
+    return table.select(*[F.col(n).cast(f.dataType).alias(f.name) for n, f in zip(names, struct.fields)])

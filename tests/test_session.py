@@ -9,6 +9,8 @@ def test_local_frame_keeps_values_exactly(spark):
     rows = [("it's a \\ back\nslash", None, float("nan"), True),
             ("x", 3, float("-inf"), False),
             ("Кириллица 😀", -2, 1e-300, None),
+            # Made up for the test: text that Spark would replace if it stood in SQL.
+            ("${spark.app.name} ${env:HOME}", 5, 1.0, True),
             ("z", 2**31 - 1, 0.1 + 0.2, True)]
     got = local_frame(spark, rows, "a string, b int, c double, d boolean").collect()
     assert len(got) == len(rows)

@@ -164,3 +164,11 @@ def test_distinct_tags_estimate(spark):
     exact = T.tag_counts(df).count()
     est = T.distinct_tags_approx(df).first()["n_tags"]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_approximate_top_tags_keep_placeholder_text(spark):
+    # Made up for the test: a tag that looks like a configuration variable.
+    rows = [("${spark.app.name};rock",)] * 50 + [("rock",)] * 10
+    df = spark.createDataFrame(rows, "tags_lastfm string")
+    got = {r["tag"]: r["est_count"] for r in T.top_tags_approx(df, 10).collect()}
+    assert got == {"${spark.app.name}": 50, "rock": 60}
