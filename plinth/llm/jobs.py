@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.llm.boosted_rules import fit_quality_trees, quality_verdict
+from plinth.llm.chat_format import format_conversations, learned_texts, read_turns, text_parts
 from plinth.llm.labelled import in_fold
+from plinth.llm.merkle import hex_text, verify_rows
 from plinth.llm.mixing import mix_sources
 from plinth.llm.order_minhash import fingerprint_text, likeness, order_minhash
 from plinth.llm.packing import pack_pieces, token_pieces
@@ -21,7 +23,8 @@ from plinth.llm.staging import staged
 from plinth.llm.token_encoding import read_tokenizer
 from plinth.llm.token_files import read_token_files, write_token_files
 from plinth.llm.toxicity import DECISION, fit_document_toxicity, is_toxic, toxicity_score
-from plinth.session import read_table
+from plinth.llm.whitening import fit_whitening, fixed_point, identity_error, whiten
+from plinth.session import local_frame, read_table
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +97,48 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with target weights takes."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "_mix.*")
+
+
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def check_documents(docs: DataFrame) -> DataFrame:
+    """Check received documents against the Merkle manifest of the stored ones.
+
+    ``docs`` has the stored fields and ``received_n_chars``, the count that
+    came with the document.  There is a tree for each language; digests are in
+    lower-case hex, and ``proof_sha256`` is the hash of a document's siblings.
+    """
+    stored = [F.col(c) for c in MANIFEST_FIELDS]
+    received = [F.col("received_n_chars") if c == "n_chars" else F.col(c) for c in MANIFEST_FIELDS]
+    checked = verify_rows(docs, "lang", ["doc_id"], stored, received)
+    proof = F.sha2(F.array_join(F.transform("proof", hex_text), ""), 256)
+    return checked.select("doc_id", *[hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")], proof.alias("proof_sha256"),
+                          hex_text(F.col("folded_root")).alias("folded_root"), (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def conversation_texts(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and report what can be read back from the result.
+
+    ``turns_sha256`` is of every turn's role and text, each with a line end
+    behind it; ``loss_chars`` and ``loss_sha256`` are of the texts to learn.
+    """
+    formatted = format_conversations(conversations.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts")))
+    read = formatted.select("conv_id", F.char_length("formatted").cast("long").alias("formatted_chars"), read_turns(F.col("formatted")).alias("turns"),
+                            F.array_join(learned_texts(F.col("formatted"), F.col("loss")), "").alias("learned"), F.size("attachments").alias("n_attachments"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                       F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars", "n_attachments")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sound embedding on the first 32 principal components, scaled to variance one; a row for each component."""
+    points = read_table(spark, tables_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("x"))
+    points = staged(points.where("x IS NOT NULL"), "fixed-point")
+    fit = fit_whitening(points.select("x"))
+    if fit is None:
+        return local_frame(spark, [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    rows = whiten(points, fit).select(F.col("key").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("at")).alias("explained"), F.lit(identity_error(points.select("x"), fit)).alias("identity_error"))

@@ -3,8 +3,9 @@
 Each document gets a hash-random key.  Within its source, documents are
 sorted by key over many tasks and their sizes are added up; the mix takes
 whole passes over a source as long as its budget lasts, then the documents up
-to the place where the running sum meets the rest of it.  The document at
-that place gives its first words only, so every source meets its budget.
+to the place where the running sum meets the rest of it.  Documents are taken
+whole, so what is left at that place goes to the one document behind it whose
+size comes nearest.
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ def mixing_plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: i
     """One row for each source of ``sized`` (``source``, ``key``, ``size``).
 
     ``source_size`` and ``target``; ``passes``: how often it is taken whole;
-    ``cut_key``: documents with a smaller key are taken once more;
-    ``cut_words``: words taken of those at the key, shared out if copies of
-    one document have the same key.  The list of sources is held on the
-    driver; null counts as a source, sorted last.
+    ``last_key``: documents up to this key are taken once more, and so is the
+    one with ``extra_key`` (null: none).  Copies of one document have the same
+    key and are taken together.
+    The list of sources is held on the driver; null counts as a source, sorted
+    last.
     """
     spark = sized.sparkSession
     keyed = staged(sized.groupBy("source", "key").agg(F.sum("size").alias("size")), "mixing-keys")
@@ -67,23 +69,20 @@ def mixing_plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: i
     named = keyed.select(F.coalesce("source", F.lit("")).alias("_s"), F.col("source").isNull().alias("_null"), "key", "size")
     sums = running_totals(named, ["_null", "_s"], [("key", False, False)], {"upto": F.col("size")})
     sums = sums.select(F.when(~F.col("_null"), F.col("_s")).alias("_source"), "key", "size", "upto")
-    cuts = (sums.join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("source")))
-            .where((F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("size") <= F.col("rest")))
-            .groupBy(F.col("source").alias("_source"))
-            .agg(F.min(F.struct("key", (F.col("rest") - F.col("upto") + F.col("size")).alias("words"), "size")).alias("_cut")))
-    return (plan.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select("source", "source_size", "target", "passes", F.col("_cut.key").alias("cut_key"),
-                    F.col("_cut.words").alias("cut_words"), F.col("_cut.size").alias("cut_size")))
-
-
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """All rows and columns of ``docs`` with a struct ``_mix`` behind them.
-
-    ``_mix`` has ``size`` (words), ``source_size``, ``target`` (of the
-    document's source) and ``taken``: the words that the mix takes of the
-    document, repeats counted, from 0 to ``repeats * size``.  The same rows
-    give the same mix in any partitioning.
-    """
+    # One row for each source: broadcast like the plan itself.
+    same = F.col("_source").eqNullSafe(F.col("source"))
+    filled = (sums.join(F.broadcast(plan), same).where(F.col("upto") <= F.col("rest"))
+              .groupBy(F.col("source").alias("_source")).agg(F.max("key").alias("last_key"), F.max("upto").alias("_filled")))
+    plan = staged(plan.join(filled, same, "left").drop("_source")
+                  .withColumn("_gap", F.col("rest") - F.coalesce("_filled", F.lit(0))), "mixing-plan")
+    behind = (F.col("last_key").isNull() | (F.col("key") > F.col("last_key"))) & (F.abs(F.col("size") - F.col("_gap")) < F.col("_gap"))
+    extra = (keyed.withColumnRenamed("source", "_source").join(F.broadcast(plan), same).where(behind)
+             .groupBy("_source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("_gap")), "key"))["key"].alias("extra_key")))
+    return plan.join(extra, same, "left").select("source", "source_size", "target", "passes", "last_key", "extra_key")
+
+
+def _mixed(docs: DataFrame, weights: tuple[int, ...], repeats: int, seed: int) -> DataFrame:
+    """Structs ``_doc``, a row of ``docs``, and ``_mix``; see :func:`mix_sources`."""
     key = mixing_key(F.col("doc_id"), seed)
     plan = staged(mixing_plan(docs.select("source", key.alias("key"), word_count(F.col("text")).alias("size")), weights, repeats), "mixing-plan")
     plan = plan.select(F.struct("*").alias("_plan"))
@@ -91,25 +90,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
                         word_count(F.col("text")).alias("_size"), key.alias("_key"))
     # A row for each source, which the driver has already held.
     joined = sized.join(F.broadcast(plan), F.col("_doc.source").eqNullSafe(F.col("_plan.source")), "left")
-    cut = F.col("_plan.cut_key")
-    at_cut = F.when(F.col("_plan.cut_size") > 0, F.floor(F.col("_plan.cut_words") * F.col("_size") / F.col("_plan.cut_size"))).otherwise(0)
-    more = F.when(cut.isNull() | (F.col("_key") > cut), 0).when(F.col("_key") == cut, at_cut).otherwise(F.col("_size"))
-    taken = (F.col("_plan.passes") * F.col("_size") + more).cast("long")
-    return joined.select("_doc.*", F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target", taken.alias("taken")).alias("_mix"))
+    once_more = (F.coalesce(F.col("_key") <= F.col("_plan.last_key"), F.lit(False)) | F.col("_key").eqNullSafe(F.col("_plan.extra_key"))).cast("long")
+    taken = F.least(F.col("_plan.passes") + once_more, F.lit(repeats)) * F.col("_size")
+    return joined.select("_doc", F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target", taken.alias("taken")).alias("_mix"))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+    """All rows and columns of ``docs`` with a struct ``_mix`` behind them, which takes the place of a column of that name.
+
+    ``_mix`` has ``size`` (words), ``source_size``, ``target`` (of the
+    document's source) and ``taken``: the words that the mix takes of the
+    document, repeats counted, a multiple of its size up to ``repeats * size``.
+    The same rows give the same mix in any partitioning.
+    """
+    mixed = _mixed(docs, weights, repeats, seed)
+    return mixed.select(*[F.col(f"_doc.`{c}`") for c in docs.columns if c != "_mix"], "_mix")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a row for each time a document is taken.
+    """The mix itself, with the columns of ``docs``: a whole row for each time a document is taken.
 
-    Documents without words are not taken.  The one document at which a
-    source's budget ends has its text cut behind the last word taken.
+    Documents without words are not taken.
     """
-    mixed = mix_sources(docs, weights, repeats, seed)
-    size, taken = F.col("_mix.size"), F.col("_mix.taken")
-    copies = F.when(size > 0, F.ceil(taken / size)).otherwise(0).cast("int")
-    mixed = mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    words = F.least(size, taken - (F.col("_copy") - 1) * size).cast("int")
-    parts = F.split("text", "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])")
-    blank_first = F.col("text").rlike("^[\\x20\\x09-\\x0D]").cast("int")
-    head = F.regexp_replace(F.array_join(F.slice(parts, F.lit(1), words + blank_first), ""), "[\\x20\\x09-\\x0D]+\\z", "")
-    return mixed.withColumn("text", F.when(words < size, head).otherwise(F.col("text"))).select(*[f"`{c}`" for c in docs.columns])
+    mixed = _mixed(docs, weights, repeats, seed)
+    copies = F.when(F.col("_mix.size") > 0, F.col("_mix.taken") / F.col("_mix.size")).otherwise(0).cast("int")
+    return mixed.select(F.explode(F.array_repeat("_doc", copies)).alias("_doc")).select("_doc.*")

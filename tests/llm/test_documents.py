@@ -290,14 +290,27 @@ def test_mix_meets_every_budget(docs, no_docs, texts):
         by_source.setdefault(r["source"], []).append(m)
     for own in by_source.values():
         assert sum(m["size"] for m in own) == own[0]["source_size"]
-        assert abs(sum(m["taken"] for m in own) - own[0]["target"]) <= 1
+        assert all(m["taken"] % max(1, m["size"]) == 0 for m in own)
+        # Documents are whole, so the mix may miss its target by half of the one at which the budget ends.
+        assert abs(sum(m["taken"] for m in own) - own[0]["target"]) <= 1 + max(m["size"] for m in own) / 2
     taken = Counter()
     for r in mixed_documents(docs).collect():
         taken[r["doc_id"]] += len((r["text"] or "").encode().split())
     assert +taken == +Counter({r["doc_id"]: r["_mix"]["taken"] for r in rows})
+    assert {r["text"] for r in mixed_documents(docs).collect()} <= set(texts.values())
     assert mix_sources(no_docs).collect() == []
 
 
+def test_mix_of_oddly_named_sources(spark):
+    # Made up for the test: names that look like configuration variables or clash with the mix's own columns.
+    rows = [(i, "a b c", ("${spark.app.name}", "${env:HOME}", "_doc")[i % 3], 7, 8) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _mix int, _doc int")
+    got = mix_sources(docs).select("source", "_mix").collect()
+    assert len(got) == 60 and {r["source"]: r["_mix"]["target"] for r in got} == {"${env:HOME}": 30, "${spark.app.name}": 60, "_doc": 90}
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns and {(r["_mix"], r["_doc"]) for r in mixed.collect()} == {(7, 8)}
+
+
 def test_aliases_share_verdicts(spark):
     link = lambda to: f'<head><link rel="canonical" href="{to}"></head>'
     pages = [
