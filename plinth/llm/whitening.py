@@ -104,7 +104,7 @@ def fit_whitening(vectors: DataFrame, components: int = 32) -> Whitening | None:
         return fit
     # A tiny multiple of the identity stands below the rows: with it every column has some length of its own.
     below = np.eye(d) * CONSTANT * 1e-2 * np.sqrt(size)
-    gram += below.T @ below
+    gram = gram + below.T @ below
     shift = 11 * (n * d + d * (d + 1)) * _EPS * size
     while True:
         try:
@@ -117,7 +117,7 @@ def fit_whitening(vectors: DataFrame, components: int = 32) -> Whitening | None:
             break
         gram = _gram(vectors, lambda rows: _solved(fit.centred(rows), factors))
         own = _solved(below, factors)
-        gram += own.T @ own
+        gram = gram + own.T @ own
         shift = 11 * (n * d + d * (d + 1)) * _EPS * np.trace(gram)
     r = np.eye(d)
     for factor in factors:

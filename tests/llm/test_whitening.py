@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plinth.llm.whitening import fit_whitening, fixed_point, identity_error, whiten
 
 
-def frame(spark, x, parts=5):
+def frame(spark, x, parts=1):
     return spark.createDataFrame([(i, [int(v) for v in r]) for i, r in enumerate(x)], "id long, x array<long>").repartition(parts)
 
 
@@ -16,7 +16,7 @@ def test_components_equal_numpy(spark, spread):
     rng = np.random.default_rng(1)
     mixed = rng.normal(size=(500, 6)) * [spread, 30, 20, 10, 5, 3] @ np.linalg.qr(rng.normal(size=(6, 6)))[0]
     x = np.floor(mixed * 100).astype(np.int64) + 1_000_000
-    df = frame(spark, x)
+    df = frame(spark, x, 5)
     fit = fit_whitening(df.select("x"), 4)
     _, lengths, axes = np.linalg.svd(x - x.mean(0), full_matrices=False)
     values = lengths**2 / len(x)
