@@ -7,8 +7,9 @@ subroots, in order of their groups, are joined in the same way to the root.
 The tree is stored as node rows.  A row names its parent, eight levels up, and
 holds the siblings met on the way there, so a table of a billion rows needs
 four steps from leaf to subroot.  To check rows, a recursive query climbs from
-every leaf: each step appends the siblings to the proof and folds them into
-the hash of the row as received, which ends at the root if the row is intact.
+every leaf: each step appends its siblings to the leaf's proof, as a row of
+their own, and folds them into the hash of the row as received, which ends at
+the root if the row is intact.
 """
 
 from __future__ import annotations
@@ -25,18 +26,18 @@ _LEVELS = 8
 _STEPS = "array<struct<sibling: binary, before: boolean>>"
 
 _CLIMB = """
-WITH RECURSIVE climb (leaf_id, node, folded, proof) AS (
-    SELECT leaf_id, leaf_id, received, CAST(array() AS array<binary>) FROM {leaves}
+WITH RECURSIVE climb (leaf_id, step, node, folded, siblings) AS (
+    SELECT leaf_id, 0, leaf_id, received, X'' FROM {leaves}
     UNION ALL
-    SELECT c.leaf_id, n.parent,
+    SELECT c.leaf_id, c.step + 1, n.parent,
            aggregate(n.steps, c.folded, (h, s) -> unhex(sha2(CASE
                WHEN s.sibling IS NULL THEN lower(hex(h))
                WHEN s.before THEN concat(lower(hex(s.sibling)), lower(hex(h)))
                ELSE concat(lower(hex(h)), lower(hex(s.sibling))) END, 256))),
-           concat(c.proof, transform(filter(n.steps, s -> s.sibling IS NOT NULL), s -> s.sibling))
+           aggregate(n.steps, X'', (all, s) -> concat(all, coalesce(s.sibling, X'')))
     FROM climb c JOIN {nodes} n ON c.node = n.node
 )
-SELECT leaf_id, folded, proof FROM climb WHERE node = {top} LIMIT ALL
+SELECT * FROM climb LIMIT ALL
 """
 
 
@@ -106,8 +107,9 @@ def verify_rows(rows: DataFrame, group: str, order: Sequence[str], stored: Seque
 
     Trees are built by ``group`` (null first, then by UTF-8 bytes), their
     leaves in ``order``; rows equal in it follow by hash.  Returns the columns
-    ``order`` with ``leaf``, ``subroot``, ``root``, ``proof`` (the siblings
-    from leaf to root) and ``folded_root``, all 32-byte digests.  Equal rows
+    ``order`` with ``leaf``, ``subroot``, ``root`` and ``folded_root``,
+    32-byte digests, and ``proof``: the siblings' digests from leaf to root,
+    some behind each other in each binary value.  Equal rows
     are leaves of their own.  An empty table gives an empty result.
     """
     spark = rows.sparkSession
@@ -130,7 +132,10 @@ def verify_rows(rows: DataFrame, group: str, order: Sequence[str], stored: Seque
     top = top.first()
     empty = spark.createDataFrame([], f"node long, parent long, steps {_STEPS}")
     stored_nodes = staged((nodes or empty).unionByName(more or empty), "merkle-nodes")
-    climbed = spark.sql(_CLIMB, leaves=leaves.select(F.col("node").alias("leaf_id"), "received"), nodes=stored_nodes, top=top["node"] if top else 0)
+    climbed = spark.sql(_CLIMB, leaves=leaves.select(F.col("node").alias("leaf_id"), "received"), nodes=stored_nodes)
+    # Each step's siblings cross the network once, however long the climb.
+    climbed = climbed.groupBy("leaf_id").agg(F.max(F.struct("step", "folded"))["folded"].alias("folded"),
+                                             F.array_sort(F.collect_list(F.struct("step", "siblings")))["siblings"].alias("proof"))
     return (leaves.join(climbed, F.col("node") == F.col("leaf_id")).join(subroots.select("first", F.col("hash").alias("subroot")), "first")
             .select(*[F.col(k).alias(c) for c, k in zip(order, keys)], "leaf", "subroot",
                     F.lit(bytes(top["hash"]) if top else None).cast("binary").alias("root"), "proof", F.col("folded").alias("folded_root")))
