@@ -5,7 +5,7 @@ are joined two by two until one hash is left, the group's subroot; the
 subroots, in order of their groups, are joined in the same way to the root.
 
 The tree is stored as node rows.  A row names its parent, eight levels up, and
-holds the siblings met on the way there, so a table of a billion rows needs
+holds the hashes of the levels below it, so a table of a billion rows needs
 four steps from leaf to subroot.  To check rows, a recursive query climbs from
 every leaf: each step appends its siblings to the leaf's proof, as a row of
 their own, and folds them into the hash of the row as received, which ends at
@@ -14,6 +14,7 @@ the root if the row is intact.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,21 +24,25 @@ from plinth.llm.staging import staged
 from plinth.operators.ranking import running_totals
 
 _LEVELS = 8
-_STEPS = "array<struct<sibling: binary, before: boolean>>"
+# Leaves that climb through one copy of a node row.  All leaves pass the top
+# row, so it is offered once for each 65,536 of them.
+_SLICE_BITS = 16
 
-_CLIMB = """
-WITH RECURSIVE climb (leaf_id, step, node, folded, siblings) AS (
-    SELECT leaf_id, 0, leaf_id, received, X'' FROM {leaves}
+_CLIMB = f"""
+WITH RECURSIVE climb (leaf, step, node, place, folded, siblings) AS (
+    SELECT leaf, 0, node, place, received, X'' FROM {{leaves}}
     UNION ALL
-    SELECT c.leaf_id, c.step + 1, n.parent,
-           aggregate(n.steps, c.folded, (h, s) -> unhex(sha2(CASE
-               WHEN s.sibling IS NULL THEN lower(hex(h))
+    SELECT leaf, step + 1, parent, parent_place,
+           aggregate(steps, folded, (h, s) -> unhex(sha2(CASE
                WHEN s.before THEN concat(lower(hex(s.sibling)), lower(hex(h)))
                ELSE concat(lower(hex(h)), lower(hex(s.sibling))) END, 256))),
-           aggregate(n.steps, X'', (all, s) -> concat(all, coalesce(s.sibling, X'')))
-    FROM climb c JOIN {nodes} n ON c.node = n.node
+           aggregate(steps, X'', (all, s) -> concat(all, s.sibling))
+    FROM (SELECT c.leaf, c.step, c.folded, n.parent, n.parent_place, transform(n.levels, (level, k) -> struct(
+                     coalesce(get(level, shiftright(c.place, k) ^ 1), X'') AS sibling,
+                     shiftright(c.place, k) % 2 = 1 AS before)) AS steps
+          FROM climb c JOIN {{nodes}} n ON c.node = n.node AND shiftright(c.leaf, {_SLICE_BITS}) = n.slice)
 )
-SELECT * FROM climb LIMIT ALL
+SELECT leaf, step, folded, siblings FROM climb LIMIT ALL
 """
 
 
@@ -57,49 +62,37 @@ def _joined(level: Column) -> Column:
         hex_text(h), F.coalesce(hex_text(F.get(level, 2 * i + 1)), F.lit(""))), 256)))
 
 
-def _raise(tree: DataFrame, height: int, sign: int) -> tuple[DataFrame, DataFrame]:
-    """Join runs of 256 nodes to one: node rows that lead there, and the nodes one stored level up.
+def _run(tree: Column, place: Column, height: int, sign: int) -> Column:
+    """The number of the node row above a node: unique for its tree, place and height."""
+    first = F.shiftleft(F.shiftright(place, _LEVELS), height + _LEVELS)
+    return sign * ((tree + first) * 64 + height)
 
-    A tree with fewer nodes left ends at its one top.
-    """
-    block = F.shiftright("place", _LEVELS)
-    runs = tree.groupBy("first", "size", block.alias("place")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("place").alias("at"), "node", "hash"))).alias("run"))
-    runs = runs.withColumn("level_0", F.col("run.hash"))
-    for k in range(_LEVELS):
-        # A level is joined as long as the whole tree has several nodes on it.
-        several = F.col("size") > 1 << k
-        runs = runs.withColumn(f"level_{k + 1}", F.when(several, _joined(F.col(f"level_{k}"))).otherwise(F.col(f"level_{k}")))
-    # Unique: the place of a node's first leaf among all leaves, and the node's height.
-    node = sign * ((F.col("first") + F.shiftleft("place", height + _LEVELS)) * 64 + height + _LEVELS)
-    runs = staged(runs.withColumn("parent", node), "merkle-runs")
-
-    def step(i: Column, k: int) -> Column:
-        own = F.shiftright(i, k)
-        return F.when(F.col("size") > 1 << k, F.struct(F.get(f"level_{k}", own.bitwiseXOR(F.lit(1))).alias("sibling"), (own % 2 == 1).alias("before")))
-
-    steps = runs.select("parent", *[f"level_{k}" for k in range(_LEVELS)], "size", F.posexplode("run.node").alias("i", "node"))
-    rows = steps.select("node", "parent", F.array_compact(F.array(*[step(F.col("i"), k) for k in range(_LEVELS)])).cast(_STEPS).alias("steps"))
-    above = runs.select("first", F.ceil(F.col("size") / (1 << _LEVELS)).cast("long").alias("size"), "place", F.col("parent").alias("node"),
-                        F.get(f"level_{_LEVELS}", F.lit(0)).alias("hash"))
-    return rows, above
-
-
-def build_trees(leaves: DataFrame, largest: int, sign: int = 1) -> tuple[DataFrame | None, DataFrame]:
-    """Node rows (``node``, ``parent``, ``steps``) of one tree for each ``first``, and the trees' tops.
-
-    ``leaves``: ``first`` (a number for the tree, so that ``first + place``
-    is unique), ``size`` (its leaves), ``place`` from 0, ``node``, ``hash``.
-    ``largest`` is the greatest size.
+
+def build_trees(nodes: DataFrame, largest: int, sign: int = 1) -> tuple[list[DataFrame], DataFrame]:
+    """Node rows of one tree for each ``first``, and the trees' tops.
+
+    ``nodes``: ``first`` (a number for the tree, so that ``first + place`` is
+    unique), ``size`` (the tree's lowest nodes), ``place`` from 0, ``hash``,
+    and ``leaf`` to ``last_leaf``, the leaves of the whole table below the
+    node.  ``largest`` is the greatest size.  A tree of one node has no rows.
     """
-    stored, tops, height = [], [leaves.where("size = 1")], 0
+    stored, tops, height = [], [nodes.where("size = 1")], 0
     while largest > 1:
-        rows, leaves = _raise(leaves.where("size > 1"), height, sign)
-        stored.append(rows)
-        tops.append(leaves.where("size = 1"))
+        runs = nodes.where("size > 1").groupBy("first", "size", _run(F.col("first"), F.col("place"), height, sign).alias("node")).agg(
+            F.array_sort(F.collect_list(F.struct("place", "hash"))).alias("run"), F.min("leaf").alias("leaf"), F.max("last_leaf").alias("last_leaf"))
+        runs = runs.select("*", F.shiftright(F.get("run", F.lit(0))["place"], _LEVELS).alias("place"), F.col("run.hash").alias("level_0")).drop("run")
+        for k in range(_LEVELS):
+            # A level is joined as long as the whole tree has several nodes on it.
+            runs = runs.withColumn(f"level_{k + 1}", F.when(F.col("size") > 1 << k, _joined(F.col(f"level_{k}"))).otherwise(F.col(f"level_{k}")))
+        runs = runs.withColumn("levels", F.filter(F.array(*[f"level_{k}" for k in range(_LEVELS)]), lambda _, k: F.col("size") > F.pow(F.lit(2), k)))
+        runs = staged(runs.select("first", F.ceil(F.col("size") / (1 << _LEVELS)).cast("long").alias("size"), "node", "place", "leaf", "last_leaf",
+                                  "levels", F.get(f"level_{_LEVELS}", F.lit(0)).alias("hash")), "merkle-runs")
         largest, height = -(-largest >> _LEVELS), height + _LEVELS
-    together = lambda parts: parts[0] if len(parts) == 1 else parts[0].unionByName(together(parts[1:]))
-    return together(stored) if stored else None, together(tops).select("first", "node", "hash")
+        above = F.when(F.col("size") > 1, _run(F.col("first"), F.col("place"), height, sign))
+        stored.append(runs.select("first", "node", above.alias("parent"), "place", "leaf", "last_leaf", "levels"))
+        nodes = runs.drop("node", "levels")
+        tops.append(nodes.where("size = 1"))
+    return stored, functools.reduce(DataFrame.unionByName, [t.select("first", "leaf", "last_leaf", "hash") for t in tops])
 
 
 def verify_rows(rows: DataFrame, group: str, order: Sequence[str], stored: Sequence[Column], received: Sequence[Column]) -> DataFrame:
@@ -112,30 +105,42 @@ def verify_rows(rows: DataFrame, group: str, order: Sequence[str], stored: Seque
     some behind each other in each binary value.  Equal rows
     are leaves of their own.  An empty table gives an empty result.
     """
-    spark = rows.sparkSession
     keys = [f"key_{i}" for i in range(len(order))]
     hashed = staged(rows.select(
         F.col(f"`{group}`").isNotNull().alias("named"), F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("")).alias("tree"),
-        *[F.col(f"`{c}`").alias(k) for c, k in zip(order, keys)], row_hash(stored).alias("leaf"), row_hash(received).alias("received")), "merkle-rows")
+        *[F.col(f"`{c}`").alias(k) for c, k in zip(order, keys)], row_hash(stored).alias("hash"), row_hash(received).alias("received")), "merkle-rows")
     sizes = hashed.groupBy("named", "tree").agg(F.count(F.lit(1)).alias("size")).withColumn("all", F.lit(0))
     trees = staged(running_totals(sizes, ["all"], [("named", False, False), ("tree", False, False)], {"rank": F.lit(1), "upto": F.col("size")})
                    .select("named", "tree", "size", (F.col("upto") - F.col("size")).alias("first"), (F.col("rank") - 1).cast("long").alias("rank")), "merkle-trees")
-    placed = running_totals(hashed, ["named", "tree"], [*[(k, False, False) for k in keys], ("leaf", False, False)], {"at": F.lit(1)})
-    placed = placed.join(trees, ["named", "tree"]).withColumn("place", (F.col("at") - 1).cast("long"))
-    leaves = staged(placed.select("first", "size", "place", ((F.col("first") + F.col("place")) * 64).alias("node"), "leaf", "received", *keys), "merkle-leaves")
     n_trees, largest = trees.agg(F.count(F.lit(1)), F.coalesce(F.max("size"), F.lit(0))).first()
-    nodes, subroots = build_trees(leaves.select("first", "size", "place", "node", F.col("leaf").alias("hash")), largest)
+    if not n_trees:
+        digests = [F.lit(None).cast("binary").alias(c) for c in ("leaf", "subroot", "root")]
+        return hashed.select(*[F.col(k).alias(c) for c, k in zip(order, keys)], *digests, F.array().cast("array<binary>").alias("proof"), F.col("received").alias("folded_root"))
+    # The row above a tree's top is in the tree of subroots, if there are several.
+    over = F.when(F.lit(n_trees > 1), _run(F.lit(1), F.col("rank"), 0, -1))
+    placed = running_totals(hashed, ["named", "tree"], [*[(k, False, False) for k in keys], ("hash", False, False)], {"at": F.lit(1)})
+    placed = placed.join(trees, ["named", "tree"]).withColumn("place", (F.col("at") - 1).cast("long"))
+    alone = F.col("size") == 1
+    leaves = staged(placed.select("first", "size", "place", (F.col("first") + F.col("place")).alias("leaf"), "hash", "received", *keys,
+                                  F.when(alone, over).otherwise(_run(F.col("first"), F.col("place"), 0, 1)).alias("node"),
+                                  (F.when(alone, F.col("rank")).otherwise(F.col("place")) % (1 << _LEVELS)).cast("int").alias("at")), "merkle-leaves")
+    lower, subroots = build_trees(leaves.select("first", "size", "place", "hash", "leaf", F.col("leaf").alias("last_leaf")), largest)
     subroots = staged(subroots, "merkle-subroots")
-    upper = trees.join(subroots, "first").select(F.lit(1).cast("long").alias("first"), F.lit(n_trees).cast("long").alias("size"),
-                                                 F.col("rank").alias("place"), "node", "hash")
-    more, top = build_trees(upper, n_trees, -1)
+    ranks = trees.select("first", "rank")
+    upper, top = build_trees(ranks.join(subroots, "first").select(
+        F.lit(1).cast("long").alias("first"), F.lit(n_trees).cast("long").alias("size"), F.col("rank").alias("place"), "hash", "leaf", "last_leaf"), n_trees, -1)
     top = top.first()
-    empty = spark.createDataFrame([], f"node long, parent long, steps {_STEPS}")
-    stored_nodes = staged((nodes or empty).unionByName(more or empty), "merkle-nodes")
-    climbed = spark.sql(_CLIMB, leaves=leaves.select(F.col("node").alias("leaf_id"), "received"), nodes=stored_nodes)
+    linked = [n.join(ranks, "first").withColumns({"place": F.when(F.col("parent").isNull(), F.col("rank")).otherwise(F.col("place")),
+                                                  "parent": F.coalesce("parent", over)}) for n in lower] + upper
+    slices = F.explode(F.sequence(*[F.shiftright(c, _SLICE_BITS) for c in ("leaf", "last_leaf")]))
+    nodes = [n.select("node", "parent", (F.col("place") % (1 << _LEVELS)).cast("int").alias("parent_place"), "levels", slices.alias("slice")) for n in linked]
+    climbed = leaves.select("leaf", F.lit(0).alias("step"), F.col("received").alias("folded"), F.lit(b"").alias("siblings"))
+    if nodes:
+        climbed = rows.sparkSession.sql(_CLIMB, leaves=leaves.select("leaf", "node", F.col("at").alias("place"), "received"),
+                                        nodes=functools.reduce(DataFrame.unionByName, nodes))
     # Each step's siblings cross the network once, however long the climb.
-    climbed = climbed.groupBy("leaf_id").agg(F.max(F.struct("step", "folded"))["folded"].alias("folded"),
-                                             F.array_sort(F.collect_list(F.struct("step", "siblings")))["siblings"].alias("proof"))
-    return (leaves.join(climbed, F.col("node") == F.col("leaf_id")).join(subroots.select("first", F.col("hash").alias("subroot")), "first")
-            .select(*[F.col(k).alias(c) for c, k in zip(order, keys)], "leaf", "subroot",
-                    F.lit(bytes(top["hash"]) if top else None).cast("binary").alias("root"), "proof", F.col("folded").alias("folded_root")))
+    climbed = climbed.groupBy("leaf").agg(F.max(F.struct("step", "folded"))["folded"].alias("folded_root"),
+                                          F.array_sort(F.collect_list(F.struct("step", "siblings")))["siblings"].alias("proof"))
+    return (leaves.drop("node", "size", "place").join(climbed, "leaf").join(subroots.select("first", F.col("hash").alias("subroot")), "first")
+            .select(*[F.col(k).alias(c) for c, k in zip(order, keys)], F.col("hash").alias("leaf"), "subroot",
+                    F.lit(bytes(top["hash"])).alias("root"), "proof", "folded_root"))
