@@ -10,7 +10,8 @@ For squared loss the mean gradient equals (X'y - X'X w - b X'1) / n, so with
 ``solver="gram"`` (the default) one distributed pass collects the
 cross-products and every update is a small matrix product on the driver.
 ``solver="pass"`` instead runs one aggregate per update over the cached
-input, for inputs with too many features for a d x d matrix.
+input; more than 1,024 features are always fitted so, as a d x d matrix of
+them would fill a task.
 
 Features come either from named numeric columns (``inputCols``) or, when no
 input columns are set, from a vector column (``featuresCol``), for example
@@ -40,10 +41,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from plinth.functions.linear import is_finite, linear_combination
-from plinth.operators.regression import complete_rows, cross_products
+from plinth.functions.linear import guarded_prediction, is_finite
+from plinth.operators.regression import column_entries, product_sums, residual_sums, vector_entries
 from plinth.session import local_frame
 
+# The most features whose cross-products are kept as one matrix.
+GRAM_WIDTH = 1024
+
 
 class DivergenceError(ArithmeticError):
     """Gradient descent produced a non-finite loss."""
@@ -75,13 +79,6 @@ class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter,
         """True when the features are the elements of ``featuresCol``."""
         return not self.getInputCols()
 
-    def _feature_columns(self, width: int) -> list:
-        """One Column per feature: the named columns, or the vector's elements."""
-        if not self.usesVector():
-            return [F.col(c) for c in self.getInputCols()]
-        arr = vector_to_array(F.col(self.getFeaturesCol()))
-        return [arr[i] for i in range(width)]
-
     def getFitIntercept(self) -> bool:
         return self.getOrDefault(self.fitIntercept)
 
@@ -119,16 +116,14 @@ class LinearDescentModel(Model, _DescentParams, DefaultParamsReadable, DefaultPa
 
     def predictionColumn(self):
         """``x.w + b``, NULL for a row with a NULL or non-finite feature."""
-        xs = self._feature_columns(len(self.getWeights()))
-        ok = F.lit(True)
-        if self.usesVector():
-            # Checked first: element access past a short vector would fail.
-            ok = F.size(vector_to_array(F.col(self.getFeaturesCol()))) == len(xs)
-        expr = F.lit(self.getBias())
-        for x, w in zip(xs, self.getWeights()):
-            expr = expr + x * F.lit(float(w))
-            ok = ok & is_finite(x)
-        return F.when(ok, expr)
+        if not self.usesVector():
+            return guarded_prediction(self.getInputCols(), self.getWeights(), self.getBias())
+        v = F.unwrap_udt(self.getFeaturesCol())
+        weights = F.lit(self.getWeights()).cast("array<double>")
+        index = F.coalesce(v["indices"], F.sequence(F.lit(0), F.size(v["values"]) - 1))
+        products = F.zip_with(index, v["values"], lambda i, x: x * F.get(weights, i))
+        return F.when((F.coalesce(v["size"], F.size(v["values"])) == len(self.getWeights())) & F.forall(v["values"], is_finite),
+                      F.aggregate(products, F.lit(self.getBias()), lambda total, p: total + p))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(self.getPredictionCol(), self.predictionColumn())
@@ -155,16 +150,17 @@ class LinearDescentModel(Model, _DescentParams, DefaultParamsReadable, DefaultPa
         if self.usesVector():
             # One ARRAY<DOUBLE> argument holding the features in weight order.
             params = "x ARRAY<DOUBLE>"
-            cols = [f"x[{i}]" for i in range(len(weights))]
+            numbers = ", ".join(f"CAST({w!r} AS DOUBLE)" for w in weights)
+            body = (f"aggregate(zip_with(x, array({numbers}), (v, w) -> v * w), CAST({self.getBias()!r} AS DOUBLE), "
+                    "(total, p) -> total + p)")
+            finite = f"size(x) = {len(weights)} AND forall(x, v -> abs(v) < CAST('Infinity' AS DOUBLE))"
         else:
             cols = self.getInputCols()
             params = ", ".join(f"{c} DOUBLE" for c in cols)
-        # Same order of additions as the DataFrame expression: bias first.
-        body = f"CAST({self.getBias()!r} AS DOUBLE)" + "".join(
-            f" + {c} * CAST({w!r} AS DOUBLE)" for c, w in zip(cols, weights))
-        finite = " AND ".join([f"abs({c}) < CAST('Infinity' AS DOUBLE)" for c in cols] or ["TRUE"])
-        if self.usesVector():
-            finite = f"size(x) = {len(weights)} AND {finite}"
+            # Same order of additions as the DataFrame expression: bias first.
+            body = f"CAST({self.getBias()!r} AS DOUBLE)" + "".join(
+                f" + {c} * CAST({w!r} AS DOUBLE)" for c, w in zip(cols, weights))
+            finite = " AND ".join([f"abs({c}) < CAST('Infinity' AS DOUBLE)" for c in cols] or ["TRUE"])
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS DOUBLE "
                   f"RETURN CASE WHEN {finite} THEN {body} END")
 
@@ -230,20 +226,15 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
         self._check_columns(dataset)
         if not self.usesVector():
             self._start(len(self.getInputCols()))
-        if self.usesVector():
-            width = self._vector_width(dataset)
-            cols = [f"_x{i}" for i in range(width)]
-            xs = [x.alias(c) for x, c in zip(self._feature_columns(width), cols)]
-            present = F.size(vector_to_array(F.col(self.getFeaturesCol()))) == width
-            dataset = dataset.where(present).select(*xs, label)
+            width = len(self.getInputCols())
+            entries = column_entries(dataset, [*self.getInputCols(), label])
         else:
-            cols = self.getInputCols()
-        rows = complete_rows(dataset.select(*cols, label), [*cols, label])
-        if self.getSolver() == "gram":
-            return self._descend_gram(rows, cols, label, max_iter, tol, on_step)
-        if self.getSolver() == "pass":
-            return self._descend_pass(rows, cols, label, max_iter, tol, on_step)
-        raise ValueError(f"unknown solver {self.getSolver()!r}")
+            width = self._vector_width(dataset)
+            entries = vector_entries(dataset, self.getFeaturesCol(), label, width)
+        if self.getSolver() not in ("gram", "pass"):
+            raise ValueError(f"unknown solver {self.getSolver()!r}")
+        descend = self._descend_gram if self.getSolver() == "gram" and width <= GRAM_WIDTH else self._descend_pass
+        return descend(entries, width, max_iter, tol, on_step)
 
     def _update(self, theta, grad, d):
         step = self.getStepSize()
@@ -252,9 +243,8 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
             grad[d] = 0.0
         return theta + step * grad, grad
 
-    def _descend_gram(self, rows, cols, label, max_iter, tol, on_step):
-        d = len(cols)
-        stats = cross_products(rows, [*cols, label])
+    def _descend_gram(self, entries, d, max_iter, tol, on_step):
+        stats = product_sums(entries, range(d + 1))
         n = stats.n
         if n == 0:
             raise ValueError("no complete training rows")
@@ -280,21 +270,18 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
                     break
         return theta[:d], theta[d], k
 
-    def _descend_pass(self, rows, cols, label, max_iter, tol, on_step):
-        d = len(cols)
-        rows = rows.persist()
+    def _descend_pass(self, entries, d, max_iter, tol, on_step):
+        entries = entries.persist()
         try:
             theta = self._start(d)
             k = 0
             for k in range(1, max_iter + 1):
-                e = F.col(label) - linear_combination(cols, theta[:d], theta[d])
-                r = rows.agg(*[F.avg(F.col(c) * e) for c in cols], F.avg(e), F.avg(e * e)).first()
-                if r[d] is None:
+                sums, e, squares, n = residual_sums(entries, theta[:d], theta[d])
+                if n == 0:
                     raise ValueError("no complete training rows")
-                grad = np.array([r[i] for i in range(d + 1)], dtype=float)
-                if not np.isfinite(r[d + 1]):
+                if not np.isfinite(squares):
                     raise DivergenceError(f"loss is not finite before update {k}; lower stepSize")
-                theta, grad = self._update(theta, grad, d)
+                theta, grad = self._update(theta, np.append(sums, e) / n, d)
                 if not np.all(np.isfinite(theta)):
                     raise DivergenceError(f"weights are not finite after update {k}")
                 if on_step:
@@ -303,7 +290,7 @@ class LinearDescentRegressor(Estimator, _DescentParams, DefaultParamsReadable, D
                     break
             return theta[:d], theta[d], k
         finally:
-            rows.unpersist()
+            entries.unpersist()
 
 
 def regression_pipeline(input_cols, label: str, prediction: str = "prediction",

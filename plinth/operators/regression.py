@@ -1,20 +1,23 @@
 """Linear regression building blocks: complete rows, norms, Gram matrix,
 exact least squares on L2-scaled columns, R-squared and gradients.
 
-Every statistic is one distributed aggregate; only model-sized results
-(a few numbers per feature pair) reach the driver.
+Every statistic is one distributed aggregate, however many features there
+are; only model-sized results reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.linear import all_finite, guarded_prediction, linear_combination
+from plinth.operators.partials import merge_parts
+from plinth.session import local_frame
 
 
 class RegressionInputError(ValueError):
@@ -40,35 +43,116 @@ class CrossProducts:
         return self.names.index(name)
 
 
+def column_entries(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``index, value``: each row's ``cols`` as one list; ``index`` is NULL as every place is filled."""
+    return df.select(F.lit(None).cast("array<int>").alias("index"), F.array(*[F.col(c).cast("double") for c in cols]).alias("value"))
+
+
+def vector_entries(df: DataFrame, vector_col: str, label: str, width: int) -> DataFrame:
+    """``index, value``: the stored entries of each row's feature vector, and the label behind them at ``width``.
+
+    Rows with a vector of another size are left out.
+    """
+    v = F.unwrap_udt(vector_col)
+    index = F.coalesce(v["indices"], F.sequence(F.lit(0), F.size(v["values"]) - 1))
+    return df.where(F.coalesce(v["size"], F.size(v["values"])) == width).select(
+        F.concat(index, F.array(F.lit(width))).alias("index"), F.concat(v["values"], F.array(F.col(label).cast("double"))).alias("value"))
+
+
+def _complete_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number of rows, and row, index and value of their entries; rows with a NULL or non-finite value are left out."""
+    for batch in batches:
+        lists = batch.column("value")
+        lengths = lists.value_lengths().to_numpy()
+        row, value = np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy(zero_copy_only=False)
+        if batch.column("index").null_count:
+            index = np.arange(len(value)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        else:
+            index = batch.column("index").flatten().to_numpy()
+        complete = np.ones(len(lists), bool)
+        complete[row[~np.isfinite(value)]] = False
+        kept = complete[row]
+        yield int(complete.sum()), (np.cumsum(complete) - 1)[row[kept]], index[kept], value[kept]
+
+
+def _dense(entries: tuple[int, np.ndarray, np.ndarray, np.ndarray], width: int) -> np.ndarray:
+    n, row, index, value = entries
+    out = np.zeros((n, width))
+    out[row, index] = value
+    return out
+
+
+def product_sums(entries: DataFrame, names: Sequence[str]) -> CrossProducts:
+    """n, sum of each column and sum of each product of two columns, in one pass over ``index, value`` rows."""
+    d = len(names)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((d + 1, d + 1))
+        for part in _complete_entries(batches):
+            x = np.column_stack([_dense(part, d), np.ones(part[0])])
+            total += x.T @ x
+        return total
+
+    total = merge_parts(entries, reduce)
+    total = np.zeros((d + 1, d + 1)) if total is None else total
+    return CrossProducts(tuple(names), int(total[d, d]), total[:d, d], total[:d, :d])
+
+
 def cross_products(df: DataFrame, cols: Sequence[str]) -> CrossProducts:
-    """n, sum of each column and sum of each product of two columns, in one pass."""
-    cols = list(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(c).alias(f"s_{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(a) * F.col(cols[j])).alias(f"p_{i}_{j}"))
-    row = df.agg(*aggs).first()
-    d = len(cols)
-    sums = np.array([row[f"s_{i}"] or 0.0 for i in range(d)], dtype=float)
-    gram = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            gram[i, j] = gram[j, i] = row[f"p_{i}_{j}"] or 0.0
-    return CrossProducts(tuple(cols), int(row["n"]), sums, gram)
+    """:func:`product_sums` of named columns, over the rows where all of them are finite."""
+    return product_sums(column_entries(df, cols), cols)
+
+
+def residual_sums(entries: DataFrame, weights: Sequence[float], bias: float) -> tuple[np.ndarray, float, float, int]:
+    """Sums of x_j * e for each feature, of e and of e * e, and n, with e = y - x.w - b.
+
+    Rows are ``index, value`` with the label behind the features.  Only stored
+    entries are touched, and each is added at its own index, so the features
+    may be many and sparse.
+    """
+    d = len(weights)
+    factors = np.append(-np.asarray(weights, float), 1.0)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((1, d + 4))
+        for n, row, index, value in _complete_entries(batches):
+            e = np.bincount(row, value * factors[index], n) - bias
+            total[0, :d + 1] += np.bincount(index, value * e[row], d + 1)
+            total[0, d + 1:] += e.sum(), e @ e, n
+        return total
+
+    total = merge_parts(entries, reduce)
+    if total is None:
+        return np.zeros(d), 0.0, 0.0, 0
+    return total[0, :d], float(total[0, d + 1]), float(total[0, d + 2]), int(total[0, d + 3])
+
+
+def triangle(entries: DataFrame, width: int) -> tuple[np.ndarray, int]:
+    """R of the QR decomposition of all complete rows, and their number.
+
+    Each task reduces its rows to a triangle; triangles are merged two by two
+    by decomposing them stacked.  Nothing is squared, so columns that are
+    nearly equal keep their digits.
+    """
+    def reduce(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        r, n = np.zeros((width, width)), 0
+        for part in _complete_entries(batches):
+            r, n = _stacked(r, _dense(part, width)), n + part[0]
+        return np.vstack([r, np.full(width, n)])
+
+    total = merge_parts(entries, reduce, lambda a, b: np.vstack([_stacked(a[:-1], b[:-1]), a[-1] + b[-1]]))
+    return (np.zeros((width, width)), 0) if total is None else (total[:-1], int(total[-1, 0]))
+
+
+def _stacked(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.vstack([upper, lower]), mode="r")
 
 
 def gram_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``a, b, value``: sum of a*b for every pair with a at or before b."""
-    cols = list(cols)
-    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
-    wide = df.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}__{b}") for a, b in pairs])
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 F.coalesce(F.col(f"{a}__{b}"), F.lit(0.0)).alias("value"))
-        for a, b in pairs
-    ])
-    return wide.select(F.inline(rows))
+    gram = cross_products(df, cols).gram
+    return local_frame(df.sparkSession, [(a, cols[j], float(gram[i, j])) for i, a in enumerate(cols) for j in range(i, len(cols))],
+                       "a string, b string, value double")
 
 
 def column_norms(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
@@ -108,34 +192,22 @@ class LeastSquaresFit:
 def solve_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LeastSquaresFit:
     """Exact least squares on norm-scaled columns, without intercept.
 
-    One pass builds X'X and X'y; the scaled problem's normal matrix is
-    X'X / (c c') whose diagonal is 1, and its weights are c * w_raw.  A zero
+    One pass reduces features and label to a triangle R with the same norms
+    and angles (see :func:`triangle`), on which the problem is solved.  A zero
     norm or linearly dependent features raise :class:`RegressionInputError`.
-    Features that are nearly dependent cost digits in X'X; the weights are
-    then corrected by the least squares of the residuals, one pass each time.
     """
     features = list(features)
-    stats = cross_products(df, [*features, label])
     d = len(features)
-    xtx = stats.gram[:d, :d]
-    xty = stats.gram[:d, d]
-    norms = np.sqrt(np.diag(xtx))
+    r, n = triangle(column_entries(df, [*features, label]), d + 1)
+    norms = np.sqrt((r[:, :d] ** 2).sum(axis=0))
     require_nonzero(dict(zip(features, norms)))
-    scaled = xtx / np.outer(norms, norms)
-    eig = np.linalg.eigvalsh(scaled)
-    if eig.min() <= 10 * d * np.finfo(float).eps * eig.max():
+    scaled = r[:, :d] / norms
+    lengths = np.linalg.svd(scaled, compute_uv=False)
+    if lengths.min() <= 10 * d * np.finfo(float).eps * lengths.max():
         raise RegressionInputError(
             f"features {features} are linearly dependent on the training rows")
-    w_scaled = np.linalg.solve(scaled, xty / norms)
-    for _ in range(4 if eig.min() < 1e-4 * eig.max() else 0):
-        rest = F.col(label) - linear_combination(features, w_scaled / norms, 0.0)
-        left = df.agg(*[F.sum(F.col(c) / F.lit(float(n)) * rest) for c, n in zip(features, norms)]).first()
-        step = np.linalg.solve(scaled, np.array(left, float))
-        w_scaled = w_scaled + step
-        if np.abs(step).max() <= 1e-12 * np.abs(w_scaled).max():
-            break
-    return LeastSquaresFit(tuple(features), tuple(float(c) for c in norms),
-                           tuple(float(w) for w in w_scaled), stats.n)
+    w_scaled = np.linalg.lstsq(scaled, r[:, d], rcond=None)[0]
+    return LeastSquaresFit(tuple(features), tuple(float(c) for c in norms), tuple(float(w) for w in w_scaled), n)
 
 
 def predict_scaled(df: DataFrame, features: Sequence[str], weights: Sequence[float],
@@ -159,11 +231,9 @@ def mean_gradient(df: DataFrame, features: Sequence[str], label: str, weights: S
                   bias: float, bias_term: str = "intercept") -> DataFrame:
     """``term, value``: mean of x_j * e per feature and mean of e, with
     e = y - x.w - b; NULL values when there are no rows."""
-    e = F.col(label) - linear_combination(features, weights, bias)
-    wide = df.agg(*[F.avg(F.col(c) * e).alias(c) for c in features], F.avg(e).alias(bias_term))
-    rows = F.array(*[F.struct(F.lit(t).alias("term"), F.col(t).alias("value"))
-                     for t in [*features, bias_term]])
-    return wide.select(F.inline(rows))
+    sums, e, _, n = residual_sums(column_entries(df, [*features, label]), weights, bias)
+    rows = [(term, float(total) / n if n else None) for term, total in zip([*features, bias_term], [*sums, e])]
+    return local_frame(df.sparkSession, rows, "term string, value double")
 
 
 def residuals(df: DataFrame, features: Sequence[str], label: str, weights: Sequence[float],

@@ -1,4 +1,4 @@
-"""Text featurisation: tokens, hashed term frequencies, IDF, Word2Vec.
+"""Text featurisation: tokens, hashed term frequencies, IDF.
 
 Tokens follow Spark's default tokenizer: NULL text is taken as '', the text
 is lower-cased and split at every single ASCII white space character;
@@ -12,8 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer, Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,25 +82,6 @@ def join_idf(tf_long: DataFrame, idf: DataFrame, num_features: int) -> DataFrame
     return tf_long.join(small, "bucket")
 
 
-def word2vec(num_partitions: int = 8, tokens_col: str = "tokens", out: str = "embedding",
-             size: int = 40, window: int = 10, seed: int = 17, min_count: int = 5,
-             max_iter: int = 1) -> Word2Vec:
-    """Word2Vec with the job's settings.
-
-    ``num_partitions`` parts are trained side by side and then averaged, so it
-    is part of the result and doesn't follow the size of the cluster; raise it
-    for a corpus that eight tasks can't train on in time.
-    """
-    return Word2Vec(vectorSize=size, windowSize=window, seed=seed, minCount=min_count,
-                    maxIter=max_iter, numPartitions=num_partitions, inputCol=tokens_col,
-                    outputCol=out)
-
-
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    vecs = model.getVectors()
-    return vecs.select("word", vector_to_array("vector").alias("vector"))
-
-
 def vocabulary(tokens: DataFrame, min_count: int = 5, tokens_col: str = "tokens") -> DataFrame:
     """``word, n``: token occurrences (partial aggregation), kept if >= min_count."""
     return (tokens.select(F.explode(tokens_col).alias("word"))

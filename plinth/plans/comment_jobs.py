@@ -12,14 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plinth.models.word_vectors import SkipGram, average_vectors
 from plinth.operators import classification as C
 from plinth.operators import text as X
-from plinth.session import local_frame, new_work_dir, read_table
+from plinth.session import local_frame, read_table, staged
 from plinth.sources.delimited import COMMENT_SCHEMA, read_quoted_csv
 
 LABELS = X.LABELS
@@ -245,9 +246,7 @@ def toxic_tfidf_sweep_csv(spark: SparkSession, csv_path: str,
     schema and written as Parquet to the shared work folder; every later
     pass (three feature sets, eighteen classifiers) reads the Parquet copy.
     """
-    staged = new_work_dir(spark, "comments-parquet")
-    read_quoted_csv(spark, csv_path, COMMENT_SCHEMA).write.parquet(staged)
-    return sweep_comments(spark.read.parquet(staged), sizes)
+    return sweep_comments(staged(read_quoted_csv(spark, csv_path, COMMENT_SCHEMA), "comments-parquet"), sizes)
 
 
 def toxic_tfidf_large_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,40 +254,35 @@ def toxic_tfidf_large_features(spark: SparkSession, tables_dir: str) -> DataFram
     return tfidf_sweep(spark, tables_dir, LARGE_SIZES)
 
 
-def fit_word_vectors(spark, tables_dir):
-    train = _train_tokens(spark, tables_dir)
-    return X.word2vec().fit(train)
+WORD_VECTORS = SkipGram(size=40, window=10, min_count=5, seed=17)
 
 
 def comment_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``word, vector``: size-40 embeddings trained on training comments."""
-    return X.word_vectors(fit_word_vectors(spark, tables_dir))
-
+    """``word, vector``: size-40 embeddings trained on training comments.
 
-def _embedded(spark, tables_dir, model) -> DataFrame:
-    docs = X.tokenize(_split(spark, tables_dir))
-    return model.transform(docs)
+    There is a row for every word seen five times; none if no word is.
+    """
+    return WORD_VECTORS.fit(_train_tokens(spark, tables_dir))
 
 
 def comment_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``comment_id, is_validation, embedding``: average word vector (unknown
     tokens count in the divisor) of every distinct comment."""
-    return embed_comments(spark, tables_dir, fit_word_vectors(spark, tables_dir))
+    return embed_comments(spark, tables_dir, comment_word_vectors(spark, tables_dir))
 
 
-def embed_comments(spark: SparkSession, tables_dir: str, model) -> DataFrame:
+def embed_comments(spark: SparkSession, tables_dir: str, vectors: DataFrame) -> DataFrame:
     docs = X.tokenize(_distinct(_split(spark, tables_dir).select(KEY, "comment_text", "is_validation")))
-    return model.transform(docs).select(KEY, "is_validation",
-                                        vector_to_array("embedding").alias("embedding"))
+    return average_vectors(docs, vectors, [KEY, "is_validation"], WORD_VECTORS.size)
 
 
 def toxic_word_vector_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``label_name, auc_hard, auc_score`` of the six classifiers on averaged
     word-vector features."""
-    model = fit_word_vectors(spark, tables_dir)
-    features = _embedded(spark, tables_dir, model).withColumnRenamed("embedding", "features")
-    rows = _evaluate(features.select(KEY, "is_validation", *LABELS, "features"))
-    return local_frame(spark, rows, "label_name string, auc_hard double, auc_score double")
+    vectors = comment_word_vectors(spark, tables_dir)
+    averages = average_vectors(X.tokenize(_split(spark, tables_dir)), vectors, [KEY, "is_validation", *LABELS], WORD_VECTORS.size)
+    features = averages.withColumn("features", array_to_vector("embedding")).drop("embedding")
+    return local_frame(spark, _evaluate(features), "label_name string, auc_hard double, auc_score double")
 
 
 # Reference SQL (DuckDB dialect) for the reports that plain SQL can state.

@@ -59,6 +59,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, purpose: str, *partitions: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
+
+    Later steps start from the written files, so a lost executor repeats none
+    of the work before them, and values that depend on the order in which
+    tasks ran stay as they were written.  ``partitions`` are columns to lay
+    the files out by.  The folder goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.partitionBy(*partitions).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable by pointing it at the work root."""
     work_root(spark)

@@ -122,16 +122,16 @@ def test_tokens_do_not_follow_the_jvm_locale(spark):
 
 def test_word_vectors_and_embeddings_agree(spark):
     folder = data_dir("sf0.001")
-    model = comment_jobs.fit_word_vectors(spark, folder)
-    vectors = {r["word"]: np.array(r["vector"]) for r in text.word_vectors(model).collect()}
+    table = comment_jobs.comment_word_vectors(spark, folder)
+    vectors = {r["word"]: np.array(r["vector"]) for r in table.collect()}
     assert set(vectors) == {r["word"] for r in comment_jobs.comment_vocabulary(spark, folder).collect()}
     tokens = {r["comment_id"]: r["tokens"] for r in comment_jobs.tokenize_comments(spark, folder).collect()}
-    embedded = comment_jobs.embed_comments(spark, folder, model).collect()
+    embedded = comment_jobs.embed_comments(spark, folder, table).collect()
     assert {r["comment_id"] for r in embedded} == set(tokens)
     for r in embedded:
         own = tokens[r["comment_id"]]
         want = sum((vectors.get(t, np.zeros(40)) for t in own), np.zeros(40)) / max(1, len(own))
-        assert np.allclose(r["embedding"], want, atol=1e-6)
+        assert np.allclose(r["embedding"], want, atol=1e-12)
 
 
 def _comments(spark, folder, rows):

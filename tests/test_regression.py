@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from table_checks import data_dir
 from plinth.models.descent import (
@@ -173,3 +175,37 @@ def test_pipeline_with_assembler_matches_named_columns(spark, scratch_dir):
                         "AND x3 IS NOT NULL").collect()
     for r in via_sql:
         assert math.isclose(r["p"], want[r["row_id"]], rel_tol=1e-12)
+
+
+def test_least_squares_of_500_features_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1200, 500))
+    x[:, 1] = x[:, 0] + 1e-7 * x[:, 1]
+    y = x @ rng.normal(size=500) + rng.normal(size=1200)
+    names = [f"f{i}" for i in range(500)]
+    lists = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "x array<double>, y double").repartition(7)
+    fit = R.solve_least_squares(lists.select(*[F.col("x")[i].alias(c) for i, c in enumerate(names)], "y"), names, "y")
+    want = np.linalg.lstsq(x, y, rcond=None)[0]
+    assert fit.n == 1200 and np.allclose(fit.raw_weights[2:], want[2:], rtol=1e-6, atol=1e-9)
+    assert np.allclose(fit.raw_weights[:2], want[:2], rtol=1e-5)
+
+
+def test_descent_on_5000_sparse_features(spark):
+    rng = np.random.default_rng(4)
+    width, rows = 5000, []
+    x, y = np.zeros((600, width)), rng.normal(size=600)
+    for i in range(600):
+        at = np.sort(rng.choice(width, 12, replace=False))
+        x[i, at] = rng.normal(size=12)
+        rows.append((Vectors.sparse(width, at, x[i, at]), float(y[i])))
+    # Left out of the fit: no vector, no label, a value that is not finite.
+    odd = [(None, 1.0), (Vectors.sparse(width, [3], [1.0]), None), (Vectors.sparse(width, [3], [float("inf")]), 1.0)]
+    schema = StructType([StructField("features", VectorUDT()), StructField("y", DoubleType())])
+    df = spark.createDataFrame(rows + odd, schema).repartition(3)
+    regressor = LinearDescentRegressor(labelCol="y", maxIter=3)
+    for (_, w, b), (ew, eb) in zip(regressor.trace(df, 3), _numpy_descent(x, y, 3)):
+        assert np.allclose(w, ew, rtol=1e-9, atol=1e-15) and math.isclose(b, eb, rel_tol=1e-9)
+    model = regressor.fit(df)
+    got = [r["prediction"] for r in model.transform(df.where("y IS NOT NULL")).collect()]
+    want = x @ model.getWeights() + model.getBias()
+    assert got.count(None) == 2 and np.allclose(sorted(v for v in got if v is not None), sorted(want))
