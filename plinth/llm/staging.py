@@ -1,23 +1,5 @@
 """Intermediate results on shared storage."""
 
-from __future__ import annotations
+from plinth.session import staged
 
-from pyspark.sql import DataFrame
-
-from plinth.session import new_work_dir
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet below the shared work folder and read it back.
-
-    Later steps start from the written files, so a lost executor repeats none
-    of the work before them, and values that depend on the order in which
-    tasks ran stay as they were written.  The folder goes when the session's
-    JVM ends.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["staged"]
