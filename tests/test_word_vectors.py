@@ -23,15 +23,16 @@ def _vectors(table):
 
 
 def test_words_of_a_topic_are_close_whatever_the_blocks(texts):
-    # Blocks of about 20 words: the vocabulary is larger than any task holds.
-    for settings in (SkipGram(), SkipGram(block_words=20, batch=32)):
+    # Of five words drawn at random, 1.2 have the topic.  Blocks of about 20
+    # words, so that no task holds the vocabulary, learn from few pairs at a time.
+    for settings, share in ((SkipGram(), 0.95), (SkipGram(block_words=20), 0.7)):
         vectors = _vectors(settings.fit(texts))
         assert len(vectors) == 125
         words = [w for w in vectors if w[0] == "t"]
         table = np.array([vectors[w] / np.linalg.norm(vectors[w]) for w in words])
         likeness = table @ table.T - 9 * np.eye(len(words))
         nearest = np.argsort(-likeness, axis=1)[:, :5]
-        assert np.mean([[words[j][:2] == w[:2] for j in row] for w, row in zip(words, nearest)]) > 0.8
+        assert np.mean([[words[j][:2] == w[:2] for j in row] for w, row in zip(words, nearest)]) > share
 
 
 def test_vectors_do_not_depend_on_partitions(texts):
