@@ -7,6 +7,7 @@ stable variant uses Spark's moment aggregates instead of power sums.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from math import lcm
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from plinth.functions.numbers import unicode_digit_table
 from plinth.operators.moments import mean_variance, merge_moments, partial_moments
-from plinth.session import read_table
+from plinth.operators.quantiles import exact_quantiles
+from plinth.session import local_frame, read_table, staged
 from plinth.sources.price_feed import parse_price_lines, read_price_text, utc_day, with_price
 
 
@@ -36,6 +38,13 @@ def price_moments_job(spark: SparkSession, tables_dir: str, shards: int = 8) ->
     return merge_moments(partials)
 
 
+def price_quantiles(spark: SparkSession, tables_dir: str, percents: Sequence[int] = (0, 1, 5, 25, 50, 75, 95, 99, 100)) -> DataFrame:
+    """``percent, price``: exact quantiles of the parsed prices, always values
+    of the feed; NULL without prices."""
+    prices = staged(with_price(_lines(spark, tables_dir).select("line_id", "line")).select("price"), "prices")
+    return local_frame(spark, list(zip(percents, exact_quantiles(prices, percents))), "percent int, price double")
+
+
 def price_moments_of_text(spark: SparkSession, path: str) -> DataFrame:
     """``n, mean, variance`` of a price feed kept as headerless text files,
     one number per line: partial moments per input split, then merged."""
