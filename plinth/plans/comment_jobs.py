@@ -281,7 +281,8 @@ def toxic_word_vector_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     word-vector features."""
     vectors = comment_word_vectors(spark, tables_dir)
     averages = average_vectors(X.tokenize(_split(spark, tables_dir)), vectors, [KEY, "is_validation", *LABELS], WORD_VECTORS.size)
-    features = averages.withColumn("features", array_to_vector("embedding")).drop("embedding")
+    # As a table, few rows are in few files, and each step of the optimiser starts few tasks.
+    features = staged(averages, "comment-averages").withColumn("features", array_to_vector("embedding")).drop("embedding")
     return local_frame(spark, _evaluate(features), "label_name string, auc_hard double, auc_score double")
 
 
