@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.operators import tags as T
-from plinth.operators.crawls import latest_crawls
+from plinth.operators.crawls import daily_chart, latest_crawls, monthly_growth
+from plinth.operators.pairs import name_variants
+from plinth.operators.pairs import related_tags as most_related
 from plinth.operators.ranking import OrderSpec, leader_per_group, sort_columns, top_per_group, top_rows
 from plinth.session import read_table
 
@@ -137,6 +139,25 @@ def distinct_lastfm_tags_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return T.distinct_tags_approx(_artists(spark, tables_dir), "tags_lastfm")
 
 
+def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every tag, the five tags whose artists overlap most with its own."""
+    return most_related(_artists(spark, tables_dir))
+
+
+def artist_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of artist names that are probably two spellings of one name."""
+    return name_variants(_artists(spark, tables_dir))
+
+
+def artist_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's listeners and plays as of every month's end, and their changes."""
+    return monthly_growth(read_table(spark, tables_dir, "artist_crawls"))
+
+
+def listener_chart_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most listened artists on every day, with their places the day before."""
+    return daily_chart(read_table(spark, tables_dir, "artist_crawls"))
+
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) that
 # states what the reports above return; the tests compare the two.
@@ -233,3 +254,51 @@ LATEST_CRAWL_SQL = """
 SELECT mbid, crawled_at AT TIME ZONE 'UTC' AS crawled_at, artist_lastfm, tags_lastfm, listeners_lastfm, scrobbles_lastfm
 FROM artist_crawls
 QUALIFY row_number() OVER (PARTITION BY mbid ORDER BY artist_crawls.crawled_at DESC NULLS LAST, crawl_id DESC) = 1"""
+
+
+RELATED_TAGS_SQL = _occurrences(trim=True) + """
+, carried AS (SELECT DISTINCT mbid, tag FROM tags),
+sizes AS (SELECT tag, count(*) AS n FROM carried GROUP BY tag),
+both_tags AS (
+    SELECT a.tag, b.tag AS related_tag, count(*) AS n_both
+    FROM carried a JOIN carried b ON a.mbid = b.mbid AND a.tag <> b.tag GROUP BY 1, 2
+), rated AS (
+    SELECT p.*, n_both / (s.n + r.n - n_both) AS similarity
+    FROM both_tags p JOIN sizes s ON s.tag = p.tag JOIN sizes r ON r.tag = p.related_tag
+)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, related_tag) AS INTEGER) AS rn,
+       related_tag, n_both, similarity
+FROM rated QUALIFY rn <= 5"""
+
+_TIMED_CRAWLS = """
+WITH timed AS (
+    SELECT * REPLACE (crawled_at AT TIME ZONE 'UTC' AS crawled_at) FROM artist_crawls WHERE crawled_at IS NOT NULL
+), ends AS (SELECT min(crawled_at) AS first, max(crawled_at) AS last FROM timed)
+"""
+
+MONTHLY_GROWTH_SQL = _TIMED_CRAWLS + """
+, months AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', first), date_trunc('month', last), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM ends
+), figures AS (
+    SELECT month, mbid, listeners_lastfm, scrobbles_lastfm
+    FROM months JOIN timed ON crawled_at < month + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY month, mbid ORDER BY crawled_at DESC, crawl_id DESC) = 1
+)
+SELECT *, CAST(listeners_lastfm AS BIGINT) - lag(listeners_lastfm) OVER w AS listeners_change,
+       CAST(scrobbles_lastfm AS BIGINT) - lag(scrobbles_lastfm) OVER w AS scrobbles_change
+FROM figures WINDOW w AS (PARTITION BY mbid ORDER BY month)"""
+
+DAILY_CHART_SQL = _TIMED_CRAWLS + """
+, days AS (
+    SELECT CAST(unnest(generate_series(date_trunc('day', first), date_trunc('day', last), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM ends
+), states AS (
+    SELECT day, mbid, artist_lastfm, listeners_lastfm FROM days JOIN timed ON crawled_at < day + INTERVAL 1 DAY
+    QUALIFY row_number() OVER (PARTITION BY day, mbid ORDER BY crawled_at DESC, crawl_id DESC) = 1
+), chart AS (
+    SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY listeners_lastfm DESC, mbid) AS INTEGER) AS rank,
+           mbid, artist_lastfm, listeners_lastfm
+    FROM states WHERE listeners_lastfm IS NOT NULL QUALIFY rank <= 10
+)
+SELECT c.*, p.rank AS previous_rank FROM chart c LEFT JOIN chart p ON p.mbid = c.mbid AND p.day = c.day - 1"""

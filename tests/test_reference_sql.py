@@ -32,6 +32,9 @@ CASES = [
     (A.top10_artists_per_country, A.TOP10_ARTISTS_PER_COUNTRY_SQL),
     (A.listeners_moments_by_country, A.LISTENER_MOMENTS_BY_COUNTRY_SQL),
     (A.artists_latest_crawl, A.LATEST_CRAWL_SQL),
+    (A.related_tags, A.RELATED_TAGS_SQL),
+    (A.artist_monthly_growth, A.MONTHLY_GROWTH_SQL),
+    (A.listener_chart_daily, A.DAILY_CHART_SQL),
     (J.artist_reports_job, J.ARTIST_REPORTS_SQL),
     (J.artists_crawl_refresh, J.CRAWL_REFRESH_SQL),
     (L.artist_csv_parse_unquoted, L.UNQUOTED_PARSE_SQL),
