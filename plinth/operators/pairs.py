@@ -112,7 +112,8 @@ def name_variants(df: DataFrame, name_col: str = "artist_lastfm", id_col: str =
         return F.floor(F.greatest(a["length"], b["length"]) / 10).cast("int")
 
     met = pairs_in_groups(keys, "gram", "item", block, lambda a, b: F.abs(a["length"] - b["length"]) <= allowed(a, b))
-    edits = F.levenshtein(F.col("a.name"), F.col("b.name"))
-    return (met.withColumn("edits", edits).where(F.col("edits") <= allowed(F.col("a"), F.col("b"))).distinct()
+    # -1 beyond the limit, which ends most comparisons early.
+    edits = F.call_function("levenshtein", F.col("a.name"), F.col("b.name"), allowed(F.col("a"), F.col("b")))
+    return (met.withColumn("edits", edits).where("edits >= 0").distinct()
             .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), "edits",
                     F.col("a.n_artists").alias("n_artists_a"), F.col("b.n_artists").alias("n_artists_b")))
