@@ -2,8 +2,10 @@
 
 Each word of a text is numbered among its equals, so repeats count.  The
 hashes of these numbered words are dealt to 32 cells; in each cell the two
-smallest are chosen, put back into text order and hashed together.  Two texts
-agree in a cell only if they share both words, as often and in the same order.
+smallest are chosen, put back into text order and hashed together.  A cell with
+one word borrows the next cell's smallest, so short texts keep their order too.
+Two texts agree in a cell only if they share both words, as often and in the
+same order.
 
 Everything is built-in array functions on one row at a time: no Python, and no
 shuffle of words.
@@ -60,7 +62,7 @@ def order_minhash(text: Column, k: int = 1) -> Column:
             (i == 0) | (_cell(F.get(c, i - 1)) != _cell(x)), _tuple(c, x, i))), lambda h: h.isNotNull()))
 
     def _tuple(c: Column, x: Column, i: Column) -> Column:
-        own = F.filter(F.slice(c, i + 1, F.lit(CHOSEN)), lambda y: _cell(y) == _cell(x))
+        own = F.array_distinct(F.array(x, F.get(c, (i + 1) % F.size(c))))
         in_order = F.transform(F.array_sort(F.transform(own, lambda y: F.struct(y.bitwiseAND(F.lit(_PLACE)).alias("at"), _hash(y).alias("h")))), lambda y: y["h"])
         return F.shiftleft(_cell(x), 32).bitwiseOR(F.xxhash64(in_order).bitwiseAND(F.lit(0xFFFFFFFF)))
 

@@ -48,24 +48,49 @@ def _address(url: Column) -> Column:
     return F.concat(F.regexp_extract(url, r"(?s)^\s*(.*?://)", 1), url_host(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*?)\s*(?:#.*)?$", 1))
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's attribute, with or without quotes; empty if it has none."""
+    pattern = f"(?is)[\\s\"'/]{name}\\s*=\\s*(?:\"([^\"]*)\"|'([^']*)'|([^\\s\"'>]+))"
+    value = F.concat(*[F.regexp_extract(tag, pattern, i) for i in (1, 2, 3)])
+    return F.replace(value, F.lit("&amp;"), F.lit("&"))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, s: F.when(s == ".", done).when(
+        s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.array_append(done, s)))
+    ended = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    return F.when(path.contains("/."), F.concat(F.array_join(taken, "/"), ended)).otherwise(path)
+
+
+def resolve(target: Column, url: Column) -> Column:
+    """The address that ``target`` names on the page ``url``."""
+    site = F.concat(F.regexp_extract(url, r"(?s)^\s*(.*?://)", 1), url_host(url))
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.substr(target, F.length(path) + 1)
+    folder = F.concat(F.regexp_extract(url_path(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^\s*(.*?:)//", 1), target))
+            .when(path == "", F.concat(site, url_path(url), rest))
+            .otherwise(F.concat(site, _without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), rest)))
+
+
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """``url`` and ``alias`` pairs from canonical links and refresh redirects in ``html``.
 
-    Targets that begin with ``/`` are completed from the page's address; other
-    relative ones, and pages whose url has no host, are left out.
+    Every such tag outside comments counts, with its attributes in any order.
+    Relative targets are completed from the page's address.  Pages whose url
+    has no host, and targets without one, are left out.
     """
-    tag = lambda pattern: F.regexp_extract("html", "(?is)" + pattern, 1)
-    attribute = "[\"']?([^\"'\\s>]+)"
-    found = F.array(
-        tag(f"<link\\b[^>]*\\brel=[\"']?canonical\\b[^>]*\\bhref={attribute}"),
-        tag(f"<link\\b[^>]*\\bhref={attribute}[^>]*\\brel=[\"']?canonical\\b"),
-        tag(f"<meta\\b[^>]*\\bhttp-equiv=[\"']?refresh\\b[^>]*\\burl={attribute}"))
-    links = pages.select("url", F.explode(found).alias("_to")).where("_to != ''")
-    scheme = F.regexp_extract("url", r"(?s)^\s*(.*?:)//", 1)
-    full = (F.when(F.col("_to").startswith("//"), F.concat(scheme, "_to"))
-            .when(F.col("_to").startswith("/"), F.concat(scheme, F.lit("//"), url_host(F.col("url")), "_to"))
-            .otherwise(F.col("_to")))
-    return (links.select(_address(F.col("url")).alias("url"), _address(full).alias("alias"))
+    html = F.regexp_replace("html", r"(?s)<!--.*?-->", "")
+    tags = pages.select("url", F.explode(F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))).alias("_tag"))
+    tag = F.col("_tag")
+    canonical = tag.rlike("(?i)^<link") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
+    refresh = tag.rlike("(?i)^<meta") & (F.lower(F.trim(_attribute(tag, "http-equiv"))) == "refresh")
+    moved = F.regexp_extract(_attribute(tag, "content"), r"(?is)\burl\s*=\s*[\"']?([^\"']*)", 1)
+    links = tags.select("url", F.trim(F.when(canonical, _attribute(tag, "href")).when(refresh, moved)).alias("_to")).where("_to != ''")
+    return (links.select(_address(F.col("url")).alias("url"), _address(resolve(F.col("_to"), F.col("url"))).alias("alias"))
             .where((url_host(F.col("url")) != "") & (url_host(F.col("alias")) != "")))
 
 

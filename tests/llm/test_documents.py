@@ -26,7 +26,7 @@ from plinth.llm.text_statistics import text_counts
 from plinth.llm.token_encoding import TextEncoder, read_tokenizer
 from plinth.llm.token_files import TokenFile, pack_blocks, read_token_files, unpack_blocks, write_token_files
 from plinth.llm.toxicity import DECISION, WordRows, fit_toxicity
-from plinth.llm.url_equivalence import judge_pages
+from plinth.llm.url_equivalence import declared_aliases, judge_pages
 
 SCHEMA = "doc_id long, text string, source string, lang string, key string, size int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "so", "ti") for b in ("n", "r", "st", "m", "ll", "")]
@@ -242,6 +242,12 @@ def test_order_minhash_notices_order_and_edits(spark):
     assert df.where("text IS NULL").select(likeness(order_minhash(F.col("text")), order_minhash(F.lit("")))).first()[0] == 1
 
 
+def test_order_minhash_tells_short_texts_from_their_reversal(spark):
+    rows = [(" ".join(w), " ".join(w[::-1])) for w in (prose(i, 2 + i % 9).split() for i in range(300)) if len(set(w)) == len(w)]
+    alike = spark.createDataFrame(rows, "a string, b string").select(likeness(order_minhash(F.col("a")), order_minhash(F.col("b"))).alias("v"))
+    assert len(rows) > 100 and alike.agg(F.max("v")).first()[0] == 0
+
+
 def test_likelihoods(docs, no_docs, texts):
     held = F.col("doc_id") % 5 == 0
     got = {r["doc_id"]: r for r in score_documents(docs, held).collect()}
@@ -332,6 +338,25 @@ def test_aliases_share_verdicts(spark):
     assert (got[6]["host"], got[6]["path"]) == ("www.example.org", "/en/12")
 
 
+def test_aliases_of_all_tags(spark):
+    # Made-up pages: relative targets, attributes in any order, several links, and links that don't count.
+    html = {
+        "http://a.net/x/y.html?q": "<LINK href='z.html' rel=canonical><meta content=\"3; URL='../up?a=1&amp;b=2'\" http-equiv=Refresh>",
+        "http://A.net": '<link rel="alternate canonical" href="one/./two/.."><link rel="canonical" href="//b.net/3#top">',
+        "http://c.net/d/": '<!-- <link rel="canonical" href="/no"> --><link rel="canonicals" href="/no"><link data-rel="canonical" href="/no">'
+                           '<link rel="canonical"><link rel="canonical" href="mailto:x"><meta name="refresh" content="url=/no"><link rel="canonical" href="?p=1">',
+        "nowhere": '<link rel="canonical" href="http://d.net/">',
+    }
+    got = declared_aliases(spark.createDataFrame([*html.items(), ("http://e.net/", None), (None, "<link>")], "url string, html string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("http://a.net/x/y.html?q", "http://a.net/x/z.html"), ("http://a.net/x/y.html?q", "http://a.net/up?a=1&b=2"),
+        ("http://a.net", "http://a.net/one/"), ("http://a.net", "http://b.net/3"), ("http://c.net/d/", "http://c.net/d/?p=1")}
+
+
+def test_pages_without_rows(spark):
+    assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, tmp_path_factory):
     import corpus_pipeline
 
