@@ -11,8 +11,10 @@ by their hash: they change the state and are predicted from it like any
 symbol, and within a symbol each has the probability of its smoothed count.
 
 Counts come from all training documents.  The network is trained on all of
-them too: each task trains on its own documents by backpropagation through
-windows of 16 tokens, and the tasks' weights are averaged after each round.
+them too: each task trains on a part of them by backpropagation through
+windows of 16 tokens or more, and the parts' weights are averaged after each
+round.  Documents are dealt to parts by hash, so the weights don't follow the
+partitions that the documents come in.
 """
 
 from __future__ import annotations
@@ -41,8 +43,8 @@ ROUNDS = (1 / 16, 3 / 16, 12 / 16)
 _WINDOW, _LANES = 16, 256
 _STATES_AT_ONCE, _SCORED_AT_ONCE = 2048, 16_384
 _WORDS_AT_ONCE = 1_000_000
-#: Longer documents are trained on in parts of this many tokens, so that lanes stay even; scoring never cuts.
-_TRAINED_AT_ONCE = 2048
+#: Tokens in a part, about; a part is trained on by one task.
+_PART_TOKENS = 500_000
 #: Weights that leave a task in one row.
 _VALUES_AT_ONCE = 1 << 14
 
@@ -223,9 +225,11 @@ def train(w: Weights, documents: list[np.ndarray], rate: float = 0.01, moments:
     for k, v in w.items():
         moments.setdefault(k, (np.zeros_like(v), np.zeros_like(v)))
     h = np.zeros((HIDDEN, lanes.symbols.shape[1]), np.float32)
-    for t in range(0, len(lanes.symbols), _WINDOW):
-        live = int((lanes.lengths > t).sum())
-        end = min(t + _WINDOW, len(lanes.symbols))
+    end = 0
+    while end < len(lanes.symbols):
+        # The fewer lanes are left, the longer the window, so that each step of Adam sees as many tokens.
+        t, live = end, int((lanes.lengths > end).sum())
+        end = min(t + _WINDOW * lanes.symbols.shape[1] // live, len(lanes.symbols))
         symbols, first = lanes.symbols[t:end, :live].astype(np.int64), lanes.first[t:end, :live]
         inside = np.arange(t, end)[:, None] < lanes.lengths[:live]
         states, h, steps = _run(w, symbols, first, h[:, :live], True)
@@ -355,9 +359,13 @@ def read_vocabulary(counts: DataFrame, documents: int, common: int = COMMON_WORD
 
 
 def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column, rounds: tuple[float, ...] = ROUNDS) -> Weights:
-    """Train on all of ``texts``, each text in one round; ``order`` is a hash that deals them out."""
+    """Train on all of ``texts``, each text whole and in one round.
+
+    ``order`` is a hash that deals texts to rounds and parts and orders them
+    there; it should differ for different rows.
+    """
     w = first_weights(vocabulary.symbol_counts)
-    dealt = texts.select("text", (F.pmod(order, F.lit(1 << 20)) / (1 << 20)).alias("_u"))
+    dealt = texts.select("text", order.alias("_order"), (F.pmod(order, F.lit(1 << 20)) / (1 << 20)).alias("_u"))
     low = 0.0
     for i, share in enumerate(rounds):
         high = 2.0 if i == len(rounds) - 1 else low + share
@@ -366,9 +374,8 @@ def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column,
             own, tokens, moments, docs, size = start, 0, {}, [], 0
             for part in parts:
                 for text in part["text"]:
-                    own_symbols = vocabulary.encode(split_words(text))[1]
-                    docs += np.split(own_symbols, range(_TRAINED_AT_ONCE, len(own_symbols), _TRAINED_AT_ONCE))
-                    size += len(own_symbols)
+                    docs.append(vocabulary.encode(split_words(text))[1])
+                    size += len(docs[-1])
                     if size > _WORDS_AT_ONCE:
                         own, tokens, docs, size = train(own, docs, rate, moments), tokens + size, [], 0
             own, tokens = train(own, docs, rate, moments), tokens + size
@@ -377,7 +384,9 @@ def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column,
                 starts = range(0, len(values), _VALUES_AT_ONCE)
                 yield pd.DataFrame({"at": starts, "value": [values[i:i + _VALUES_AT_ONCE].tobytes() for i in starts], "tokens": tokens})
 
-        rows = (dealt.where((F.col("_u") >= low) & (F.col("_u") < high)).select("text")
+        parts = max(1, math.ceil(share * vocabulary.tokens / _PART_TOKENS))
+        rows = (dealt.where((F.col("_u") >= low) & (F.col("_u") < high)).repartition(parts, "_order")
+                .sortWithinPartitions("_order", "text").select("text")
                 .mapInPandas(run, "at int, value binary, tokens long")
                 .groupBy("at").applyInPandas(_average, "at int, value binary").collect())
         low = high
@@ -391,7 +400,7 @@ def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column,
 
 
 def _average(part: pd.DataFrame) -> pd.DataFrame:
-    """The tasks' values for the same weights, each task counted by its tokens."""
+    """The parts' values for the same weights, each part counted by its tokens."""
     total = sum(np.frombuffer(v, np.float32).astype(float) * n for v, n in zip(part["value"], part["tokens"]))
     return pd.DataFrame({"at": part["at"].iloc[:1], "value": [(total / part["tokens"].sum()).astype(np.float32).tobytes()]})
 
@@ -408,7 +417,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     counts = staged(count_words(training), "word-counts")
     vocabulary = read_vocabulary(counts, training.select("doc_id").count())
-    weights = fit_recurrent_model(training, vocabulary, F.xxhash64("doc_id"))
+    weights = fit_recurrent_model(training, vocabulary, F.xxhash64("doc_id", "text"))
     common_logs = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
 
     @F.pandas_udf("n_tokens long, n_common long, logs double, shared_logs double, model double, rare array<long>")

@@ -262,6 +262,13 @@ def test_likelihoods(docs, no_docs, texts):
     assert score_documents(no_docs, held).collect() == []
 
 
+def test_scores_do_not_follow_the_partitions(spark):
+    rows = [(i, prose(i, 5000 if i == 3 else 120)) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["score"] for r in score_documents(df.repartition(n), F.col("doc_id") % 7 == 2).collect()} for n in (1, 8))
+    assert one == pytest.approx(many, rel=1e-4)
+
+
 def test_places_of_rare_words_change_the_score(spark):
     # Made up for the test: 2,000 different words, half of them seen once.
     rare = [f"word{i}" for i in range(2000)]
