@@ -40,7 +40,7 @@ END, FIRST_WORD = 0, 1
 COMMON_WORDS = 131_072
 #: Shares of the training documents in the rounds between which weights are averaged.
 ROUNDS = (1 / 16, 3 / 16, 12 / 16)
-_WINDOW, _LANES = 16, 256
+_WINDOW, _LANES = 16, 512
 _STATES_AT_ONCE, _SCORED_AT_ONCE = 2048, 16_384
 _WORDS_AT_ONCE = 1_000_000
 #: Tokens in a part, about; a part is trained on by one task.
@@ -202,7 +202,7 @@ def log_probabilities(w: Weights, documents: list[np.ndarray]) -> np.ndarray:
     """The natural log-probability of each document's symbols."""
     if not documents:
         return np.zeros(0)
-    lanes = Lanes.of(documents, 2 * _LANES)
+    lanes = Lanes.of(documents)
     steps, width = lanes.symbols.shape
     each, h = np.zeros((width, steps), np.float32), np.zeros((HIDDEN, width), np.float32)
     end = 0
@@ -370,7 +370,7 @@ def fit_recurrent_model(texts: DataFrame, vocabulary: Vocabulary, order: Column,
     for i, share in enumerate(rounds):
         high = 2.0 if i == len(rounds) - 1 else low + share
 
-        def run(parts: Iterator[pd.DataFrame], start: Weights = w, rate: float = 0.01 / (1 + i)) -> Iterator[pd.DataFrame]:
+        def run(parts: Iterator[pd.DataFrame], start: Weights = w, rate: float = 0.014 / (1 + i)) -> Iterator[pd.DataFrame]:
             own, tokens, moments, docs, size = start, 0, {}, [], 0
             for part in parts:
                 for text in part["text"]:
