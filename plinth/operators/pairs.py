@@ -5,16 +5,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.operators.ranking import top_per_group
 from plinth.operators.tags import explode_tags
+from plinth.session import staged
 
-# Length of the letter groups that lead from one name to its variants.
-GRAM = 4
-# Letter groups are counted in this many buckets, so the counts stay small enough to broadcast.
-GRAM_BUCKETS = 1 << 16
+# Names of fewer letters are compared by what is left after deletions, others by segments.
+SHORT = 30
 
 
 def pairs_in_groups(members: DataFrame, group: str, item: str, block: int = 1000,
@@ -81,6 +80,59 @@ def related_tags(df: DataFrame, k: int = 5, tags_col: str = "tags_lastfm", id_co
             .select("tag", (F.col("_at") + 1).cast("int").alias("rn"), "_near.related_tag", "_near.n_both", "_near.similarity"))
 
 
+def _without(text: Column, at: Column) -> Column:
+    """``text`` without its letter ``at``, counted from 1; all of it at 0."""
+    return F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.char_length(text)))
+
+
+def _pairs_by_deletion(names: DataFrame, block: int) -> DataFrame:
+    """``a, b``: ids of names of under 30 letters that may be variants.
+
+    Names that are ``k`` edits apart become equal once at most ``k`` letters
+    are deleted from each, and the shorter name loses fewer.  So a name is
+    filed under every text that is left of it after as many deletions as its
+    own length allows, which are two at most.
+    """
+    length = F.char_length("name")
+    once = (names.where(length < SHORT).select("id", length.alias("length"), "name", F.explode(
+        F.sequence(F.lit(0), F.when(length < 10, 0).otherwise(length))).alias("i"))
+        .select("id", "length", "i", _without(F.col("name"), F.col("i")).alias("rest")))
+    # The second letter to go stands behind the first, so no two letters are deleted twice.
+    again = F.when((F.col("length") >= 20) & F.col("i").between(1, F.col("length") - 1),
+                   F.concat(F.array(F.lit(0)), F.sequence("i", F.col("length") - 1))).otherwise(F.array(F.lit(0)))
+    keys = (once.select("id", "rest", F.explode(again).alias("j"))
+            .select("id", F.xxhash64(_without(F.col("rest"), F.col("j"))).alias("key")))
+    # Nearly all of these texts belong to one name only.
+    key = Window.partitionBy("key")
+    shared = (keys.withColumns({"_least": F.min("id").over(key), "_most": F.max("id").over(key)})
+              .where("_least < _most").select("key", "id").distinct())
+    return pairs_in_groups(shared, "key", "id", block)
+
+
+def _pairs_by_segment(names: DataFrame) -> DataFrame:
+    """``a, b``: ids of names that may be variants, the longer of 30 letters or more.
+
+    A name that allows ``k`` edits has ``k + 1`` segments of equal length.  Go
+    through them from the left, up to the first place ``i`` where no more than
+    ``i`` edits have been met: segment ``i`` is free of edits, and ``i`` edits
+    stand before it.  So the variant has this segment too, moved by ``i``
+    letters at most.
+    """
+    length = F.char_length("name")
+    size = F.floor(F.col("k") * 10 / (F.col("k") + 1)).cast("int")
+    long = (names.where(length >= SHORT).select("id", "name", length.alias("length"), F.floor(length / 10).cast("int").alias("k"))
+            .select("*", F.explode(F.sequence(F.lit(0), "k")).alias("i"))
+            .select("k", "i", F.substring("name", F.col("i") * size + 1, size).alias("segment"), F.col("id").alias("_l"), F.col("length").alias("_n")))
+    # A shorter variant may be in the range of lengths below.
+    first, last = F.greatest(F.floor(length / 10), F.lit(SHORT // 10)).cast("int"), F.floor(length / 9).cast("int")
+    other = (names.where(last >= SHORT // 10).select("id", "name", length.alias("length"), F.explode(F.sequence(first, last)).alias("k"))
+             .select("*", F.explode(F.sequence(F.lit(0), "k")).alias("i"))
+             .select("*", F.explode(F.sequence(-F.col("i"), F.col("i"))).alias("moved"))
+             .select("k", "i", F.substring("name", F.col("i") * size + F.col("moved") + 1, size).alias("segment"), F.col("id").alias("_r"), F.col("length").alias("_m")))
+    met = long.join(other, ["k", "i", "segment"]).where((F.col("_l") != F.col("_r")) & F.col("_n").between(F.col("_m"), F.col("_m") + F.col("k")))
+    return met.select(F.least("_l", "_r").alias("a"), F.greatest("_l", "_r").alias("b"))
+
+
 def name_variants(df: DataFrame, name_col: str = "artist_lastfm", id_col: str = "mbid", block: int = 1000) -> DataFrame:
     """``name_a, name_b, edits, n_artists_a, n_artists_b``: names that differ
     in at most a tenth of the longer one's letters.
@@ -88,32 +140,20 @@ def name_variants(df: DataFrame, name_col: str = "artist_lastfm", id_col: str =
     Names are compared in lower case without outer spaces; NULL and empty ones
     are left out.  An edit inserts, deletes or replaces one code point.
 
-    An edit touches at most four of a name's four-letter groups.  So of two
-    variants' groups, sorted from rare to frequent, the rarest common one is
-    among the first ``4 * edits + 1`` of both.  Only names that meet there are
-    compared letter by letter, which misses no pair.
+    Only names that have a long text in common are compared letter by letter:
+    what is left after a few deletions, or a segment of a long name.  Both
+    miss no pair.
     """
     name = F.lower(F.btrim(F.col(name_col), F.lit(" ")))
-    length = F.char_length("name")
     # A variant of a nine-letter name may have ten letters, and so one edit.
-    names = (df.select(name.alias("name"), F.col(id_col).alias("_id")).where(length >= 9)
-             .groupBy("name").agg(F.count_distinct("_id").alias("n_artists")))
-    starts = F.sequence(F.lit(1), length - (GRAM - 1))
-    grams = names.select(F.struct("name", "n_artists", length.alias("length")).alias("item"), F.explode(
-        F.array_distinct(F.transform(starts, lambda i: F.substring(F.col("name"), i, F.lit(GRAM))))).alias("gram"))
-    grams = grams.withColumn("_bucket", F.pmod(F.xxhash64("gram"), F.lit(GRAM_BUCKETS)))
-    frequency = grams.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("_n", "gram"))), F.lit(1),
-                     (F.floor(F.col("item.length") / 9) * GRAM + 1).cast("int"))
-    keys = (grams.join(F.broadcast(frequency), "_bucket").groupBy("item").agg(rarest.alias("_rare"))
-            .select("item", F.explode("_rare.gram").alias("gram")))
-
-    def allowed(a: Column, b: Column) -> Column:
-        return F.floor(F.greatest(a["length"], b["length"]) / 10).cast("int")
-
-    met = pairs_in_groups(keys, "gram", "item", block, lambda a, b: F.abs(a["length"] - b["length"]) <= allowed(a, b))
+    names = staged(df.select(name.alias("name"), F.col(id_col).alias("_id")).where(F.char_length("name") >= 9)
+                   .groupBy("name").agg(F.count_distinct("_id").alias("n_artists"))
+                   .withColumn("id", F.monotonically_increasing_id()), "names")
+    met = _pairs_by_deletion(names, block).unionByName(_pairs_by_segment(names)).distinct()
+    one, two = (names.select(F.col("id").alias(x), F.struct("name", "n_artists").alias(f"_{x}")) for x in "ab")
+    both = met.join(one, "a").join(two, "b").select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))
+    limit = F.floor(F.greatest(F.char_length("a.name"), F.char_length("b.name")) / 10).cast("int")
     # -1 beyond the limit, which ends most comparisons early.
-    edits = F.call_function("levenshtein", F.col("a.name"), F.col("b.name"), allowed(F.col("a"), F.col("b")))
-    return (met.withColumn("edits", edits).where("edits >= 0").distinct()
+    return (both.withColumn("edits", F.call_function("levenshtein", F.col("a.name"), F.col("b.name"), limit)).where("edits >= 0")
             .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), "edits",
                     F.col("a.n_artists").alias("n_artists_a"), F.col("b.n_artists").alias("n_artists_b")))

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from plinth.operators.pairs import name_variants, pairs_in_groups, related_tags
+from plinth.operators.pairs import _pairs_by_deletion, _pairs_by_segment, name_variants, pairs_in_groups, related_tags
 
 
 def _brute_related(rows, k):
@@ -78,3 +78,30 @@ def test_name_variants_equal_all_pairs(spark):
         assert len(got) == len(set(got)) and set(got) == expected
     assert len(expected) > 50
     assert name_variants(df.limit(0)).count() == 0
+
+
+def test_long_name_variants_equal_all_pairs(spark):
+    pick = random.Random(8)
+    names = []
+    for length in (29, 30, 39, 40, 58, 77, 99, 100, 121):
+        name = ("".join(pick.choice("abcdé𝄞") for _ in range(12)) * 12)[:length]
+        names += [name, "x" * (length // 10) + name, name + "y" * (length // 10)]
+        for _ in range(4):
+            changed = list(name)
+            for _ in range(length // 10 + pick.randrange(2)):
+                at = pick.randrange(len(changed))
+                changed[at:at + 1] = pick.choice([[], ["z"], [changed[at], "z"]])
+            names.append("".join(changed))
+    expected = {(a, b, e) for a in set(names) for b in set(names) if a < b and abs(len(a) - len(b)) < 13
+                and (e := _edits(a, b)) <= max(len(a), len(b)) // 10}
+    df = spark.createDataFrame([("m", n) for n in names], "mbid string, artist_lastfm string")
+    got = [tuple(r)[:3] for r in name_variants(df).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 40
+
+
+def test_common_letter_groups_do_not_bring_names_together(spark):
+    pick = random.Random(9)
+    syllables = ["".join(s) for s in zip("bdfgklmnprst" * 2, "aeiou" * 5, "lnrs" * 6)]
+    names = sorted({"the " + "".join(pick.choice(syllables) for _ in range(size)) for size in (4, 6, 12) for _ in range(1000)})
+    df = spark.createDataFrame(list(enumerate(names)), "id long, name string")
+    assert _pairs_by_deletion(df, 1000).distinct().count() + _pairs_by_segment(df).distinct().count() < 3 * len(names)
