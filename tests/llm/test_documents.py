@@ -19,10 +19,10 @@ from plinth.llm.labelled import labelled_sample
 from plinth.llm.mixing import mix_sources, mixed_documents, source_targets
 from plinth.llm.order_minhash import likeness, order_minhash
 from plinth.llm.packing import best_fit, local_search, pack_pieces, token_pieces
-from plinth.llm.pairwise_quality import fit_preference
+from plinth.llm.pairwise_quality import fit_document_preference, fit_preference
 from plinth.llm.recurrent_lm import first_weights, log_probabilities, network_side, score_documents
 from plinth.llm.simhash import fingerprint_components, near_duplicates, near_links, simhash
-from plinth.llm.text_statistics import text_counts
+from plinth.llm.text_statistics import shape_features, text_counts
 from plinth.llm.token_encoding import TextEncoder, read_tokenizer
 from plinth.llm.token_files import TokenFile, pack_blocks, read_token_files, unpack_blocks, write_token_files
 from plinth.llm.toxicity import DECISION, WordRows, fit_toxicity
@@ -94,6 +94,27 @@ def test_preferences_rank_and_cut():
     assert (fit_preference(x, np.ones(600)).score(x) >= 0.3).all()
 
 
+def test_preferences_learn_from_all_pairs():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 3))
+    y = (x @ [1, -0.5, 0] + rng.normal(size=500) > 0.8).astype(float)
+    model = fit_preference(x, y)
+    z = (x - model.mean) / model.scale
+    diff = (z[y == 1][:, None] - z[y == 0]).reshape(-1, 3)
+    slope = -(diff / (1 + np.exp(diff @ model.weights))[:, None]).mean(0) + model.weights / 100_000
+    assert np.abs(slope).max() < 5e-4
+
+
+def test_document_preferences_use_every_label(spark):
+    texts = [prose(i, 5 + i % 40) + " #|" * (i % 7) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    y = [int(i % 7 < 3 or i % 11 == 0) for i in range(300)]
+    labels = spark.createDataFrame([*enumerate(y), (None, 1), (999, 1)], "doc_id long, quality int")
+    got, expected = fit_document_preference(docs, labels), fit_preference(shape_features(text_counts(texts)), np.array(y, float))
+    assert np.allclose(got.weights, expected.weights, atol=1e-4) and abs(got.cut - expected.cut) < 1e-3
+    assert fit_document_preference(docs, labels.limit(0)).cut < 0 < fit_document_preference(docs, labels.where("quality = 0")).cut
+
+
 def test_toxicity_on_unseen_texts():
     rng = random.Random(2)
     make = lambda i, bad: prose(i, 40) + (" " + rng.choice(["Vilefoo", "nastybar!", "grimbaz"]) if bad else "") + " " + prose(i + 10**6, 20)
