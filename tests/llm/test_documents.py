@@ -25,7 +25,7 @@ from plinth.llm.simhash import fingerprint_components, near_duplicates, near_lin
 from plinth.llm.text_statistics import shape_features, text_counts
 from plinth.llm.token_encoding import TextEncoder, read_tokenizer
 from plinth.llm.token_files import TokenFile, pack_blocks, read_token_files, unpack_blocks, write_token_files
-from plinth.llm.toxicity import DECISION, WordRows, fit_toxicity
+from plinth.llm.toxicity import DECISION, WordRows, fit_document_toxicity, fit_toxicity
 from plinth.llm.url_equivalence import declared_aliases, judge_pages
 
 SCHEMA = "doc_id long, text string, source string, lang string, key string, size int"
@@ -126,6 +126,19 @@ def test_toxicity_on_unseen_texts():
     assert fit_toxicity([None, "a"], np.zeros(2), [None, None]).score(np.zeros(1)) >= 0
 
 
+def test_document_toxicity_uses_every_label(spark):
+    # Made up for the test: each marker is in 12 of 6,000 toxic documents.
+    texts = [" ".join([*prose(i, 10).split(), f"{i // 2 % 500:03}vile" if i % 2 else "mild"]) for i in range(12_000)]
+    docs = spark.createDataFrame([(i, "en" if i % 3 else None, t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(12_000)), (None, 1), (20_000, 1)], "doc_id long, toxic int")
+    model = fit_document_toxicity(docs, labels, part_bytes=300_000)
+    score = model.score(model.logits([f"so {i:03}vile he said".encode().split() for i in range(500)] + [[b"so", b"mild"]], WordRows(model.embeddings)))
+    assert (score[:-1] >= DECISION).mean() > 0.97 and score[-1] < DECISION and list(model.thresholds) == ["en"]
+    again = fit_document_toxicity(docs.repartition(7), labels, part_bytes=300_000)
+    assert np.allclose(again.weights, model.weights, atol=1e-6) and abs(again.shift - model.shift) < 1e-4
+    assert fit_document_toxicity(docs, labels.where("toxic = 1")).score(np.zeros(1)) >= 0
+
+
 def test_encoder_equals_the_whole_text(spark):
     encoder = TextEncoder(read_tokenizer(spark))
     odd = ["", "\n", " ", "a  b", "a\n\nb", "'s it 's\n's", "x y z", "<|endoftext|> a", "a\tb", "end ", "1 2,3\n6", "́ \U0001f600 a", prose(1, 500)]
