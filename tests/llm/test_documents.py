@@ -20,7 +20,16 @@ from plinth.llm.mixing import mix_sources, mixed_documents, source_targets
 from plinth.llm.order_minhash import likeness, order_minhash
 from plinth.llm.packing import best_fit, local_search, pack_pieces, token_pieces
 from plinth.llm.pairwise_quality import fit_document_preference, fit_preference
-from plinth.llm.recurrent_lm import first_weights, log_probabilities, network_side, score_documents
+from plinth.llm.recurrent_lm import (
+    count_words,
+    first_weights,
+    fit_recurrent_model,
+    log_probabilities,
+    network_side,
+    parts_and_tasks,
+    read_vocabulary,
+    score_documents,
+)
 from plinth.llm.simhash import fingerprint_components, near_duplicates, near_links, simhash
 from plinth.llm.text_statistics import shape_features, text_counts
 from plinth.llm.token_encoding import TextEncoder, read_tokenizer
@@ -126,6 +135,23 @@ def test_toxicity_on_unseen_texts():
     assert fit_toxicity([None, "a"], np.zeros(2), [None, None]).score(np.zeros(1)) >= 0
 
 
+def test_tasks_hand_on_fewer_weights_than_tokens():
+    for tokens, weights in ((10**8, 10**6), (10**10, 10**7), (10**10, 10**4)):
+        parts, tasks = parts_and_tasks(tokens, weights)
+        assert tasks * weights <= max(tokens / 2, 12 * weights) and tasks <= parts
+    assert parts_and_tasks(0, 1000) == (1, 1)
+
+
+def test_weights_do_not_follow_the_number_of_tasks(docs, monkeypatch):
+    vocabulary = read_vocabulary(count_words(docs), docs.count())
+    monkeypatch.setattr("plinth.llm.recurrent_lm._PART_TOKENS", 3000)
+    found = []
+    for least in (1, 100):
+        monkeypatch.setattr("plinth.llm.recurrent_lm._LEAST_TASKS", least)
+        found.append(fit_recurrent_model(docs, vocabulary, F.xxhash64("doc_id", "text")))
+    assert all(np.allclose(found[0][k], found[1][k], atol=1e-5) for k in found[0])
+
+
 def test_document_toxicity_uses_every_label(spark):
     # Made up for the test: each marker is in 12 of 6,000 toxic documents.
     texts = [" ".join([*prose(i, 10).split(), f"{i // 2 % 500:03}vile" if i % 2 else "mild"]) for i in range(12_000)]
