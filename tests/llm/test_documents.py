@@ -171,6 +171,17 @@ def test_encoder_equals_the_whole_text(spark):
     assert list(encoder(odd)) == [encoder.whole(t) for t in odd]
 
 
+def test_new_words_are_learned_without_a_walk_over_known_ones(spark):
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("walks over all known words")
+
+    encoder = TextEncoder(read_tokenizer(spark))
+    encoder.known = Known()
+    some = ["one two\nthree", "one four, é\ntwo", "\U0001f600 five"]
+    assert list(encoder(some)) + list(encoder(["six one"])) == [encoder.whole(t) for t in [*some, "six one"]]
+
+
 def test_added_tokens_keep_their_ids(spark):
     spec = read_tokenizer(spark)
     plain, encoder = Tokenizer.from_str(spec), TextEncoder(spec)
