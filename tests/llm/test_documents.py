@@ -36,6 +36,7 @@ from plinth.llm.token_encoding import TextEncoder, read_tokenizer
 from plinth.llm.token_files import TokenFile, pack_blocks, read_token_files, unpack_blocks, write_token_files
 from plinth.llm.toxicity import DECISION, WordRows, fit_document_toxicity, fit_toxicity
 from plinth.llm.url_equivalence import declared_aliases, judge_pages
+from plinth.llm.worker_memory import forget_kept, kept_by_worker
 
 SCHEMA = "doc_id long, text string, source string, lang string, key string, size int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "so", "ti") for b in ("n", "r", "st", "m", "ll", "")]
@@ -182,6 +183,16 @@ def test_new_words_are_learned_without_a_walk_over_known_ones(spark):
     assert list(encoder(some)) + list(encoder(["six one"])) == [encoder.whole(t) for t in [*some, "six one"]]
 
 
+def test_a_worker_keeps_one_object():
+    first = kept_by_worker("a", list)
+    assert kept_by_worker("a", list) is first
+    kept_by_worker("b", list)
+    second = kept_by_worker("a", list)
+    assert second is not first
+    forget_kept()
+    assert kept_by_worker("a", list) is not second
+
+
 def test_added_tokens_keep_their_ids(spark):
     spec = read_tokenizer(spark)
     plain, encoder = Tokenizer.from_str(spec), TextEncoder(spec)
