@@ -29,6 +29,7 @@ from plinth.llm.recurrent_lm import (
     parts_and_tasks,
     read_vocabulary,
     score_documents,
+    tree_widths,
 )
 from plinth.llm.simhash import fingerprint_components, near_duplicates, near_links, simhash
 from plinth.llm.text_statistics import shape_features, text_counts
@@ -369,6 +370,15 @@ def test_symbols_share_out_all_probability():
     assert network_side(10**6) == 100 and network_side(3) == 16
 
 
+def test_a_token_is_compared_with_few_branches():
+    for side in (16, 17, 152, 1000):
+        widths = tree_widths(side * side)
+        assert math.prod(widths) >= side * side
+        w = first_weights(np.ones((side, side)))
+        # Softmax outputs for one token: two steps of a square would need 2 * side.
+        assert sum(v.shape[-1] for k, v in w.items() if k.startswith("out")) == sum(widths) < 1.6 * side
+
+
 def test_targets_are_capped_and_reshared():
     assert source_targets([100, 100, 100]) == [50, 100, 150]
     got = source_targets([1000, 10, 10])
