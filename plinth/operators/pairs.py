artist_name_variants files most names under a few parts, not all remainders

Symptom: finding spelling variants in a 0.05 GB catalogue wrote 381 MB and read 1212 MB of shuffle data.
Evidence: names under 30 letters were filed under every text left after one or two deletions, 21.3 million rows in all, mostly from names of 20 letters or more, and the sort that finds the shared texts ran four times.
Fix: names of 15 to 29 letters are first filed under two thirds of themselves; only those whose part more than ten rows share are filed under all remainders. The few shared texts are written once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 760 s, shuffle 4.25 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.84 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 505 -> 705 MB; at 6 GB of input CPU 6612 -> 3843 s, shuffle 26.04 -> 33.64 GB, spill 57.53 -> 0.00 GB, read 2.47 -> 5.85 GB, longest task 109 -> 73 s, peak JVM execution memory of a task 1179 -> 671 MB; with hot keys, at 1 GB of input CPU 973 -> 704 s, shuffle 4.25 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.84 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 505 -> 705 MB.

@@ -14,6 +14,9 @@ from plinth.session import staged
 
 # Names of fewer letters are compared by what is left after deletions, others by segments.
 SHORT = 30
+# So many names that share a part are compared outright, which costs less than
+# filing each under up to 400 remainders.
+FEW = 10
 
 
 def pairs_in_groups(members: DataFrame, group: str, item: str, block: int = 1000,
@@ -85,28 +88,66 @@ def _without(text: Column, at: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.char_length(text)))
 
 
-def _pairs_by_deletion(names: DataFrame, block: int) -> DataFrame:
-    """``a, b``: ids of names of under 30 letters that may be variants.
+def _parts(names: DataFrame) -> DataFrame:
+    """``key, id``: names of 14 to 29 letters under two thirds of themselves.
 
-    Names that are ``k`` edits apart become equal once at most ``k`` letters
-    are deleted from each, and the shorter name loses fewer.  So a name is
-    filed under every text that is left of it after as many deletions as its
-    own length allows, which are two at most.
+    Cut a name into three parts, and leave out the one with most edits.  One
+    edit then leaves none in the other two, and two edits leave one at most.
+    So variants share their first letters, their last ones, or some of both,
+    once a letter is deleted if they may be two edits apart.
     """
+    name, length = F.col("name"), F.char_length("name")
+
+    def texts(two: int, one: int) -> Column:
+        return F.posexplode(F.array(F.left(name, F.lit(two)), F.right(name, F.lit(two)),
+                                    F.concat(F.left(name, F.lit(one)), F.right(name, F.lit(one))))).alias("part", "text")
+
+    # The shorter variant may be in the range of lengths below.
+    whole = names.where(length.between(14, 19)).select("id", texts(10, 5), F.lit(0).alias("i"))
+    less = (names.where(length.between(18, SHORT - 1)).select("id", texts(13, 7))
+            .select("*", F.explode(F.sequence(F.lit(1), F.char_length("text"))).alias("i")))
+    return whole.unionByName(less).select("id", F.xxhash64("part", _without(F.col("text"), F.col("i"))).alias("key"))
+
+
+def _remainders(names: DataFrame) -> DataFrame:
+    """``key, id``: names under every text that is left after as many
+    deletions as their own length allows, which are two at most."""
     length = F.char_length("name")
-    once = (names.where(length < SHORT).select("id", length.alias("length"), "name", F.explode(
+    once = (names.select("id", length.alias("length"), "name", F.explode(
         F.sequence(F.lit(0), F.when(length < 10, 0).otherwise(length))).alias("i"))
         .select("id", "length", "i", _without(F.col("name"), F.col("i")).alias("rest")))
     # The second letter to go stands behind the first, so no two letters are deleted twice.
     again = F.when((F.col("length") >= 20) & F.col("i").between(1, F.col("length") - 1),
                    F.concat(F.array(F.lit(0)), F.sequence("i", F.col("length") - 1))).otherwise(F.array(F.lit(0)))
-    keys = (once.select("id", "rest", F.explode(again).alias("j"))
+    return (once.select("id", "rest", F.explode(again).alias("j"))
             .select("id", F.xxhash64(_without(F.col("rest"), F.col("j"))).alias("key")))
-    # Nearly all of these texts belong to one name only.
+
+
+def _shared(keys: DataFrame) -> DataFrame:
+    """``key, id, n``: the keys of several names, with the number of their rows.
+
+    Nearly all keys belong to one name only, so the few others are written
+    once, and later steps don't sort all keys again.
+    """
     key = Window.partitionBy("key")
-    shared = (keys.withColumns({"_least": F.min("id").over(key), "_most": F.max("id").over(key)})
-              .where("_least < _most").select("key", "id").distinct())
-    return pairs_in_groups(shared, "key", "id", block)
+    return staged(keys.withColumns({"_least": F.min("id").over(key), "_most": F.max("id").over(key), "n": F.count("id").over(key)})
+                  .where("_least < _most").select("key", "id", "n").distinct(), "names")
+
+
+def _pairs_by_deletion(names: DataFrame, block: int) -> DataFrame:
+    """``a, b``: ids of names of under 30 letters that may be variants.
+
+    Names that are ``k`` edits apart become equal once at most ``k`` letters
+    are deleted from each, and the shorter name loses fewer.  That takes up to
+    400 texts a name.  So names of 15 letters or more are filed under a few
+    parts first, and only those with a part that many names share are filed
+    under all that is left of them.
+    """
+    short, length = names.where(F.char_length("name") < SHORT), F.char_length("name")
+    parts = _shared(_parts(short))
+    crowded = parts.where(F.col("n") > FEW).select("id").distinct()
+    filed = short.where(length < 15).unionByName(short.where(length >= 15).join(crowded, "id", "left_semi"))
+    return pairs_in_groups(parts.where(F.col("n") <= FEW).unionByName(_shared(_remainders(filed))), "key", "id", block)
 
 
 def _pairs_by_segment(names: DataFrame) -> DataFrame:
@@ -141,8 +182,8 @@ def name_variants(df: DataFrame, name_col: str = "artist_lastfm", id_col: str =
     are left out.  An edit inserts, deletes or replaces one code point.
 
     Only names that have a long text in common are compared letter by letter:
-    what is left after a few deletions, or a segment of a long name.  Both
-    miss no pair.
+    two thirds of a name that few others share, what is left after a few
+    deletions, or a segment of a long name.  Together they miss no pair.
     """
     name = F.lower(F.btrim(F.col(name_col), F.lit(" ")))
     # A variant of a nine-letter name may have ten letters, and so one edit.

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+from plinth.operators import pairs
 from plinth.operators.pairs import _pairs_by_deletion, _pairs_by_segment, name_variants, pairs_in_groups, related_tags
 
 
@@ -99,6 +100,38 @@ def test_long_name_variants_equal_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 40
 
 
+def test_variants_among_many_names_with_a_common_part(spark):
+    pick = random.Random(10)
+    names = set()
+    for length in (14, 15, 18, 19, 20, 21, 28, 30):
+        for common in ("first", "last", "ends", "none"):
+            base = "".join(pick.choice("abcdefgh") for _ in range(length))
+            # Many names of one family share two thirds of their letters, few of the last one do.
+            for _ in range(3 if common == "none" else 14):
+                cut = {"first": (length - 4, length), "last": (0, 4), "ends": (length // 2 - 2, length // 2 + 2), "none": (0, 0)}[common]
+                name = base[:cut[0]] + "".join(pick.choice("abcdefgh") for _ in range(cut[1] - cut[0])) + base[cut[1]:]
+                changed = list(name)
+                for _ in range(pick.randrange(1, 3)):
+                    at = pick.randrange(len(changed))
+                    changed[at:at + 1] = pick.choice([[], ["z"], [changed[at], "y"]])
+                names |= {name, "".join(changed)}
+    expected = {(a, b, e) for a in names for b in names if a < b and abs(len(a) - len(b)) < 4
+                and (e := _edits(a, b)) <= max(len(a), len(b)) // 10}
+    df = spark.createDataFrame([("m", n) for n in names], "mbid string, artist_lastfm string")
+    got = [tuple(r)[:3] for r in name_variants(df).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 200
+
+
+def test_names_without_a_common_part_are_not_filed_under_all_remainders(spark, monkeypatch):
+    pick = random.Random(11)
+    names = ["".join(pick.choice("abcdefghijklmnop") for _ in range(25)) for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate([*names, names[0][:-2]])), "id long, name string")
+    rows, shared = [], pairs._shared
+    monkeypatch.setattr(pairs, "_shared", lambda keys: (rows.append(keys.count()), shared(keys))[1])
+    assert [tuple(r) for r in _pairs_by_deletion(df, 1000).distinct().collect()] == [(0, 200)]
+    assert sum(rows) <= 40 * 201
+
+
 def test_common_letter_groups_do_not_bring_names_together(spark):
     pick = random.Random(9)
     syllables = ["".join(s) for s in zip("bdfgklmnprst" * 2, "aeiou" * 5, "lnrs" * 6)]
