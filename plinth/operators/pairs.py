related_tags shuffles each artist's tags once to compare them

Symptom: relating the tags of a 0.05 GB catalogue wrote 888 MB and read 1436 MB of shuffle data.
Evidence: 417 of the 888 MB went into finding the tags that share an artist: the rows were shuffled once to count each artist's tags, once to join the counts, and once for each side of the pair join. Three shuffles carried the artist's id as a text of 36 letters in every row.
Fix: the counts come from the rows where they already lie, and both sides of the pair join are the same shuffled rows. Ids are hashed to 128 bits before the tag lists are taken apart, by the hash that already told equal carrier sets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 590 s, shuffle 8.91 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 638 -> 705 MB; at 6 GB of input CPU 4029 -> 2487 s, shuffle 54.63 -> 29.39 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 938 -> 585 s, shuffle 8.91 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -3,7 +3,7 @@ whole large group: related tags, and spelling variants of names."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,25 +19,26 @@ SHORT = 30
 FEW = 10
 
 
-def pairs_in_groups(members: DataFrame, group: str, item: str, block: int = 1000,
+def pairs_in_groups(members: DataFrame, group: str | Sequence[str], item: str, block: int = 1000,
                     where: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``a, b``: every two different items that share a group, ``a`` the lesser.
 
-    ``members`` holds no row twice.  A pair comes back once for each group it
-    shares.  A group of more than ``block`` items is dealt into blocks, and
-    each two blocks meet in a join key of their own, so a key compares about
-    ``block`` squared items however large its group is.  ``where`` is a
-    symmetric condition on two items, tested inside the join.
+    ``members`` holds no row twice, and ``group`` names one column or several.
+    A pair comes back once for each group it shares.  A group of more than
+    ``block`` items is dealt into blocks, and each two blocks meet in a join
+    key of their own, so a key holds about two blocks however large its group
+    is.  Both sides of the join are the same rows, which are shuffled once.
+    ``where`` is a symmetric condition on two items, tested inside the join.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks")).where("_blocks > 1")
-    dealt = (members.select(group, item).join(sizes, group, "left")
-             .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-             .withColumn("_own", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int")))
-    left = dealt.select(group, F.col(item).alias("_l"), F.col("_own").alias("_i"),
-                        F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_j"))
-    right = dealt.select(group, F.col(item).alias("_r"), F.col("_own").alias("_j"),
-                         F.explode(F.sequence(F.lit(0), "_own")).alias("_i"))
-    met = left.join(right, [group, "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_l") < F.col("_r")))
+    keys = [group] if isinstance(group, str) else [*group]
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*keys)) / block).cast("int")
+    dealt = (members.select(*keys, item).withColumn("_blocks", blocks)
+             .withColumn("_own", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")))
+    left, right = (dealt.select(*keys, F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"),
+                                F.col("_own").alias(f"_own{x}"), F.col(item).alias(x)) for x in ("_l", "_r"))
+    met = left.join(right, [*keys, "_i", "_j"]).where(
+        (F.col("_own_l") < F.col("_own_r")) | ((F.col("_i") == F.col("_j")) & (F.col("_l") < F.col("_r"))))
     if where is not None:
         met = met.where(where(F.col("_l"), F.col("_r")))
     return met.select(F.least("_l", "_r").alias("a"), F.greatest("_l", "_r").alias("b"))
@@ -55,18 +56,21 @@ def related_tags(df: DataFrame, k: int = 5, tags_col: str = "tags_lastfm", id_co
     Tags with exactly the same carriers are alike in every respect but their
     name, so they are compared as one.  An artist with thousands of tags of
     its own therefore adds one tag to the comparison, not millions of pairs;
-    its other tags are compared in blocks.  Equal sets are told by their size
-    and a 128-bit hash.
+    its other tags are compared in blocks.  Ids are told by a 128-bit hash,
+    which is shorter than their text, and equal sets by their size and the
+    hashes of their ids.
     """
-    occ = explode_tags(df.where(F.col(id_col).isNotNull()), tags_col, keep=[id_col], trim=True).distinct()
+    artist = ["_id1", "_id2"]
+    hashed = df.where(F.col(id_col).isNotNull()).select(
+        tags_col, F.xxhash64(id_col).alias("_id1"), F.xxhash64(F.lit("second"), id_col).alias("_id2"))
+    occ = explode_tags(hashed, tags_col, keep=artist, trim=True).distinct()
     carriers = ["n", "_h1", "_h2"]
-    sets = occ.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(id_col)).alias("_h1"),
-                                  F.bit_xor(F.xxhash64(F.lit("second"), id_col)).alias("_h2"))
+    sets = occ.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("_id1").alias("_h1"), F.bit_xor("_id2").alias("_h2"))
     # A tag may stand in its own list, so lists are one longer until it is taken out.
     classes = (top_per_group(sets, carriers, [("tag", False, True)], k + 1)
                .groupBy(*carriers).agg(F.min("tag").alias("cls"), F.collect_list("tag").alias("names")))
     item = F.struct(F.col("tag").alias("cls"), "n").alias("item")
-    met = pairs_in_groups(occ.join(classes.select(F.col("cls").alias("tag"), "n"), "tag").select(id_col, item), id_col, "item", block)
+    met = pairs_in_groups(occ.join(classes.select(F.col("cls").alias("tag"), "n"), "tag").select(*artist, item), artist, "item", block)
     both = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_both"))
     similarity = F.col("n_both") / (F.col("a.n") + F.col("b.n") - F.col("n_both"))
     ways = [F.struct(F.col(f"{x}.cls").alias("cls"), F.col(f"{y}.cls").alias("other"), "n_both", similarity.alias("similarity"))

@@ -26,6 +26,23 @@ def test_pairs_of_a_large_group_come_once_each(spark):
     assert got == sorted([(a, b) for b in range(40) for a in range(b)] + [(1, 2)])
 
 
+def test_pairs_need_two_shuffles(spark):
+    members = spark.range(1000).selectExpr("id % 90 as g", "id % 7 as h", "id as item")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for group in ("g", ["g", "h"]):
+            met = pairs_in_groups(members, group, "item", block=5)
+            plan = met._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("+- Exchange hashpartitioning") == 2
+            assert met.count() == sum(a % 90 == b % 90 and (group == "g" or a % 7 == b % 7) for b in range(1000) for a in range(b))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_related_tags_equal_all_pairs(spark):
     pick = random.Random(5)
     rows = [(f"m{pick.randrange(40)}", ";".join(f" t{int(pick.expovariate(0.15))}" for _ in range(pick.randrange(7))))
