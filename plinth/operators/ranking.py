rank_artists_within_tag numbers most tags after one shuffle

Symptom: numbering the tag occurrences of a 0.05 GB catalogue wrote and read 485 MB of shuffle data each, and a checkpoint of every occurrence besides.
Evidence: all rows were shuffled into ranges, saved, and shuffled again by range and tag. Only tags with more rows than a task's share need that; at 12 partitions one tag did.
Fix: tags are counted first. Those that fit one task are numbered after a single shuffle, and only the larger ones are spread over ranges as before.
Effect: at 1 GB of input CPU 590 -> 569 s, shuffle 4.97 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 202 -> 235 MB; at 6 GB of input CPU 2464 -> 2329 s, shuffle 29.80 -> 19.46 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 6.78 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 706 -> 436 MB; with hot keys, at 1 GB of input CPU 554 -> 544 s, shuffle 4.97 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 202 -> 235 MB.

@@ -124,7 +124,22 @@ def running_totals(df: DataFrame, group: Sequence[str], order: OrderSpec,
 
 def number_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpec,
                          out: str = "rn", num_chunks: int | None = None) -> DataFrame:
-    """Number every row 1, 2, ... within its group in ``order``: a
-    skew-safe ``row_number()`` (see :func:`running_totals`)."""
-    out_df = running_totals(df, group, order, {out: F.lit(1)}, num_chunks)
-    return out_df.withColumn(out, F.col(out).cast("int"))
+    """Number every row 1, 2, ... within its group in ``order``: a skew-safe
+    ``row_number()``.  Rows with a NULL group key are left out.
+
+    Most groups fit into one task and are numbered there, after one shuffle.
+    Only groups with more rows than an average chunk, of which there are
+    fewer than chunks, are spread over several (see :func:`running_totals`).
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for key in group:
+        df = df.where(F.col(key).isNotNull())
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    chunk = sizes.agg((F.sum("_rows") / n).alias("_chunk"))
+    large = F.broadcast(sizes.join(F.broadcast(chunk), F.col("_rows") > F.col("_chunk")).select(*group).checkpoint())
+    within = Window.partitionBy(*group).orderBy(*sort_columns(order))
+    whole = df.join(large, [*group], "left_anti").withColumn(out, F.row_number().over(within))
+    spread = running_totals(df.join(large, [*group], "left_semi"), group, order, {out: F.lit(1)}, n)
+    return whole.unionByName(spread.withColumn(out, F.col(out).cast("int")))

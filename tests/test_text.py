@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
+from plinth.operators import ranking
 from plinth.operators import text as X
 from plinth.operators.classification import best_thresholds, roc_auc
 from plinth.operators.ranking import number_within_groups, running_totals
@@ -146,6 +148,22 @@ def test_skew_safe_numbering_matches_row_number(spark):
     assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, exp.collect()))
 
 
+def test_only_large_groups_are_spread_for_numbering(spark, monkeypatch):
+    spread = []
+    monkeypatch.setattr(ranking, "running_totals", lambda df, *rest: (spread.append(df), running_totals(df, *rest))[1])
+    order = [("v", True, True), ("m", False, True)]
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("m").asc_nulls_last())
+    small = [(f"k{i % 50}", None if i % 7 == 0 else i % 9, None if i % 5 == 0 else f"m{i % 4}") for i in range(400)]
+    hot = [("hot", i % 30 or None, f"m{i % 3}") for i in range(300)]
+    for rows, large in ((small + hot, 300), (small, 0), ([], 0)):
+        df = spark.createDataFrame(rows + [(None, 1, "m")], "g string, v int, m string").repartition(3)
+        got = number_within_groups(df, ["g"], order, num_chunks=5)
+        expected = df.where("g IS NOT NULL").withColumn("rn", F.row_number().over(w).cast("int"))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+        assert got.schema["rn"].dataType.simpleString() == "int"
+        assert spread.pop().count() == large
+
+
 def test_thresholds_equal_a_search_over_all_scores(spark):
     rows = [("a", int(s * 7 % 3 == 0), s / 40) for s in range(30)] + [("a", 1, 0.1), ("a", 0, 0.1)]
     rows += [("b", 1, 0.9), ("b", 0, 0.2)] + [("one class", 0, 0.3)] * 3
